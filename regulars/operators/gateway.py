@@ -15,7 +15,7 @@ a separate flag.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from regulars.functions.money import net_revenue
@@ -31,42 +31,52 @@ def product_lines(lines: DataFrame, products: DataFrame, as_of=None) -> DataFram
     Adds ``subcategorykey``, ``subcategoryname`` (as stored), ``net_revenue``
     and ``first_purchase_date``, the customer's earliest date among these
     lines only.
+
+    The first date comes from a per-customer aggregate joined back on the key,
+    not from a window over lines: a window cannot split one customer's lines,
+    while adaptive execution splits a skewed join partition (the reseller
+    account holds about a tenth of all lines).
     """
     enriched = (known_lines(lines, as_of)
                 .join(products.select("productkey", "subcategorykey", "subcategoryname"), "productkey")
                 .withColumn("net_revenue", net_revenue()))
-    return enriched.select(
+    firsts = enriched.groupBy("customerkey").agg(F.min("orderdate").alias("first_purchase_date"))
+    return enriched.join(firsts, "customerkey").select(
         "orderkey", "linenumber", "customerkey", "orderdate", "productkey", "subcategorykey",
-        "subcategoryname", "net_revenue",
-        F.min("orderdate").over(Window.partitionBy("customerkey")).alias("first_purchase_date"))
+        "subcategoryname", "net_revenue", "first_purchase_date")
 
 
-def basket_days(lines: DataFrame, products: DataFrame, as_of=None, column: str = "subcategoryname") -> DataFrame:
+def basket_days(lines: DataFrame, products: DataFrame, as_of=None, column: str = "subcategoryname",
+                extra: tuple = ()) -> DataFrame:
     """Purchase days over lines with a product row, with the day's basket.
 
     ``subcategories`` holds the day's distinct non-NULL values of ``column``
     in binary order; ``has_null_subcategory`` tells whether a line had NULL.
+    ``extra`` adds further aggregate columns of the day.
     """
-    enriched = known_lines(lines, as_of).join(products.select("productkey", column), "productkey")
+    columns = {"productkey", column}
+    enriched = known_lines(lines, as_of).join(products.select(*columns), "productkey")
     return enriched.groupBy("customerkey", "orderdate").agg(
         F.sum(net_revenue()).alias("revenue"),
         F.count(F.lit(1)).alias("line_count"),
         F.array_sort(F.collect_set(column)).alias("subcategories"),
         F.bool_or(F.col(column).isNull()).alias("has_null_subcategory"),
+        *extra,
     )
 
 
 def gateway_cohort(lines: DataFrame, products: DataFrame, spec: CohortSpec,
-                   column: str = "subcategoryname") -> DataFrame:
+                   column: str = "subcategoryname", cohort_only: bool = True) -> DataFrame:
     """Mature-cohort profiles built from lines with a product row, with baskets.
 
     Adds ``subcategories_1`` and ``has_null_subcategory_1`` for the first
     purchase date and the same with ``_2`` for the second in-window date.
+    With ``cohort_only`` false every customer's profile is returned.
     """
     known = known_lines(lines, spec.as_of)
     days = basket_days(lines, products, spec.as_of, column)
     profile = customer_profile(days, spec.window_days, carry=BASKET_COLUMNS)
-    return mature_cohort(profile, anchor_value(known), spec)
+    return mature_cohort(profile, anchor_value(known), spec) if cohort_only else profile
 
 
 def destinations(basket: str = "subcategories_2", has_null: str = "has_null_subcategory_2"):

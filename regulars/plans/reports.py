@@ -204,7 +204,8 @@ def yearly_retention_aov(spark: SparkSession, src: str, as_of=None, spec: Cohort
 # Gateways: retention by first-order subcategory, and first-to-second transitions.
 
 
-def gateway_table(cohort: DataFrame) -> DataFrame:
+def gateway_table(cohort: DataFrame, basket: str = "subcategories_1", name: str = "subcategoryname",
+                  key_type: str = "string") -> DataFrame:
     """Acquired and retained customers per gateway, with the cohort-wide row.
 
     Each customer's first-day basket is exploded together with one NULL entry;
@@ -215,12 +216,11 @@ def gateway_table(cohort: DataFrame) -> DataFrame:
     ``cohort_customers``, ``cohort_retained`` (the last two from the NULL row).
     """
     grouped = (cohort
-               .select(F.explode(F.concat("subcategories_1", F.array(F.lit(None).cast("string"))))
-                       .alias("subcategoryname"),
+               .select(F.explode(F.concat(basket, F.array(F.lit(None).cast(key_type)))).alias(name),
                        (F.col("orders_in_window") >= 2).alias("_retained"))
-               .groupBy("subcategoryname")
+               .groupBy(name)
                .agg(F.count(F.lit(1)).alias("acquired"), F.count_if("_retained").alias("retained")))
-    total = F.col("subcategoryname").isNull()
+    total = F.col(name).isNull()
     return (grouped
             .withColumn("cohort_customers", F.max(F.when(total, F.col("acquired"))).over(_all_rows()))
             .withColumn("cohort_retained", F.max(F.when(total, F.col("retained"))).over(_all_rows()))
