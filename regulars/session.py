@@ -61,3 +61,18 @@ def job_dir(spark: SparkSession, job: str, run_id: str | None = None) -> str:
     an earlier run left behind; pass a stable ``run_id`` to resume a job.
     """
     return os.path.join(shared_dir(spark), job, run_id or uuid.uuid4().hex)
+
+
+def pickle_by_value(module_name: str) -> None:
+    """Ship the functions of ``module_name`` to Python workers by value.
+
+    The pandas functions of the streaming and modelling steps run in Python
+    workers, which may not have this package installed (a laptop session, or
+    a cluster without it on the executors). Pickling the defining module's
+    functions by value makes them self-contained.
+    """
+    import sys
+
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[module_name])
