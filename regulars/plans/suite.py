@@ -5,6 +5,8 @@ from __future__ import annotations
 import hashlib
 import json
 import os
+from collections.abc import Callable
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +14,7 @@ from pyspark.sql import functions as F
 from regulars.functions.labels import frequency_bucket, retention_segment
 from regulars.functions.money import pct
 from regulars.operators import cohort as C
+from regulars.operators import gateway as G
 from regulars.operators.dimensions import customer_demographics
 from regulars.plans import reports as R
 from regulars.session import shared_dir
@@ -24,12 +27,65 @@ REPORTS = ("retention_ltv", "order_frequency", "return_cadence", "yearly_retenti
            "gateway_retention", "gateway_transitions")
 
 
+class SuiteInputs:
+    """The two customer profiles the six reports share, each written once per run.
+
+    The plain profile feeds retention, frequency, cadence and the yearly
+    report; the gateway profile (lines with a catalogue row, with baskets)
+    feeds the gateway reports. Writing them to the shared folder means the
+    line scan and both shuffles run once for all six reports, and later
+    stages restart from the written tables if an executor is lost.
+    """
+
+    def __init__(self, spark: SparkSession, src: str, work: str, as_of=None, spec: CohortSpec | None = None):
+        self.spark, self.work = spark, work
+        self.spec = (spec or CohortSpec()).with_as_of(as_of) if as_of is not None else (spec or CohortSpec())
+        self.tables = StarTables(spark, src)
+
+    @cached_property
+    def profile(self) -> DataFrame:
+        known = C.known_lines(self.tables.order_lines, self.spec.as_of)
+        built = C.customer_profile(C.purchase_days(known), self.spec.window_days)
+        return write_table(built, os.path.join(self.work, "profile"))
+
+    @cached_property
+    def gateway_profile(self) -> DataFrame:
+        days = G.basket_days(self.tables.order_lines, self.tables.products, self.spec.as_of)
+        built = C.customer_profile(days, self.spec.window_days, carry=G.BASKET_COLUMNS)
+        return write_table(built, os.path.join(self.work, "gateway_profile"))
+
+    @property
+    def anchor(self):
+        """The latest order date: every known line's date is some customer's purchase day."""
+        return self.profile.agg(F.max("last_purchase_date")).scalar()
+
+    def cohort(self) -> DataFrame:
+        return C.mature_cohort(self.profile, self.anchor, self.spec)
+
+    def gateway_cohort(self) -> DataFrame:
+        return C.mature_cohort(self.gateway_profile, self.anchor, self.spec)
+
+    def report(self, name: str) -> DataFrame:
+        cohort, gateway = self.cohort, self.gateway_cohort
+        builders: dict[str, Callable[[], DataFrame]] = {
+            "retention_ltv": lambda: R.retention_ltv_report(cohort()),
+            "order_frequency": lambda: R.order_frequency_report(cohort()),
+            "return_cadence": lambda: R.return_cadence_report(cohort()),
+            "yearly_retention_aov": lambda: R.yearly_retention_aov_report(
+                C.eligible_customers(self.profile, self.anchor, self.spec)),
+            "gateway_retention": lambda: R.gateway_retention_report(gateway()),
+            "gateway_transitions": lambda: R.gateway_transitions_report(gateway()),
+        }
+        return builders[name]()
+
+
 def export_reports(spark: SparkSession, src: str, dest: str | None = None, as_of=None) -> DataFrame:
     """Write the six reports for spreadsheets and BI tools: one headed CSV and one Parquet copy each."""
     out = output_dir(spark, "report_exports", dest)
+    inputs = SuiteInputs(spark, src, os.path.join(out, "_inputs"), as_of)
     rows = []
     for name in REPORTS:
-        report = getattr(R, name)(spark, src, as_of)
+        report = inputs.report(name)
         written = export_report(report, os.path.join(out, name))
         rows.append((name, written, ",".join(report.columns)))
     return spark.createDataFrame(rows, "report_name string, rows_written bigint, columns string")
@@ -64,8 +120,9 @@ def run_report_suite(spark: SparkSession, src: str, dest: str | None = None, as_
     fingerprint = _fingerprint(spark, src, as_of)
     out = dest or os.path.join(shared_dir(spark), "report_suite", fingerprint)
     t = StarTables(spark, src)
+    inputs = SuiteInputs(spark, src, os.path.join(out, "_inputs", fingerprint), as_of)
     steps = [("cohort_analysis", lambda: R.cohort_analysis_view(C.known_lines(t.order_lines, as_of), t.shoppers))]
-    steps += [(name, (lambda n=name: getattr(R, n)(spark, src, as_of))) for name in REPORTS]
+    steps += [(name, (lambda n=name: inputs.report(n))) for name in REPORTS]
     rows = []
     for step, (name, build) in enumerate(steps, start=1):
         marker = os.path.join(out, "_done", name)
