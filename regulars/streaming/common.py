@@ -51,9 +51,13 @@ class KeyedUpsertSink:
         self.keys = keys
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
-        batch.write.mode("overwrite").parquet(os.path.join(self.path, f"batch={batch_id}"))
+        # Persisted so the emptiness check and the write share one evaluation of the batch.
+        batch.persist()
+        try:
+            if not batch.isEmpty():
+                batch.write.mode("overwrite").parquet(os.path.join(self.path, f"batch={batch_id}"))
+        finally:
+            batch.unpersist()
 
     def read(self, spark: SparkSession) -> DataFrame:
         log = spark.read.parquet(self.path)
