@@ -62,20 +62,21 @@ def shopper_history(shoppers: DataFrame) -> DataFrame:
             ))
 
 
-def customer_demographics(buyers: DataFrame, shoppers: DataFrame) -> DataFrame:
-    """Display details for each distinct buyer in ``buyers`` (a frame with customerkey).
+def with_display_details(df: DataFrame, shoppers: DataFrame) -> DataFrame:
+    """Adds ``full_name``, ``age``, ``countryfull`` and ``has_record`` to rows keyed by customerkey.
 
-    Buyers without a shoppers row are kept with a single-space name, NULL age
-    and country, and ``has_record`` false.
+    Details come from the latest version of each customer; customers without
+    a record keep their rows with a single-space name, NULL age and country,
+    and ``has_record`` false.
     """
     details = latest_version(shoppers, ("givenname", "surname")).select(
-        "customerkey", "givenname", "surname", "age", "countryfull", F.lit(True).alias("has_record"))
-    return (buyers.select("customerkey").distinct()
-            .join(details, "customerkey", "left")
-            .select(
-                "customerkey",
-                full_name().alias("full_name"),
-                "age",
-                "countryfull",
-                F.coalesce("has_record", F.lit(False)).alias("has_record"),
-            ))
+        "customerkey", full_name().alias("full_name"), "age", "countryfull", F.lit(True).alias("has_record"))
+    return (df.join(details, "customerkey", "left")
+            .withColumn("full_name", F.coalesce("full_name", F.lit(" ")))
+            .withColumn("has_record", F.coalesce("has_record", F.lit(False))))
+
+
+def customer_demographics(buyers: DataFrame, shoppers: DataFrame) -> DataFrame:
+    """Display details for each distinct buyer in ``buyers`` (a frame with customerkey)."""
+    return with_display_details(buyers.select("customerkey").distinct(), shoppers).select(
+        "customerkey", "full_name", "age", "countryfull", "has_record")

@@ -22,7 +22,7 @@ from regulars.operators.cohort import (
     known_lines,
     purchase_days,
 )
-from regulars.operators.dimensions import customer_demographics
+from regulars.operators.dimensions import with_display_details
 from regulars.operators.gateway import destinations, gateway_cohort
 from regulars.sources.tables import StarTables, register_view
 from regulars.spec import CohortSpec
@@ -51,8 +51,7 @@ def cohort_analysis_view(lines: DataFrame, shoppers: DataFrame) -> DataFrame:
     """
     days = purchase_days(known_lines(lines)).withColumn(
         "first_purchase_date", F.min("orderdate").over(Window.partitionBy("customerkey")))
-    details = customer_demographics(days, shoppers)
-    return days.join(details, "customerkey", "left").select(
+    return with_display_details(days, shoppers).select(
         "customerkey",
         "orderdate",
         F.col("revenue").alias("total_net_revenue"),

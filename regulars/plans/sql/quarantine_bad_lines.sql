@@ -13,4 +13,4 @@ UNION ALL SELECT orderkey, linenumber, 'unknown_product', loaded_at FROM flagged
 UNION ALL SELECT orderkey, linenumber, 'unknown_customer', loaded_at FROM flagged
     WHERE customerkey IS NOT NULL AND NOT known_customer
 UNION ALL SELECT orderkey, linenumber, 'late_arrival', loaded_at FROM flagged
-    WHERE loaded_at > CAST(orderdate AS TIMESTAMPTZ) + INTERVAL 7 DAY
+    WHERE loaded_at > (CAST(orderdate AS TIMESTAMP) + INTERVAL 7 DAY) AT TIME ZONE 'UTC'

@@ -15,7 +15,7 @@ from regulars.functions.labels import frequency_bucket, retention_segment
 from regulars.functions.money import pct
 from regulars.operators import cohort as C
 from regulars.operators import gateway as G
-from regulars.operators.dimensions import customer_demographics
+from regulars.operators.dimensions import with_display_details
 from regulars.plans import reports as R
 from regulars.session import shared_dir
 from regulars.sources.sinks import export_report, output_dir, write_table
@@ -142,8 +142,7 @@ def customer_summary_table(spark: SparkSession, src: str, dest: str | None = Non
     t = StarTables(spark, src)
     known = C.known_lines(t.order_lines, spec.as_of)
     profile = C.customer_profile(C.purchase_days(known), spec.window_days)
-    details = customer_demographics(profile, t.shoppers)
-    summary = profile.join(details, "customerkey", "left").select(
+    summary = with_display_details(profile, t.shoppers).select(
         "customerkey", "first_purchase_date", "cohort_year", "orders_in_window", "revenue_in_window",
         "days_to_second_order", "full_name", "age", "countryfull",
         C.in_gate("first_purchase_date", C.anchor_value(known), spec).alias("in_mature_cohort"),
