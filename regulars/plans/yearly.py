@@ -198,3 +198,43 @@ def cohort_trend(spark: SparkSession, src: str, as_of=None, spec: CohortSpec | N
                        F.round(F.lit(100.0) * (F.col("retained_order_2_aov") - F.col("retained_order_1_aov"))
                                / F.col("retained_order_1_aov"), 1)).alias("aov_2_vs_1_pct"))
             .orderBy("cohort_year"))
+
+
+def growth_accounting(spark: SparkSession, src: str) -> DataFrame:
+    """Monthly growth accounting of active customers.
+
+    Each month's active customers are split into new (first purchase that
+    month), retained (also active the month before) and resurrected (back
+    after at least one inactive month); churned counts customers active the
+    month before but not this one. ``quick_ratio`` is (new + resurrected) /
+    churned. Lines collapse to customer-months with a partial aggregate, and
+    one window per customer (at most one row per month of the span) finds
+    the previous and next active months.
+    """
+    known = C.known_lines(StarTables(spark, src).order_lines)
+    months = known.groupBy("customerkey", F.trunc("orderdate", "month").alias("month")).agg(
+        F.sum(C.net_revenue()).alias("revenue"))
+    ordered = Window.partitionBy("customerkey").orderBy("month")
+    flagged = (months
+               .withColumn("_prev", F.lag("month").over(ordered))
+               .withColumn("_next", F.lead("month").over(ordered))
+               .withColumn("_status", F.when(F.col("_prev").isNull(), "new")
+                           .when(F.col("_prev") == F.add_months("month", -1), "retained")
+                           .otherwise("resurrected")))
+    last_month = known.agg(F.trunc(F.max("orderdate"), "month")).scalar()
+    churn_month = F.add_months("month", 1)
+    # A customer churns in the month after an active month that is not followed by the next one.
+    churn = (flagged.filter((F.col("_next").isNull() | (F.col("_next") != churn_month)) & (churn_month <= last_month))
+             .select(churn_month.alias("month"), F.lit("churned").alias("_status"),
+                     F.lit(None).cast("double").alias("revenue")))
+    events = flagged.select("month", "_status", "revenue").unionByName(churn)
+    per_month = events.groupBy("month").agg(
+        F.count_if(F.col("_status") != "churned").alias("active_customers"),
+        *[F.count_if(F.col("_status") == s).alias(f"{s}_customers")
+          for s in ("new", "retained", "resurrected", "churned")],
+        *[F.coalesce(F.sum(F.when(F.col("_status") == s, F.col("revenue"))), F.lit(0.0)).alias(f"{s}_revenue")
+          for s in ("new", "retained", "resurrected")])
+    gained = F.col("new_customers") + F.col("resurrected_customers")
+    return (per_month.withColumn("quick_ratio", F.when(F.col("churned_customers") > 0,
+                                                      gained / F.col("churned_customers")))
+            .orderBy("month"))
