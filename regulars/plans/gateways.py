@@ -261,12 +261,13 @@ def cross_sell_suggestions(spark: SparkSession, src: str, as_of=None, spec: Coho
     """
     spec = _spec(as_of, spec)
     t = StarTables(spark, src)
-    transitions = (gateway_transitions_report(G.gateway_cohort(t.order_lines, t.products, spec))
+    profiles = G.gateway_cohort(t.order_lines, t.products, spec, cohort_only=False)
+    anchor = C.anchor_value(C.known_lines(t.order_lines, spec.as_of))
+    transitions = (gateway_transitions_report(C.mature_cohort(profiles, anchor, spec))
                    .filter(F.col("order2_destination_subcategory").isNotNull())
                    .select(F.col("order1_gateway_subcategory").alias("gateway"),
                            F.col("order2_destination_subcategory").alias("subcategoryname"),
                            "incidence_rate_pct"))
-    profiles = G.gateway_cohort(t.order_lines, t.products, spec, cohort_only=False)
     single = (profiles.filter(F.col("purchase_days") == 1)
               .select("customerkey", F.explode("subcategories_1").alias("gateway")))
     scores = (single.join(transitions, "gateway")
@@ -301,17 +302,19 @@ def basket_affinity_pairs(spark: SparkSession, src: str) -> DataFrame:
     total = F.array(item(F.lit(None).cast("string"), F.lit(None).cast("string")))
     counts = (baskets.select(F.inline(F.concat(pairs, singles, total)))
               .groupBy("a", "b").agg(F.count(F.lit(1)).alias("n")))
-    baskets_total = counts.filter(F.col("a").isNull()).agg(F.max("n")).scalar()
-    single_counts = counts.filter(F.col("a").isNotNull() & F.col("b").isNull()).select("a", F.col("n").alias("na"))
-    pair_counts = counts.filter(F.col("b").isNotNull())
-    nb = single_counts.select(F.col("a").alias("b"), F.col("na").alias("nb"))
-    return (pair_counts.join(single_counts, "a").join(nb, "b")
+    # The aggregate is small, so windows over it attach the basket total and each first name's count.
+    with_totals = (counts
+                   .withColumn("baskets", F.max(F.when(F.col("a").isNull(), F.col("n"))).over(Window.partitionBy()))
+                   .withColumn("na", F.max(F.when(F.col("b").isNull(), F.col("n"))).over(Window.partitionBy("a"))))
+    nb = with_totals.filter(F.col("a").isNotNull() & F.col("b").isNull()).select(
+        F.col("a").alias("b"), F.col("n").alias("nb"))
+    return (with_totals.filter(F.col("b").isNotNull()).join(nb, "b")
             .select(F.col("a").alias("subcategory_a"), F.col("b").alias("subcategory_b"),
                     F.col("n").alias("together"),
-                    (F.col("n") / baskets_total).alias("support"),
+                    (F.col("n") / F.col("baskets")).alias("support"),
                     (F.col("n") / F.col("na")).alias("confidence_a_b"),
                     (F.col("n") / F.col("nb")).alias("confidence_b_a"),
-                    (F.col("n") * baskets_total / (F.col("na") * F.col("nb"))).alias("lift"))
+                    (F.col("n") * F.col("baskets") / (F.col("na") * F.col("nb"))).alias("lift"))
             .orderBy("subcategory_a", "subcategory_b"))
 
 

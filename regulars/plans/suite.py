@@ -161,15 +161,15 @@ def _check(spark: SparkSession, name: str, left: DataFrame, right: DataFrame) ->
                          .alias("passed"))
 
 
-def reconcile_reports(spark: SparkSession, src: str, as_of=None) -> DataFrame:
-    """Cross-checks between the six reports, one row per check with both sides and the verdict."""
-    r1 = R.retention_ltv(spark, src, as_of)
-    r2 = R.order_frequency(spark, src, as_of)
-    r3 = R.return_cadence(spark, src, as_of)
-    r4 = R.yearly_retention_aov(spark, src, as_of)
-    r5 = R.gateway_retention(spark, src, as_of)
-    r6 = R.gateway_transitions(spark, src, as_of)
-    cohort = C.cohort_of(StarTables(spark, src).order_lines, CohortSpec(as_of=as_of))
+def reconcile_reports(spark: SparkSession, src: str, as_of=None, dest: str | None = None) -> DataFrame:
+    """Cross-checks between the six reports, one row per check with both sides and the verdict.
+
+    The reports are built from the suite's two written profiles, so the order
+    lines are scanned and shuffled once for all of them.
+    """
+    inputs = SuiteInputs(spark, src, output_dir(spark, "reconcile", dest), as_of)
+    r1, r2, r3, r4, r5, r6 = (inputs.report(name) for name in REPORTS)
+    cohort = inputs.cohort()
 
     def one(df: DataFrame, expr) -> DataFrame:
         return df.agg(expr.alias("v"))
