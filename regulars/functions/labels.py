@@ -65,3 +65,15 @@ def full_name(given: Column | str = "givenname", surname: Column | str = "surnam
     """
     return F.concat(F.coalesce(F.trim(_col(given)), F.lit("")), F.lit(" "),
                     F.coalesce(F.trim(_col(surname)), F.lit("")))
+
+
+def utc_date(ts: Column | str) -> Column:
+    """The UTC calendar date of a timestamp, whatever the session time zone."""
+    ts = _col(ts)
+    return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / F.lit(86400)).cast("int"))
+
+
+def after_days_from_start(ts: Column | str, day: Column | str, days: int) -> Column:
+    """True when ``ts`` is more than ``days`` days after the start (UTC) of ``day``."""
+    ts, day = _col(ts), _col(day)
+    return F.unix_seconds(ts) > (F.unix_date(day).cast("long") + F.lit(days)) * F.lit(86400)

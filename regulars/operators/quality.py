@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from regulars.functions.labels import after_days_from_start
+
 # A line is late when it arrives more than this many days after the start of its order date.
 LATE_ARRIVAL_DAYS = 7
 
@@ -28,7 +30,6 @@ def with_dimension_flags(lines: DataFrame, shoppers: DataFrame, products: DataFr
 
 def broken_rules(late_days: int = LATE_ARRIVAL_DAYS) -> Column:
     """Names of every rule a flagged line breaks, as an array (empty when valid)."""
-    start_of_day = F.col("orderdate").cast("timestamp")
     rules = [
         ("null_customer", F.col("customerkey").isNull()),
         ("null_orderdate", F.col("orderdate").isNull()),
@@ -36,7 +37,7 @@ def broken_rules(late_days: int = LATE_ARRIVAL_DAYS) -> Column:
         ("zero_rate", F.col("exchangerate") == 0),
         ("unknown_product", ~F.col("known_product")),
         ("unknown_customer", F.col("customerkey").isNotNull() & ~F.col("known_customer")),
-        ("late_arrival", F.col("loaded_at") > start_of_day + F.expr(f"INTERVAL {late_days} DAYS")),
+        ("late_arrival", after_days_from_start("loaded_at", "orderdate", late_days)),
     ]
     return F.array_compact(F.array(*[F.when(cond, F.lit(name)) for name, cond in rules]))
 

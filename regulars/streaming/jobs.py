@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from regulars.functions.labels import utc_date
 from regulars.functions.money import net_revenue
 from regulars.operators.quality import quarantine_reason
 from regulars.session import pickle_by_value
@@ -220,7 +221,7 @@ def stream_arrival_lateness(spark: SparkSession, src: str, dest: str | None = No
     arrival day, and each batch only updates the days its own rows arrived on.
     """
     lines = order_line_stream(spark, src, max_files_per_trigger)
-    arrival = F.to_date("loaded_at")
+    arrival = utc_date("loaded_at")
     delay = F.datediff(arrival, F.col("orderdate"))
     per_day = (lines.groupBy(arrival.alias("arrival_date"))
                .agg(F.count(F.lit(1)).alias("lines"),

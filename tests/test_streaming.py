@@ -93,8 +93,10 @@ def test_second_order_events_equal_batch(spark, sf001):
 def test_arrival_lateness_equals_batch(spark, sf001):
     result = jobs.stream_arrival_lateness(spark, sf001, dest=tempfile.mkdtemp(prefix="lateness-"))
     lines = scan_order_lines(spark, sf001)
-    delay = F.datediff(F.to_date("loaded_at"), "orderdate")
-    expected = (lines.groupBy(F.to_date("loaded_at").alias("arrival_date"))
+    day = F.to_date(F.date_format(F.to_utc_timestamp("loaded_at", spark.conf.get("spark.sql.session.timeZone")),
+                                  "yyyy-MM-dd"))
+    delay = F.datediff(day, "orderdate")
+    expected = (lines.groupBy(day.alias("arrival_date"))
                 .agg(F.count(F.lit(1)), F.count_if(delay > 3), F.count_if(F.col("orderdate").isNull()), F.max(delay)))
     assert_same_rows(result.collect(), expected.collect())
 
