@@ -64,6 +64,17 @@ def purchase_days(lines: DataFrame, orders: bool = False, products: bool = False
     return lines.groupBy("customerkey", "orderdate").agg(*aggs)
 
 
+def with_cohort(days: DataFrame) -> DataFrame:
+    """Adds each customer's ``first_purchase_date`` over all history, and its ``cohort_year``."""
+    first = F.min("orderdate").over(Window.partitionBy("customerkey"))
+    return days.withColumn("first_purchase_date", first).withColumn("cohort_year", F.year("first_purchase_date"))
+
+
+def activation_window(days: DataFrame, window_days: int = 365) -> DataFrame:
+    """Purchase days (with ``first_purchase_date``) up to ``window_days`` after the first, that day included."""
+    return days.filter(F.col("orderdate") <= F.date_add("first_purchase_date", window_days))
+
+
 def anchor_frame(lines: DataFrame) -> DataFrame:
     """One row: the latest order date of ``lines`` and the default gate around it."""
     return gate_frame(lines.agg(F.max("orderdate").alias("anchor_date")), CohortSpec())

@@ -21,6 +21,7 @@ from regulars.operators.cohort import (
     eligible_customers,
     known_lines,
     purchase_days,
+    with_cohort,
 )
 from regulars.operators.dimensions import with_display_details
 from regulars.operators.gateway import destinations, gateway_cohort
@@ -49,8 +50,7 @@ def cohort_analysis_view(lines: DataFrame, shoppers: DataFrame) -> DataFrame:
     carries one row per day instead of one per line, and only the three
     display columns of the dimension travel. ``num_orders`` counts lines.
     """
-    days = purchase_days(known_lines(lines)).withColumn(
-        "first_purchase_date", F.min("orderdate").over(Window.partitionBy("customerkey")))
+    days = with_cohort(purchase_days(known_lines(lines)))
     return with_display_details(days, shoppers).select(
         "customerkey",
         "orderdate",
@@ -60,7 +60,7 @@ def cohort_analysis_view(lines: DataFrame, shoppers: DataFrame) -> DataFrame:
         "age",
         "countryfull",
         "first_purchase_date",
-        F.year("first_purchase_date").alias("cohort_year"),
+        "cohort_year",
     )
 
 
@@ -74,6 +74,25 @@ def cohort_analysis(spark: SparkSession, src: str, view_name: str = "cohort_anal
 # Retention and lifetime value by segment, and by order frequency.
 
 
+def share_of_total(measure: str, places: int = 1, exact: bool = True):
+    """Each group's percentage of the total ``measure`` over all (aggregated) rows.
+
+    ``exact`` counts use integer rounding; money uses decimal rounding.
+    """
+    total = F.sum(measure).over(_all_rows())
+    return pct(measure, total, places) if exact else share(measure, total, places)
+
+
+def ltv_multiplier(average: str, order_by: str):
+    """Each row's unrounded ``average`` over the first row's (in ``order_by`` order), 2 places."""
+    return ratio(average, F.first(average).over(Window.orderBy(order_by)), 2)
+
+
+def lift_vs_baseline(rate_units, baseline_units):
+    """Rate minus baseline in points, both already rounded to 2 places, in exact units."""
+    return units_to_double(rate_units - baseline_units, 2)
+
+
 def _segment_table(cohort: DataFrame, label, name: str) -> DataFrame:
     grouped = cohort.groupBy(label.alias(name)).agg(
         F.count(F.lit(1)).alias("total_customer_count"),
@@ -82,9 +101,9 @@ def _segment_table(cohort: DataFrame, label, name: str) -> DataFrame:
     return grouped.select(
         name,
         "total_customer_count",
-        pct("total_customer_count", F.sum("total_customer_count").over(_all_rows()), 1).alias("customer_share_pct"),
+        share_of_total("total_customer_count").alias("customer_share_pct"),
         "total_segment_revenue",
-        share("total_segment_revenue", F.sum("total_segment_revenue").over(_all_rows()), 1).alias("revenue_share_pct"),
+        share_of_total("total_segment_revenue", exact=False).alias("revenue_share_pct"),
         (F.col("total_segment_revenue") / F.col("total_customer_count")).alias("_avg"),
     )
 
@@ -95,12 +114,11 @@ def retention_ltv_report(cohort: DataFrame) -> DataFrame:
     The multiplier divides each segment's unrounded mean by the mean of the
     alphabetically first segment present (churned, when there is one).
     """
-    first_avg = F.first("_avg").over(Window.orderBy("customer_segment"))
     return (_segment_table(cohort, retention_segment("orders_in_window"), "customer_segment")
             .select("customer_segment", "total_customer_count", "customer_share_pct",
                     "total_segment_revenue", "revenue_share_pct",
                     F.round("_avg", 2).alias("avg_ltv"),
-                    ratio("_avg", first_avg, 2).alias("ltv_multiplier"))
+                    ltv_multiplier("_avg", "customer_segment").alias("ltv_multiplier"))
             .orderBy("customer_segment"))
 
 
@@ -241,7 +259,7 @@ def gateway_retention_report(cohort: DataFrame) -> DataFrame:
                 F.col("acquired").alias("total_acquired_customer_count"),
                 units_to_double(rate, 2).alias("subcategory_retention_rate_pct"),
                 units_to_double(baseline, 2).alias("company_baseline_rate_pct"),
-                units_to_double(rate - baseline, 2).alias("vs_baseline_pct_points"))
+                lift_vs_baseline(rate, baseline).alias("vs_baseline_pct_points"))
             .orderBy(F.desc("retained_customer_count"), "subcategoryname"))
 
 
