@@ -43,14 +43,15 @@ def shared_dir(spark: SparkSession) -> str:
     not survive the loss of an executor.
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
-    if not path:
-        path = spark.sparkContext.getCheckpointDir()
     if path:
         return path.rstrip("/")
+    registered = spark.sparkContext.getCheckpointDir()
+    if registered:
+        # The context adds a per-application subfolder; its parent is the configured folder.
+        return os.path.dirname(registered.rstrip("/"))
     if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by the whole cluster")
     path = tempfile.mkdtemp(prefix="regulars-")
-    spark.conf.set("spark.checkpoint.dir", path)
     spark.sparkContext.setCheckpointDir(path)
     return path
 
