@@ -51,6 +51,6 @@ def test_cluster_without_a_shared_folder_is_an_error():
 
 
 def test_each_run_gets_its_own_job_folder():
-    session = FakeSession("k8s://cluster", {"spark.checkpoint.dir": "s3a://bucket/ck"})
+    session = FakeSession("k8s://cluster", {"spark.checkpoint.dir": "hdfs:///warehouse/ck"})
     assert job_dir(session, "quarantine") != job_dir(session, "quarantine")
-    assert job_dir(session, "suite", "fixed") == "s3a://bucket/ck/suite/fixed"
+    assert job_dir(session, "suite", "fixed") == "hdfs:///warehouse/ck/suite/fixed"
