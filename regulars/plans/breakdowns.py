@@ -18,12 +18,7 @@ from regulars.operators import cohort as C
 from regulars.operators.dimensions import latest_version
 from regulars.plans.reports import retention_ltv_report
 from regulars.sources.tables import StarTables
-from regulars.spec import ONLINE_STORE, CohortSpec
-
-
-def _spec(as_of, spec: CohortSpec | None) -> CohortSpec:
-    spec = spec or CohortSpec()
-    return spec.with_as_of(as_of) if as_of is not None else spec
+from regulars.spec import ONLINE_STORE, CohortSpec, resolve_spec
 
 
 def retention_breakdown(cohort: DataFrame, label: Column, name: str) -> DataFrame:
@@ -55,7 +50,7 @@ def retention_by_channel(spark: SparkSession, src: str, as_of=None, spec: Cohort
     ``online`` when every first-day line is from the web shop, ``store`` when
     none is, ``both`` otherwise.
     """
-    spec = _spec(as_of, spec)
+    spec = resolve_spec(as_of, spec)
     known = C.known_lines(StarTables(spark, src).order_lines, spec.as_of)
     online = F.col("storekey") == ONLINE_STORE
     days = (known.groupBy("customerkey", "orderdate")
@@ -71,7 +66,7 @@ def retention_by_channel(spark: SparkSession, src: str, as_of=None, spec: Cohort
 
 def store_cohort_retention(spark: SparkSession, src: str, as_of=None, spec: CohortSpec | None = None) -> DataFrame:
     """Acquisition and retention per store of the first purchase day, with country and status."""
-    spec = _spec(as_of, spec)
+    spec = resolve_spec(as_of, spec)
     t = StarTables(spark, src)
     known = C.known_lines(t.order_lines, spec.as_of)
     days = known.groupBy("customerkey", "orderdate").agg(
@@ -97,20 +92,20 @@ def _with_shopper_column(cohort: DataFrame, shoppers: DataFrame, column: str) ->
 def retention_by_age_band(spark: SparkSession, src: str, as_of=None, spec: CohortSpec | None = None) -> DataFrame:
     """Retention and first-year value by the customer's age band (``unknown`` without a record)."""
     t = StarTables(spark, src)
-    cohort = _with_shopper_column(C.cohort_of(t.order_lines, _spec(as_of, spec)), t.shoppers, "age")
+    cohort = _with_shopper_column(C.cohort_of(t.order_lines, resolve_spec(as_of, spec)), t.shoppers, "age")
     return retention_breakdown(cohort, age_band("age"), "age_band")
 
 
 def retention_by_country(spark: SparkSession, src: str, as_of=None, spec: CohortSpec | None = None) -> DataFrame:
     """Retention and first-year value by the customer's country (NULL without a record)."""
     t = StarTables(spark, src)
-    cohort = _with_shopper_column(C.cohort_of(t.order_lines, _spec(as_of, spec)), t.shoppers, "countryfull")
+    cohort = _with_shopper_column(C.cohort_of(t.order_lines, resolve_spec(as_of, spec)), t.shoppers, "countryfull")
     return retention_breakdown(cohort, F.col("countryfull"), "countryfull")
 
 
 def winback_split(spark: SparkSession, src: str, as_of=None, spec: CohortSpec | None = None) -> DataFrame:
     """Returning cohort customers split into back within the first year and later win-backs."""
-    spec = _spec(as_of, spec)
+    spec = resolve_spec(as_of, spec)
     cohort = C.cohort_of(StarTables(spark, src).order_lines, spec)
     gap = F.col("days_to_second_order")
     group = F.when(gap <= spec.window_days, "Retained").when(gap.isNotNull(), "Win_back")
@@ -127,7 +122,7 @@ def winback_split(spark: SparkSession, src: str, as_of=None, spec: CohortSpec |
 def ltv_uplift(spark: SparkSession, src: str, as_of=None, spec: CohortSpec | None = None,
                conversion: float = 0.10) -> DataFrame:
     """Value gap between retained and churned customers, and the revenue won by converting a share of churners."""
-    segments = retention_ltv_report(C.cohort_of(StarTables(spark, src).order_lines, _spec(as_of, spec)))
+    segments = retention_ltv_report(C.cohort_of(StarTables(spark, src).order_lines, resolve_spec(as_of, spec)))
     both = segments.agg(
         F.max(F.when(F.col("customer_segment") == "Churned_Cust", F.col("total_customer_count"))).alias("churned"),
         F.max(F.when(F.col("customer_segment") == "Churned_Cust",

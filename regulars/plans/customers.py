@@ -16,17 +16,7 @@ from regulars.functions.money import net_revenue
 from regulars.operators import cohort as C
 from regulars.operators.dimensions import customer_demographics as demographics_of
 from regulars.sources.tables import StarTables
-from regulars.spec import CohortSpec
-
-
-def _spec(as_of=None, spec: CohortSpec | None = None, **overrides) -> CohortSpec:
-    spec = spec or CohortSpec()
-    if as_of is not None:
-        spec = spec.with_as_of(as_of)
-    if overrides:
-        from dataclasses import replace
-        spec = replace(spec, **{k: v for k, v in overrides.items() if v is not None})
-    return spec
+from regulars.spec import CohortSpec, resolve_spec
 
 
 def net_revenue_lines(spark: SparkSession, src: str) -> DataFrame:
@@ -68,7 +58,7 @@ def anchor_date(spark: SparkSession, src: str, as_of=None, spec: CohortSpec | No
     Lines without a customer still date the data here. With no dated line the
     single row holds NULLs.
     """
-    spec = _spec(as_of, spec)
+    spec = resolve_spec(as_of, spec)
     lines = StarTables(spark, src).order_lines.filter(F.col("orderdate").isNotNull())
     if spec.as_of is not None:
         lines = lines.filter(F.col("orderdate") <= F.lit(str(spec.as_of)).cast("date"))
@@ -78,7 +68,7 @@ def anchor_date(spark: SparkSession, src: str, as_of=None, spec: CohortSpec | No
 def mature_cohort_members(spark: SparkSession, src: str, as_of=None, min_age_months: int | None = None,
                           max_age_months: int | None = None, spec: CohortSpec | None = None) -> DataFrame:
     """Customers whose first purchase lies 24 to 12 months before the anchor."""
-    spec = _spec(as_of, spec, min_age_months=min_age_months, max_age_months=max_age_months)
+    spec = resolve_spec(as_of, spec, min_age_months=min_age_months, max_age_months=max_age_months)
     known = C.known_lines(StarTables(spark, src).order_lines, spec.as_of)
     anchor = C.anchor_value(known)
     firsts = known.groupBy("customerkey").agg(F.min("orderdate").alias("first_purchase_date"))
@@ -100,7 +90,7 @@ def activation_window_days(spark: SparkSession, src: str, window_days: int = 365
 
 def customer_profile(spark: SparkSession, src: str, as_of=None, spec: CohortSpec | None = None) -> DataFrame:
     """One row per customer: first-year orders and revenue, first two order values, time to return."""
-    profile = C.profile_of(StarTables(spark, src).order_lines, _spec(as_of, spec))
+    profile = C.profile_of(StarTables(spark, src).order_lines, resolve_spec(as_of, spec))
     return profile.select("customerkey", "first_purchase_date", "cohort_year", "orders_in_window",
                           "revenue_in_window", "order_1_revenue", "order_2_revenue", "days_to_second_order")
 
@@ -108,7 +98,7 @@ def customer_profile(spark: SparkSession, src: str, as_of=None, spec: CohortSpec
 def customer_segment_labels(spark: SparkSession, src: str, as_of=None,
                             spec: CohortSpec | None = None) -> DataFrame:
     """Segment and order-frequency labels of every mature-cohort customer."""
-    cohort = C.cohort_of(StarTables(spark, src).order_lines, _spec(as_of, spec))
+    cohort = C.cohort_of(StarTables(spark, src).order_lines, resolve_spec(as_of, spec))
     return cohort.select("customerkey", "orders_in_window",
                          retention_segment("orders_in_window").alias("customer_segment"),
                          frequency_bucket("orders_in_window").alias("order_frequency_bucket"))
@@ -127,7 +117,7 @@ def order_sequence(spark: SparkSession, src: str) -> DataFrame:
 
 def time_to_second_order(spark: SparkSession, src: str, as_of=None, spec: CohortSpec | None = None) -> DataFrame:
     """Second purchase date, days to it and cadence bucket of each returning cohort customer."""
-    cohort = C.cohort_of(StarTables(spark, src).order_lines, _spec(as_of, spec))
+    cohort = C.cohort_of(StarTables(spark, src).order_lines, resolve_spec(as_of, spec))
     return (cohort.filter(F.col("second_purchase_date").isNotNull())
             .select("customerkey", "second_purchase_date",
                     F.col("days_to_second_order").alias("days_to_second"),

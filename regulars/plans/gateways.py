@@ -15,22 +15,17 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from regulars.functions.money import net_revenue, pct, pct_units, ratio, units_to_double
+from regulars.functions.money import pct, pct_units, ratio, units_to_double
 from regulars.operators import cohort as C
 from regulars.operators import gateway as G
-from regulars.plans.reports import gateway_retention_report, gateway_table, gateway_transitions_report
+from regulars.plans.reports import gateway_table, gateway_transitions_report
 from regulars.sources.tables import StarTables
-from regulars.spec import CohortSpec
-
-
-def _spec(as_of, spec: CohortSpec | None) -> CohortSpec:
-    spec = spec or CohortSpec()
-    return spec.with_as_of(as_of) if as_of is not None else spec
+from regulars.spec import CohortSpec, resolve_spec
 
 
 def _cohort(spark: SparkSession, src: str, as_of=None, spec: CohortSpec | None = None, **kw) -> DataFrame:
     t = StarTables(spark, src)
-    return G.gateway_cohort(t.order_lines, t.products, _spec(as_of, spec), **kw)
+    return G.gateway_cohort(t.order_lines, t.products, resolve_spec(as_of, spec), **kw)
 
 
 def product_lines(spark: SparkSession, src: str, as_of=None) -> DataFrame:
@@ -108,7 +103,7 @@ def gateway_product_retention(spark: SparkSession, src: str, as_of=None,
                               spec: CohortSpec | None = None) -> DataFrame:
     """Retention per product bought on the first purchase date, against the cohort baseline."""
     t = StarTables(spark, src)
-    cohort = G.gateway_cohort(t.order_lines, t.products, _spec(as_of, spec), column="productkey")
+    cohort = G.gateway_cohort(t.order_lines, t.products, resolve_spec(as_of, spec), column="productkey")
     table = gateway_table(cohort, name="productkey", key_type="bigint")
     rate = pct_units("retained", "acquired", 2)
     baseline = pct_units("cohort_retained", "cohort_customers", 2)
@@ -181,7 +176,7 @@ def top_destinations(spark: SparkSession, src: str, as_of=None, spec: CohortSpec
                      volume_share: float = 0.15, gateways: Sequence[str] | None = None) -> DataFrame:
     """The ``k`` most common second-order destinations of each shortlisted gateway."""
     t = StarTables(spark, src)
-    cohort = G.gateway_cohort(t.order_lines, t.products, _spec(as_of, spec))
+    cohort = G.gateway_cohort(t.order_lines, t.products, resolve_spec(as_of, spec))
     chosen = shortlist(_gateway_rows(spark, src, as_of, spec), volume_share, gateways=gateways)
     pairs = gateway_transitions_report(cohort).withColumnRenamed("order1_gateway_subcategory", "gateway")
     ranked = (pairs.join(chosen, "gateway", "left_semi")
@@ -259,7 +254,7 @@ def cross_sell_suggestions(spark: SparkSession, src: str, as_of=None, spec: Coho
     aggregate bounded by the catalogue's subcategories squared, so the join
     broadcasts it from its measured size.
     """
-    spec = _spec(as_of, spec)
+    spec = resolve_spec(as_of, spec)
     t = StarTables(spark, src)
     profiles = G.gateway_cohort(t.order_lines, t.products, spec, cohort_only=False)
     anchor = C.anchor_value(C.known_lines(t.order_lines, spec.as_of))

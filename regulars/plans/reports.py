@@ -26,7 +26,7 @@ from regulars.operators.cohort import (
 from regulars.operators.dimensions import with_display_details
 from regulars.operators.gateway import destinations, gateway_cohort
 from regulars.sources.tables import StarTables, register_view
-from regulars.spec import CohortSpec
+from regulars.spec import CohortSpec, resolve_spec
 
 
 
@@ -35,10 +35,6 @@ def _all_rows() -> Window:
     return Window.partitionBy()
 
 
-def _spec(as_of, spec: CohortSpec | None) -> CohortSpec:
-    return (spec or CohortSpec()).with_as_of(as_of) if as_of is not None else (spec or CohortSpec())
-
-
 # ---------------------------------------------------------------------------
 # Base view: revenue per customer and purchase date, with demographics.
 
@@ -124,7 +120,7 @@ def retention_ltv_report(cohort: DataFrame) -> DataFrame:
 
 def retention_ltv(spark: SparkSession, src: str, as_of=None, spec: CohortSpec | None = None) -> DataFrame:
     """Retention and first-year value of the mature cohort, churned against retained."""
-    return retention_ltv_report(cohort_of(StarTables(spark, src).order_lines, _spec(as_of, spec)))
+    return retention_ltv_report(cohort_of(StarTables(spark, src).order_lines, resolve_spec(as_of, spec)))
 
 
 def order_frequency_report(cohort: DataFrame) -> DataFrame:
@@ -135,7 +131,7 @@ def order_frequency_report(cohort: DataFrame) -> DataFrame:
 
 def order_frequency(spark: SparkSession, src: str, as_of=None, spec: CohortSpec | None = None) -> DataFrame:
     """Mature-cohort customers and first-year revenue by first-year order count."""
-    return order_frequency_report(cohort_of(StarTables(spark, src).order_lines, _spec(as_of, spec)))
+    return order_frequency_report(cohort_of(StarTables(spark, src).order_lines, resolve_spec(as_of, spec)))
 
 
 # ---------------------------------------------------------------------------
@@ -165,7 +161,7 @@ def return_cadence_report(cohort: DataFrame) -> DataFrame:
 
 def return_cadence(spark: SparkSession, src: str, as_of=None, spec: CohortSpec | None = None) -> DataFrame:
     """How soon mature-cohort customers come back for a second purchase."""
-    return return_cadence_report(cohort_of(StarTables(spark, src).order_lines, _spec(as_of, spec)))
+    return return_cadence_report(cohort_of(StarTables(spark, src).order_lines, resolve_spec(as_of, spec)))
 
 
 # ---------------------------------------------------------------------------
@@ -214,7 +210,7 @@ def yearly_retention_aov_report(eligible: DataFrame) -> DataFrame:
 
 def yearly_retention_aov(spark: SparkSession, src: str, as_of=None, spec: CohortSpec | None = None) -> DataFrame:
     """Retention rate and first/second order values per complete acquisition year."""
-    return yearly_retention_aov_report(eligible_of(StarTables(spark, src).order_lines, _spec(as_of, spec)))
+    return yearly_retention_aov_report(eligible_of(StarTables(spark, src).order_lines, resolve_spec(as_of, spec)))
 
 
 # ---------------------------------------------------------------------------
@@ -266,7 +262,7 @@ def gateway_retention_report(cohort: DataFrame) -> DataFrame:
 def gateway_retention(spark: SparkSession, src: str, as_of=None, spec: CohortSpec | None = None) -> DataFrame:
     """Retention of mature-cohort customers per first-order subcategory against the baseline."""
     t = StarTables(spark, src)
-    return gateway_retention_report(gateway_cohort(t.order_lines, t.products, _spec(as_of, spec)))
+    return gateway_retention_report(gateway_cohort(t.order_lines, t.products, resolve_spec(as_of, spec)))
 
 
 def gateway_transitions_report(cohort: DataFrame) -> DataFrame:
@@ -311,4 +307,4 @@ def gateway_transitions_report(cohort: DataFrame) -> DataFrame:
 def gateway_transitions(spark: SparkSession, src: str, as_of=None, spec: CohortSpec | None = None) -> DataFrame:
     """Which second-order subcategories follow each gateway, and how often they lead to a third order."""
     t = StarTables(spark, src)
-    return gateway_transitions_report(gateway_cohort(t.order_lines, t.products, _spec(as_of, spec)))
+    return gateway_transitions_report(gateway_cohort(t.order_lines, t.products, resolve_spec(as_of, spec)))

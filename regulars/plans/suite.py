@@ -20,7 +20,7 @@ from regulars.plans import reports as R
 from regulars.session import shared_dir
 from regulars.sources.sinks import export_report, output_dir, write_table
 from regulars.sources.tables import StarTables
-from regulars.spec import CohortSpec
+from regulars.spec import CohortSpec, resolve_spec
 
 # The six reports in their numbered order.
 REPORTS = ("retention_ltv", "order_frequency", "return_cadence", "yearly_retention_aov",
@@ -39,7 +39,7 @@ class SuiteInputs:
 
     def __init__(self, spark: SparkSession, src: str, work: str, as_of=None, spec: CohortSpec | None = None):
         self.spark, self.work = spark, work
-        self.spec = (spec or CohortSpec()).with_as_of(as_of) if as_of is not None else (spec or CohortSpec())
+        self.spec = resolve_spec(as_of, spec)
         self.tables = StarTables(spark, src)
 
     @cached_property
@@ -138,7 +138,7 @@ def run_report_suite(spark: SparkSession, src: str, dest: str | None = None, as_
 def customer_summary_table(spark: SparkSession, src: str, dest: str | None = None, as_of=None,
                            spec: CohortSpec | None = None) -> DataFrame:
     """One row per customer for BI tools: profile, labels, cohort membership and display details."""
-    spec = (spec or CohortSpec()).with_as_of(as_of) if as_of is not None else (spec or CohortSpec())
+    spec = resolve_spec(as_of, spec)
     t = StarTables(spark, src)
     known = C.known_lines(t.order_lines, spec.as_of)
     profile = C.customer_profile(C.purchase_days(known), spec.window_days)

@@ -7,8 +7,6 @@ rows, never over customers or lines.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -16,17 +14,12 @@ from regulars.functions.money import pct, ratio
 from regulars.operators import cohort as C
 from regulars.plans.reports import cohort_years, eligible_of, yearly_retention_aov
 from regulars.sources.tables import StarTables
-from regulars.spec import CohortSpec
-
-
-def _spec(as_of, spec: CohortSpec | None) -> CohortSpec:
-    spec = spec or CohortSpec()
-    return spec.with_as_of(as_of) if as_of is not None else spec
+from regulars.spec import CohortSpec, resolve_spec
 
 
 def complete_cohort_years(spark: SparkSession, src: str, as_of=None, spec: CohortSpec | None = None) -> DataFrame:
     """Acquisition years of eligible customers and whether their first purchases cover all 12 months."""
-    spec = _spec(as_of, spec)
+    spec = resolve_spec(as_of, spec)
     known = C.known_lines(StarTables(spark, src).order_lines, spec.as_of)
     firsts = known.groupBy("customerkey").agg(F.min("orderdate").alias("first_purchase_date"))
     eligible = firsts.filter(F.col("first_purchase_date") <= F.add_months(C.anchor_value(known),
@@ -43,14 +36,14 @@ def complete_cohort_years(spark: SparkSession, src: str, as_of=None, spec: Cohor
 def retention_by_cohort_year(spark: SparkSession, src: str, as_of=None,
                              spec: CohortSpec | None = None) -> DataFrame:
     """Acquired, churned and retained customers and retention rate for every acquisition year."""
-    years = cohort_years(eligible_of(StarTables(spark, src).order_lines, _spec(as_of, spec)))
+    years = cohort_years(eligible_of(StarTables(spark, src).order_lines, resolve_spec(as_of, spec)))
     return years.select(F.col("cohort_year").cast("int"), "acquired", "churned", "retained",
                         pct("retained", "acquired", 2).alias("retention_rate_pct")).orderBy("cohort_year")
 
 
 def aov_by_order_rank(spark: SparkSession, src: str, as_of=None, spec: CohortSpec | None = None) -> DataFrame:
     """Mean value of retained customers' first and second orders, per acquisition year."""
-    years = cohort_years(eligible_of(StarTables(spark, src).order_lines, _spec(as_of, spec)))
+    years = cohort_years(eligible_of(StarTables(spark, src).order_lines, resolve_spec(as_of, spec)))
     ranks = years.filter(F.col("retained") > 0).select(
         "cohort_year", "retained",
         F.explode(F.array(F.struct(F.lit(1).alias("order_rank"), F.col("order_1_sum").alias("total")),

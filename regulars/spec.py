@@ -37,3 +37,12 @@ class CohortSpec:
         if self.as_of is None or isinstance(self.as_of, dt.date):
             return self.as_of
         return dt.date.fromisoformat(str(self.as_of))
+
+
+def resolve_spec(as_of=None, spec: CohortSpec | None = None, **overrides) -> CohortSpec:
+    """``spec`` (default: the standard cohort) with ``as_of`` and any non-None overrides applied."""
+    spec = spec or CohortSpec()
+    if as_of is not None:
+        spec = spec.with_as_of(as_of)
+    changes = {k: v for k, v in overrides.items() if v is not None}
+    return replace(spec, **changes) if changes else spec
