@@ -114,3 +114,12 @@ def test_active_buyers_within_three_percent(spark, sf001):
         assert got.lines == row.n
         assert got.revenue == pytest.approx(row.r, rel=1e-9)
         assert abs(got.buyers - row.b) <= max(1, 0.03 * row.b)
+
+
+def test_profile_stream_on_odd_rows_equals_batch(spark, odd):
+    result = jobs.stream_customer_profile(spark, odd, dest=tempfile.mkdtemp(prefix="odd-profile-"))
+    lines = dedupe_lines(scan_order_lines(spark, odd))
+    profile = C.customer_profile(C.purchase_days(C.known_lines(lines)))
+    expected = profile.select("customerkey", "first_purchase_date", "orders_in_window", "revenue_in_window",
+                              "second_purchase_date", "last_purchase_date")
+    assert_same_rows(result.collect(), expected.collect())
