@@ -13,9 +13,9 @@ def build_session(master: str = "local[*]", app: str = "regulars", shuffle_parti
                   extra: dict[str, str] | None = None) -> SparkSession:
     """Session with the settings the analyses assume.
 
-    UTC session time zone (dates and arrival days are UTC), adaptive query
-    execution with partition coalescing and skew-join splitting, Arrow for the
-    few pandas steps, and no web UI.
+    UTC session time zone, adaptive query execution with partition coalescing
+    and skew-join splitting, Arrow for the few pandas steps, the RocksDB state
+    store (streaming state kept off the JVM heap), and no web UI.
     """
     builder = (
         SparkSession.builder.master(master).appName(app)
@@ -25,6 +25,8 @@ def build_session(master: str = "local[*]", app: str = "regulars", shuffle_parti
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+        .config("spark.sql.streaming.stateStore.providerClass",
+                "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
     )
