@@ -172,10 +172,13 @@ def test_churn_scores_every_customer_with_probabilities(spark, sf001, tmp_path):
     assert 0.0 <= auc <= 1.0
 
 
-def test_clv_forecast_is_non_negative_per_customer(spark, sf001, tmp_path):
-    rows = models.clv_forecast(spark, sf001, dest=str(tmp_path / "clv")).collect()
-    assert len(rows) == len({r.customerkey for r in rows}) == first_cohort_count(spark, sf001)
+def test_clv_forecast_is_non_negative_and_judged_on_a_held_out_year(spark, sf01, tmp_path):
+    rows = models.clv_forecast(spark, sf01, dest=str(tmp_path / "clv")).collect()
+    assert len(rows) == len({r.customerkey for r in rows}) == first_cohort_count(spark, sf01)
     assert all(r.forecast_revenue_365d >= 0 for r in rows)
+    metrics = spark.read.json(str(tmp_path / "clv" / "metrics")).collect()[0]
+    # The learned forecast must beat repeating last year's revenue on the year it never saw.
+    assert metrics.model_rmse < metrics.naive_rmse
 
 
 def test_merging_shopper_batches_in_any_order_gives_one_pass(spark, sf001):
