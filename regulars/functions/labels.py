@@ -77,3 +77,12 @@ def after_days_from_start(ts: Column | str, day: Column | str, days: int) -> Col
     """True when ``ts`` is more than ``days`` days after the start (UTC) of ``day``."""
     ts, day = _col(ts), _col(day)
     return F.unix_seconds(ts) > (F.unix_date(day).cast("long") + F.lit(days)) * F.lit(86400)
+
+
+def months_covered(month: Column | str) -> Column:
+    """Aggregate: how many distinct months (1-12) occur among ``month`` values.
+
+    Each month sets one bit of a 12-bit mask; OR-ing masks is a plain partial
+    aggregate, unlike a distinct count.
+    """
+    return F.bit_count(F.bit_or(F.call_function("shiftleft", F.lit(1), _col(month) - 1))).cast("int")

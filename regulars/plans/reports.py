@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from regulars.functions.labels import cadence_bucket, frequency_bucket, retention_segment
+from regulars.functions.labels import cadence_bucket, frequency_bucket, months_covered, retention_segment
 from regulars.functions.money import pct, pct_units, ratio, share, units_to_double
 from regulars.operators.cohort import (
     anchor_value,
@@ -29,7 +29,6 @@ from regulars.sources.tables import StarTables, register_view
 from regulars.spec import CohortSpec, resolve_spec
 
 
-
 def _all_rows() -> Window:
     """A window over every row; used only on a handful of aggregated rows."""
     return Window.partitionBy()
@@ -177,7 +176,7 @@ def cohort_years(eligible: DataFrame) -> DataFrame:
     """
     retained = F.col("orders_in_window") >= 2
     return eligible.groupBy("cohort_year").agg(
-        F.bit_count(F.bit_or(F.call_function("shiftleft", F.lit(1), F.col("cohort_month") - 1))).cast("int").alias("months_covered"),
+        months_covered("cohort_month").alias("months_covered"),
         F.count(F.lit(1)).alias("acquired"),
         F.count_if(F.col("orders_in_window") == 1).alias("churned"),
         F.count_if(retained).alias("retained"),

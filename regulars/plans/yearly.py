@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from regulars.functions.labels import months_covered
 from regulars.functions.money import pct, ratio
 from regulars.operators import cohort as C
 from regulars.plans.reports import cohort_years, eligible_of, yearly_retention_aov
@@ -25,9 +26,7 @@ def complete_cohort_years(spark: SparkSession, src: str, as_of=None, spec: Cohor
     eligible = firsts.filter(F.col("first_purchase_date") <= F.add_months(C.anchor_value(known),
                                                                            -spec.min_age_months))
     return (eligible.groupBy(F.year("first_purchase_date").alias("cohort_year"))
-            .agg(F.bit_count(F.bit_or(F.call_function("shiftleft", F.lit(1),
-                                                      F.month("first_purchase_date") - 1)))
-                 .cast("int").alias("months_covered"),
+            .agg(months_covered(F.month("first_purchase_date")).alias("months_covered"),
                  F.count(F.lit(1)).alias("eligible_customers"))
             .withColumn("is_complete", F.col("months_covered") == 12)
             .orderBy("cohort_year"))
