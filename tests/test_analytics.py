@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from regulars.operators import cohort as C
 from regulars.plans import gateways, models, quality, reports, suite, yearly
 from regulars.sources.tables import StarTables
+from regulars.spec import CohortSpec
 from tests.compare import duck
 from tests.tables import shopper, write_star
 
@@ -209,3 +210,22 @@ def test_load_replaces_on_rerun(spark, sf001, tmp_path):
     assert first == second
     assert all(r[1] == r[2] + r[3] for r in first)
     assert spark.read.parquet(str(tmp_path / "order_lines")).count() == dict((r[0], r[2]) for r in first)["order_lines"]
+
+
+def test_selected_gateways_row_counts_each_customer_once(spark, sf01):
+    chosen = ["Wall Displays", "Power Banks"]
+    rows = {r.gateway: r for r in gateways.kpis_by_gateway(spark, sf01, gateways=chosen).collect()}
+    t = StarTables(spark, sf01)
+    from regulars.operators.gateway import gateway_cohort
+    cohort = gateway_cohort(t.order_lines, t.products, CohortSpec())
+    having = cohort.filter(F.arrays_overlap("subcategories_1", F.array(*[F.lit(g) for g in chosen])))
+    assert rows["(selected)"].acquired == having.count()
+    assert rows["(selected)"].acquired <= rows["Wall Displays"].acquired + rows["Power Banks"].acquired
+
+
+def test_top_destinations_for_given_gateways(spark, sf01):
+    rows = gateways.top_destinations(spark, sf01, gateways=["Speakers"], k=2).collect()
+    assert [r.gateway for r in rows] == ["Speakers", "Speakers"] and [r.rank for r in rows] == [1, 2]
+    pairs = [r for r in reports.gateway_transitions(spark, sf01).collect() if r.order1_gateway_subcategory == "Speakers"]
+    assert [(r.destination, r.pair_customer_count) for r in rows] == [
+        (p.order2_destination_subcategory, p.pair_customer_count) for p in pairs[:2]]
