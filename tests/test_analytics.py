@@ -16,7 +16,7 @@ from regulars.plans import gateways, models, quality, reports, suite, yearly
 from regulars.sources.tables import StarTables
 from regulars.spec import CohortSpec
 from tests.compare import duck
-from tests.tables import shopper, write_star
+from tests.tables import line as tests_line, product, shopper, write_star
 
 
 def test_gap_quantiles_are_within_one_percent_of_exact_rank(spark, sf01):
@@ -107,6 +107,60 @@ def test_recommender_matches_markov_scores(spark, sf001):
         assert got[key][1] == pytest.approx(score, rel=1e-9)
 
 
+def test_recommender_evaluation_matches_brute_force(spark):
+    products = [product(1, 1, "A"), product(2, 2, "B"), product(3, 3, "C"), product(4, 4, None)]
+    # (customer, date, product); customer None and product 4 (no subcategory) must be ignored,
+    # and the repeated line of customer 1 must not change any weight.
+    buys = [(1, "2022-03-01", 1), (1, "2022-03-01", 1), (1, "2022-06-01", 2), (1, "2024-02-01", 2),
+            (2, "2022-01-05", 1), (2, "2022-01-05", 3), (2, "2023-12-20", 2), (2, "2024-05-01", 3),
+            (3, "2023-11-11", 2), (3, "2024-03-03", 1), (4, "2021-07-07", 3), (4, "2022-07-07", 1),
+            (5, "2024-12-31", 1), (None, "2023-01-01", 2), (6, "2023-04-04", 4), (6, "2024-04-04", 1)]
+    lines = [tests_line(i + 1, 1, d, c, p, 1, 10.0) for i, (c, d, p) in enumerate(buys)]
+    lines.append(tests_line(1, 1, "2022-03-01", 1, 1, 1, 10.0))
+    t = StarTables(spark, write_star(spark, order_lines=lines, products=products))
+    got = models.evaluate_recommender(models.subcategory_sequences(t.order_lines, t.products), k=1).first()
+
+    names = {1: "A", 2: "B", 3: "C"}
+    days = defaultdict(set)
+    for c, d, p in buys:
+        if c is not None and p in names:
+            days[(c, dt.date.fromisoformat(d))].add(names[p])
+    cutoff = max(d for _, d in days) - dt.timedelta(days=365)
+    seqs = defaultdict(list)
+    for (c, d), b in sorted(days.items()):
+        seqs[c].append((d, sorted(b)))
+    weights, popularity = defaultdict(float), defaultdict(int)
+    cases = {}
+    for c, seq in seqs.items():
+        for (d, a), (d2, b) in zip(seq, seq[1:]):
+            if d2 <= cutoff:
+                for x in a:
+                    for y in b:
+                        weights[(x, y)] += 1.0 / (len(a) * len(b))
+            elif d <= cutoff:
+                cases[c] = (a, b)
+        for d, a in seq:
+            if d <= cutoff:
+                for x in a:
+                    popularity[x] += 1
+    out = defaultdict(float)
+    for (x, _), w in weights.items():
+        out[x] += w
+    popular = sorted(popularity, key=lambda n: (-popularity[n], n))[:1]
+    hits, popular_hits = [], []
+    for a, b in cases.values():
+        scores = defaultdict(float)
+        for (x, y), w in weights.items():
+            if x in a:
+                scores[y] += w / out[x]
+        picks = sorted(scores, key=lambda n: (-scores[n], n))[:1]
+        hits.append(bool(set(picks) & set(b)))
+        popular_hits.append(bool(set(popular) & set(b)))
+    assert got.test_customers == len(cases) > 0
+    assert got.hit_rate == pytest.approx(sum(hits) / len(hits))
+    assert got.popularity_hit_rate == pytest.approx(sum(popular_hits) / len(popular_hits))
+
+
 def test_restatement_with_a_cutoff_matches_reports_on_loaded_lines(spark, sf001, tmp_path):
     cutoff = "2023-06-01 00:00:00"
     changes = suite.late_line_restatement(spark, sf001, cutoff=cutoff).collect()
