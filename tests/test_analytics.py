@@ -16,7 +16,7 @@ from regulars.plans import gateways, models, quality, reports, suite, yearly
 from regulars.sources.tables import StarTables
 from regulars.spec import CohortSpec
 from tests.compare import duck
-from tests.tables import line as tests_line, product, shopper, write_star
+from tests.tables import line as line_row, product, shopper, write_star
 
 
 def test_gap_quantiles_are_within_one_percent_of_exact_rank(spark, sf01):
@@ -115,8 +115,8 @@ def test_recommender_evaluation_matches_brute_force(spark):
             (2, "2022-01-05", 1), (2, "2022-01-05", 3), (2, "2023-12-20", 2), (2, "2024-05-01", 3),
             (3, "2023-11-11", 2), (3, "2024-03-03", 1), (4, "2021-07-07", 3), (4, "2022-07-07", 1),
             (5, "2024-12-31", 1), (None, "2023-01-01", 2), (6, "2023-04-04", 4), (6, "2024-04-04", 1)]
-    lines = [tests_line(i + 1, 1, d, c, p, 1, 10.0) for i, (c, d, p) in enumerate(buys)]
-    lines.append(tests_line(1, 1, "2022-03-01", 1, 1, 1, 10.0))
+    lines = [line_row(i + 1, 1, d, c, p, 1, 10.0) for i, (c, d, p) in enumerate(buys)]
+    lines.append(line_row(1, 1, "2022-03-01", 1, 1, 1, 10.0))
     t = StarTables(spark, write_star(spark, order_lines=lines, products=products))
     got = models.evaluate_recommender(models.subcategory_sequences(t.order_lines, t.products), k=1).first()
 
