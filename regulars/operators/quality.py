@@ -60,8 +60,11 @@ def dedupe_lines(lines: DataFrame) -> DataFrame:
     """One copy of each (orderkey, linenumber).
 
     Among differing copies the earliest ``loaded_at`` wins, then the smallest
-    value column by column in table order, NULLs last. The shuffle is keyed on
-    the line identity, so no group holds more than a line's few copies.
+    value column by column in table order, NULLs last. The planner keeps only
+    the first copy of each line within every input partition before the
+    shuffle on the line identity (a partial window group limit), so even a
+    line copied across a large share of the table reaches its reducer as at
+    most one row per input partition.
     """
     others = [c for c in lines.columns if c not in ("orderkey", "linenumber", "loaded_at")]
     order = [F.asc_nulls_last("loaded_at")] + [F.asc_nulls_last(c) for c in others]

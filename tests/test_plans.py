@@ -8,6 +8,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from regulars.operators.quality import dedupe_lines
 from regulars.plans import audiences, breakdowns, customers, gateways, reports, yearly
 from regulars.sources.tables import StarTables
 
@@ -38,6 +39,20 @@ def test_profile_needs_one_exchange_after_purchase_days(spark, sf001):
     assert plan.count("Exchange hashpartitioning(customerkey") == 2
 
 
+def test_line_copies_collapse_before_the_shuffle(spark):
+    rows = [(7, 1, f"2024-01-{1 + i % 28:02d} 00:00:00", 10.0 + i % 3) for i in range(6000)]
+    rows += [(7, 2, "2024-02-01 00:00:00", 5.0), (8, 1, "2024-03-01 00:00:00", None)]
+    lines = (spark.createDataFrame(rows, "orderkey long, linenumber int, loaded_at string, netprice double")
+             .withColumn("loaded_at", F.to_timestamp("loaded_at")).repartition(16))
+    kept = dedupe_lines(lines)
+    plan = physical_plan(kept)
+    assert plan.index("WindowGroupLimit") < plan.index("Exchange hashpartitioning(orderkey")
+    assert "Partial" in plan
+    got = sorted((r.orderkey, r.linenumber, str(r.loaded_at), r.netprice) for r in kept.collect())
+    assert got == [(7, 1, "2024-01-01 00:00:00", 10.0), (7, 2, "2024-02-01 00:00:00", 5.0),
+                   (8, 1, "2024-03-01 00:00:00", None)]
+
+
 def _copy_with(spark, src, folder, transform):
     lines = transform(StarTables(spark, src).order_lines)
     os.makedirs(folder)
