@@ -89,7 +89,7 @@ def basket_days(lines: DataFrame, products: DataFrame, as_of=None, column: str =
     # One plain expression per name (no per-element lambda), so the decode runs in generated code.
     empty = F.array().cast(ArrayType(dtype))
     decoded = F.flatten(F.array(*[F.when(_bit_set(i), F.array(F.lit(v).cast(dtype))).otherwise(empty)
-                                  for i, v in enumerate(names)]))
+                                  for i, v in enumerate(names)])) if names else empty
     fixed = ("customerkey", "orderdate", "revenue", "line_count", "has_null_subcategory")
     rest = [c for c in days.columns if c not in fixed and not c.startswith("_mask")]
     return days.select("customerkey", "orderdate", "revenue", "line_count", decoded.alias("subcategories"),

@@ -59,3 +59,12 @@ def test_large_catalogues_use_collected_sets(spark, monkeypatch):
     assert G.basket_names(t.products) is None
     monkeypatch.setattr(G, "MAX_MASK_NAMES", 143)
     assert len(G.basket_names(t.products)) == 142
+
+
+def test_catalogue_without_names_gives_empty_baskets(spark):
+    for products in ([], [product(1, 1, None)]):
+        t = StarTables(spark, write_star(spark, order_lines=[line(1, 1, "2023-01-01", 1, 1, 1, 5.0)],
+                                         products=products))
+        got = [(r.customerkey, list(r.subcategories), r.has_null_subcategory)
+               for r in G.basket_days(t.order_lines, t.products).collect()]
+        assert got == ([(1, [], True)] if products else [])
