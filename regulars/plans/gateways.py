@@ -282,10 +282,8 @@ def basket_affinity_pairs(spark: SparkSession, src: str) -> DataFrame:
     the aggregate then holds at most n^2 + n + 1 rows for n subcategories.
     """
     t = StarTables(spark, src)
-    named = (C.known_lines(t.order_lines)
-             .join(t.products.select("productkey", "subcategoryname"), "productkey")
-             .filter(F.col("subcategoryname").isNotNull()))
-    baskets = named.groupBy("customerkey", "orderdate").agg(F.array_sort(F.collect_set("subcategoryname")).alias("b"))
+    baskets = (G.basket_days(t.order_lines, t.products).filter(F.size("subcategories") > 0)
+               .select("customerkey", "orderdate", F.col("subcategories").alias("b")))
     idx = F.sequence(F.lit(0), F.size("b") - 1)
 
     def item(a, b):
