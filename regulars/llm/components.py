@@ -1,0 +1,55 @@
+"""Connected components of a graph that is too large for one machine.
+
+Alternates two steps on the table of links. The large step ties every neighbour
+that is larger than a node to the smallest node around it; the small step does the
+same for the smaller neighbours. Each round shrinks the distance to the smallest
+node of a component, until all its nodes hang directly on that one. Minima are
+aggregated before they are joined back, so a node with very many links is no
+task's whole input.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from regulars.sources.sinks import write_table
+
+
+def _least(links: DataFrame) -> DataFrame:
+    """The smallest node around each node, itself included."""
+    return links.groupBy("node").agg(F.min("other").alias("least")).withColumn("least", F.least("node", "least"))
+
+
+def _large(links: DataFrame) -> DataFrame:
+    both = links.union(links.select(F.col("other").alias("node"), F.col("node").alias("other")))
+    return both.where("other > node").join(_least(both), "node").select(
+        F.col("other").alias("node"), F.col("least").alias("other"))
+
+
+def _small(links: DataFrame) -> DataFrame:
+    down = links.select(F.greatest("node", "other").alias("node"), F.least("node", "other").alias("other"))
+    least = _least(down)
+    ties = down.join(least, "node").select(F.col("other").alias("node"), F.col("least").alias("other"))
+    return ties.union(least.select("node", F.col("least").alias("other"))).where("node <> other").distinct()
+
+
+def _state(links: DataFrame) -> tuple:
+    return links.agg(F.count(F.lit(1)), F.sum(F.xxhash64("node", "other").cast("decimal(38,0)"))).first()
+
+
+def components(links: DataFrame, folder: str) -> DataFrame:
+    """(node, other) rows to (node, component) for every linked node but the smallest of its component.
+
+    ``component`` is the smallest node that can be reached. Each round is written below ``folder``.
+    """
+    links = write_table(links.select("node", "other").where("node <> other").distinct(), f"{folder}/round=0")
+    before, turn = _state(links), 0
+    while before[0]:
+        turn += 1
+        links = write_table(_small(_large(links)), f"{folder}/round={turn}")
+        after = _state(links)
+        if after == before:
+            break
+        before = after
+    return links.withColumnRenamed("other", "component")
