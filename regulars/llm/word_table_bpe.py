@@ -86,11 +86,11 @@ def decode(encoded: DataFrame, folder: str) -> DataFrame:
     """The rows of ``encoded`` (doc_id, ids) with their text."""
 
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        piece = pieces(load(folder)).__getitem__
+        piece = np.array(pieces(load(folder)), object)
         for batch in batches:
             for at in range(0, len(batch), 256):
                 part = batch.slice(at, 256)
-                texts = [b"".join(map(piece, ids.values.to_pylist())).decode("utf-8", "replace") for ids in part["ids"]]
+                texts = [b"".join(piece[ids.values.to_numpy()].tolist()).decode("utf-8", "replace") for ids in part["ids"]]
                 yield pa.RecordBatch.from_arrays([part["doc_id"], part["ids"], pa.array(texts, pa.string())], ["doc_id", "ids", "text"])
 
     return encoded.mapInArrow(each, "doc_id long, ids array<int>, text string")
