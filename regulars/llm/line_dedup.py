@@ -115,14 +115,18 @@ def repeated_lines(docs: DataFrame, folder: str, least: int = WORDS) -> DataFram
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            places = [common_blocks(*(x.as_py() for x in row), least) for row in zip(batch["earlier"], batch["hashes"], batch["words"])]
+            rows = zip(batch["earlier"], batch["hashes"], batch["words"])
+            places = [common_blocks(*(x.values.to_numpy().tolist() for x in row), least) for row in rows]
             yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(places, pa.list_(pa.int32()))], ["doc_id", "places"])
 
     kept = docs.select("doc_id", F.col("text").cast("string")).where("doc_id is not null")
     split_up = write_table(kept.mapInArrow(split, "doc_id long, hashes array<long>, words array<int>"), f"{folder}/lines")
     each = split_up.select("doc_id", F.explode(F.arrays_zip("hashes", "words")).alias("line")).select(
         "doc_id", F.col("line.hashes").alias("hash"), F.col("line.words").alias("n"))
-    first = each.groupBy("hash").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
+    # Written, so that the join below reads plain shuffles and Spark can split a very common line's rows.
+    first = write_table(
+        each.groupBy("hash").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last"),
+        f"{folder}/first")
     pairs = (
         each.join(first.select("hash", "first"), "hash").where("first < doc_id")
         .groupBy("doc_id", "first").agg(F.sum("n").alias("shared")).where(F.col("shared") >= least)
@@ -144,7 +148,8 @@ def without_repeats(docs: DataFrame, repeats: DataFrame) -> DataFrame:
         gone = set(places)
         return "".join(line for i, line in enumerate(LINE.findall(text)) if i not in gone)
 
-    own = repeats.select("doc_id", F.col("repeated").alias("_repeated"))
+    # The repeats grow with the corpus, so they are never sent to all tasks.
+    own = repeats.select("doc_id", F.col("repeated").alias("_repeated")).hint("merge")
     joined = docs.join(own, "doc_id", "left")
     return joined.withColumn("text", rest("text", "_repeated")).withColumn(
         "n_repeated_lines", F.coalesce(F.size("_repeated"), F.lit(0))).drop("_repeated")
