@@ -70,13 +70,14 @@ def without_copies(docs: DataFrame) -> DataFrame:
 def copies(docs: DataFrame, folder: str) -> DataFrame:
     """For every row: doc_id, keep_id (the row that stays), group_size, kept, text_sha256.
 
-    ``folder`` takes the sorted rows without their texts, so that the sort runs once.
+    ``folder`` takes the sorted rows without their texts, so that the sort runs once, and their groups.
     """
     rows = write_table(
-        sorted_copies(docs.select("doc_id", "text")).select("row.doc_id", "digest", "length", "place", "run"), folder)
+        sorted_copies(docs.select("doc_id", "text")).select("row.doc_id", "digest", "length", "place", "run"), f"{folder}/rows")
     first = F.min(F.struct((-F.col("length")).alias("short"), F.isnull("doc_id").alias("unnamed"), "doc_id"))
-    groups = rows.where("place = 1").groupBy("digest").agg(
-        first.alias("first"), F.sum("run").alias("group_size"))
+    # Written, so that the join below reads plain shuffles and Spark can split a text with very many copies.
+    groups = write_table(
+        rows.where("place = 1").groupBy("digest").agg(first.alias("first"), F.sum("run").alias("group_size")), f"{folder}/groups")
     keep_id = F.col("first.doc_id")
     return rows.join(groups, "digest").select(
         "doc_id",
