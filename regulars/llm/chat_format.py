@@ -1,10 +1,10 @@
 """Conversations as training text that reads back exactly.
 
-A turn is written as ``<turn ROLE>TEXT</turn>`` and a line break. Texts may contain
-these control strings themselves, so a deterministic parser reads each written turn
-back and compares it with its source. Where they differ, every control string in the
-turn gets a backslash more than it has, which the parser takes off again, until the
-turn comes back identical; all other text stays as it is.
+A turn is written as ``<turn>ROLE<text>TEXT</turn>`` and a line break. Texts may
+contain these control strings themselves, so a deterministic parser reads each written
+turn back and compares it with its source. Where they differ, every control string in
+the turn gets one more backslash after its ``<``, which the parser takes off again,
+until the turn comes back identical; all other text stays as it is.
 
 Turns are written and checked one by one, in parallel. A conversation is its turns in
 order, one row each, so it may be longer than a string can be. The loss mask covers the
@@ -27,49 +27,48 @@ from pyspark.sql import functions as F
 
 from regulars.sources.tables import table_path
 
-OPEN, CLOSE, END = "<turn ", ">", "</turn>"
-#: A control string of a role or a text, with the backslashes before it.
-IN_ROLE, IN_TEXT = re.compile(r"(\\*)(>)"), re.compile(r"(\\*)(<turn |</turn>)")
+OPEN, TEXT, END = "<turn>", "<text>", "</turn>"
+#: A control string with its backslashes.
+CONTROL = re.compile(r"<(\\*)(turn>|text>|/turn>)")
 LEARNED = "assistant"
 
 
-def _until(written: str, at: int, control: re.Pattern, stop: str) -> tuple[str, int]:
-    """What stands from ``at`` to the first bare ``stop``, without escapes, and where that ends."""
+def _until(written: str, at: int, stop: str) -> tuple[str, int]:
+    """What stands from ``at`` to ``stop``, the next bare control string, without escapes, and where that ends."""
     parts = []
-    for found in control.finditer(written, at):
-        if found[1]:
-            parts += written[at : found.start()], found[1][1:], found[2]
-            at = found.end()
-        elif found[2] == stop:
-            return "".join(parts) + written[at : found.start()], found.end()
-        else:
-            break
+    for found in CONTROL.finditer(written, at):
+        parts.append(written[at : found.start()])
+        at = found.end()
+        if not found[1]:
+            if found[0] != stop:
+                break
+            return "".join(parts), at
+        parts.append(f"<{found[1][1:]}{found[2]}")
     raise ValueError("not a written turn")
 
 
 def parse(written: str) -> tuple[str, str]:
     """Role and text of one written turn."""
-    if not written.startswith(OPEN):
-        raise ValueError("not a written turn")
-    role, at = _until(written, len(OPEN), IN_ROLE, CLOSE)
-    text, at = _until(written, at, IN_TEXT, END)
+    _, at = _until(written, 0, OPEN)
+    role, at = _until(written, at, TEXT)
+    text, at = _until(written, at, END)
     if written[at:] != "\n":
         raise ValueError("not a written turn")
     return role, text
 
 
-def render(role: str, text: str) -> str:
-    """One turn, escaped as far as it needs to be."""
+def _reads_back(written: str, role: str, text: str) -> bool:
+    try:
+        return parse(written) == (role, text)
+    except ValueError:
+        return False
 
-    def reads_back(written: str) -> bool:
-        try:
-            return parse(written) == (role, text)
-        except ValueError:
-            return False
 
+def render(role: str, text: str) -> str:
+    """One turn, escaped as far as it needs to be."""
     name, body = role, text
-    while not reads_back(written := f"{OPEN}{name}{CLOSE}{body}{END}\n"):
-        name, body = IN_ROLE.sub(r"\\\1\2", name), IN_TEXT.sub(r"\\\1\2", body)
+    while not _reads_back(written := f"{OPEN}{name}{TEXT}{body}{END}\n", role, text):
+        name, body = (CONTROL.sub(r"<\1\\\2", part) for part in (name, body))
     return written
 
 

@@ -115,8 +115,8 @@ def shards(docs: DataFrame, folder: str, count: int = SHARDS) -> DataFrame:
 
 
 def write_shards(docs: DataFrame, placed: DataFrame, path: str) -> None:
-    """Write ``docs`` to ``path``/shard=N in the order of their slots; doc_id must be unique."""
-    rows = docs.join(placed.select("doc_id", "shard", "slot"), "doc_id")
+    """Write ``docs`` to ``path``/shard=N in the order of their slots; doc_id must be unique. Columns named shard or slot are replaced."""
+    rows = docs.drop("shard", "slot").join(placed.select("doc_id", "shard", "slot"), "doc_id")
     rows.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
 
 

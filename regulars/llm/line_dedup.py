@@ -139,7 +139,7 @@ def repeated_lines(docs: DataFrame, folder: str, least: int = WORDS) -> DataFram
 
 
 def without_repeats(docs: DataFrame, repeats: DataFrame) -> DataFrame:
-    """``docs`` with the lines in ``repeats`` deleted from their texts, and the number of those lines."""
+    """``docs`` with the lines in ``repeats`` deleted from their texts, and the number of those lines, n_repeated_lines."""
 
     @F.udf("string", useArrow=True)
     def rest(text: str | None, places: list[int] | None) -> str | None:
@@ -149,10 +149,9 @@ def without_repeats(docs: DataFrame, repeats: DataFrame) -> DataFrame:
         return "".join(line for i, line in enumerate(LINE.findall(text)) if i not in gone)
 
     # The repeats grow with the corpus, so they are never sent to all tasks.
-    own = repeats.select("doc_id", F.col("repeated").alias("_repeated")).hint("merge")
-    joined = docs.join(own, "doc_id", "left")
-    return joined.withColumn("text", rest("text", "_repeated")).withColumn(
-        "n_repeated_lines", F.coalesce(F.size("_repeated"), F.lit(0))).drop("_repeated")
+    rows = docs.select("doc_id", F.struct("*").alias("row")).join(repeats.select("doc_id", "repeated").hint("merge"), "doc_id", "left")
+    others = [F.col(f"row.`{c}`") for c in docs.columns if c not in ("text", "n_repeated_lines")]
+    return rows.select(*others, rest("row.text", "repeated").alias("text"), F.coalesce(F.size("repeated"), F.lit(0)).alias("n_repeated_lines"))
 
 
 def line_alignment_dedup(spark: SparkSession, src: str) -> DataFrame:
