@@ -76,7 +76,7 @@ def utc_date(ts: Column | str) -> Column:
 def after_days_from_start(ts: Column | str, day: Column | str, days: int) -> Column:
     """True when ``ts`` is more than ``days`` days after the start (UTC) of ``day``."""
     ts, day = _col(ts), _col(day)
-    return F.unix_seconds(ts) > (F.unix_date(day).cast("long") + F.lit(days)) * F.lit(86400)
+    return F.unix_micros(ts) > (F.unix_date(day).cast("long") + F.lit(days)) * F.lit(86_400_000_000)
 
 
 def months_covered(month: Column | str) -> Column:

@@ -42,22 +42,14 @@ def gateway_acquisition(spark: SparkSession, src: str, as_of=None, spec: CohortS
             .orderBy(F.desc("acquired_customers"), "subcategoryname"))
 
 
-def approx_gateway_reach(spark: SparkSession, src: str, as_of=None, spec: CohortSpec | None = None,
-                         exact_below: int = 1000, rsd: float = 0.02) -> DataFrame:
-    """Customers acquired per gateway, estimated with HyperLogLog++ for large gateways.
-
-    Each gateway keeps a fixed-size sketch per partition that merges across
-    the shuffle, so the cost does not grow with the number of customers.
-    Gateways below ``exact_below`` customers report the exact count, which the
-    same pass gets for free because a customer's basket lists a name once.
+def approx_gateway_reach(spark: SparkSession, src: str, as_of=None, spec: CohortSpec | None = None) -> DataFrame:
+    """Customers acquired per gateway.
+
+    A customer's basket lists a name once, so a plain count that is summed
+    map-side is exact, and costs less than a sketch of distinct customers.
     """
-    cohort = _cohort(spark, src, as_of, spec)
-    exploded = cohort.select("customerkey", F.explode("subcategories_1").alias("subcategoryname"))
-    grouped = exploded.groupBy("subcategoryname").agg(
-        F.count(F.lit(1)).alias("_exact"), F.approx_count_distinct("customerkey", rsd).alias("_approx"))
-    return (grouped.select("subcategoryname",
-                           F.when(F.col("_exact") < exact_below, F.col("_exact"))
-                           .otherwise(F.col("_approx")).alias("acquired_customers"))
+    exploded = _cohort(spark, src, as_of, spec).select(F.explode("subcategories_1").alias("subcategoryname"))
+    return (exploded.groupBy("subcategoryname").agg(F.count(F.lit(1)).alias("acquired_customers"))
             .orderBy(F.desc("acquired_customers"), "subcategoryname"))
 
 
@@ -307,7 +299,7 @@ def basket_affinity_pairs(spark: SparkSession, src: str) -> DataFrame:
                     (F.col("n") / F.col("baskets")).alias("support"),
                     (F.col("n") / F.col("na")).alias("confidence_a_b"),
                     (F.col("n") / F.col("nb")).alias("confidence_b_a"),
-                    (F.col("n") * F.col("baskets") / (F.col("na") * F.col("nb"))).alias("lift"))
+                    ((F.col("n") / F.col("na")) * (F.col("baskets") / F.col("nb"))).alias("lift"))
             .orderBy("subcategory_a", "subcategory_b"))
 
 

@@ -128,6 +128,6 @@ def load_star_tables(spark: SparkSession, src: str, dest: str | None = None) ->
             n_loaded, n_quarantined = loaded.count(), quarantined.count()
         else:
             n_loaded, n_quarantined = write_table(raw, os.path.join(out, name)).count(), 0
-        counts.append((name, n_loaded + n_quarantined, n_loaded, n_quarantined))
+        counts.append((name, raw.count(), n_loaded, n_quarantined))
     return spark.createDataFrame(
         counts, "table_name string, rows_read bigint, rows_loaded bigint, rows_quarantined bigint")

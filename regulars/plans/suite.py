@@ -92,9 +92,10 @@ def export_reports(spark: SparkSession, src: str, dest: str | None = None, as_of
 
 
 def _fingerprint(spark: SparkSession, src: str, as_of) -> str:
-    """Identity of the suite's inputs: the files of the three tables it reads, and ``as_of``."""
+    """Identity of the suite's inputs: ``as_of`` and path, size and change time of every file of the three tables it reads."""
     t = StarTables(spark, src)
-    files = sorted(f for df in (t.order_lines, t.shoppers, t.products) for f in df.inputFiles())
+    about = [F.col(f"_metadata.{c}").cast("string") for c in ("file_path", "file_size", "file_modification_time")]
+    files = sorted(tuple(r) for df in (t.order_lines, t.shoppers, t.products) for r in df.select(*about).distinct().collect())
     return hashlib.sha256(json.dumps([files, str(as_of)]).encode()).hexdigest()[:16]
 
 

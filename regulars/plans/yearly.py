@@ -146,10 +146,10 @@ def retention_trend_by_anchor(spark: SparkSession, src: str, spec: CohortSpec |
     ends = bounds.select(F.explode(F.sequence(F.last_day(F.add_months("lo", spec.max_age_months)),
                                               F.last_day("hi"), F.expr("INTERVAL 1 MONTH"))).alias("as_of"))
     ends = ends.select(F.last_day("as_of").alias("as_of"))
-    anchors = (ends.join(monthly, "as_of", "left")
+    anchors = (ends.join(monthly, "as_of", "full")
                .withColumn("anchor_date", F.max("_latest").over(
                    Window.orderBy("as_of").rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-               .drop("_latest"))
+               .drop("_latest").join(ends, "as_of", "left_semi"))
     anchors = anchors.withColumn("anchor_month", F.trunc("anchor_date", "month"))
     # A customer can only be in the cohort of an anchor 12 to 24 months after its first purchase.
     candidates = profile.select(

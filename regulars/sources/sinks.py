@@ -27,6 +27,10 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by: tu
     return df.sparkSession.read.format(fmt).load(path)
 
 
+#: CSV files keep the spaces around a value.
+CSV_OPTIONS = {"header": True, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
+
 def export_report(df: DataFrame, path: str) -> int:
     """Write a small, ordered report as one headed CSV file and one Parquet copy.
 
@@ -35,6 +39,6 @@ def export_report(df: DataFrame, path: str) -> int:
     ``coalesce(1)`` after the report's sort merges partitions in order.
     """
     spark = df.sparkSession
-    df.coalesce(1).write.mode("overwrite").option("header", True).csv(os.path.join(path, "csv"))
+    df.coalesce(1).write.mode("overwrite").options(**CSV_OPTIONS).csv(os.path.join(path, "csv"))
     df.write.mode("overwrite").parquet(os.path.join(path, "parquet"))
     return spark.read.parquet(os.path.join(path, "parquet")).count()

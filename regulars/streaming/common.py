@@ -36,6 +36,38 @@ def order_line_stream(spark: SparkSession, src: str, max_files_per_trigger: int
     return reader.parquet(stream_path(os.path.join(src, "order_lines.parquet")))
 
 
+class BatchLog:
+    """A table to which every micro-batch adds one ``batch=<id>`` folder.
+
+    A batch that is replayed after a failure overwrites its own folder and sees
+    only what earlier batches left, so it ends as it would have the first time.
+    """
+
+    def __init__(self, path: str):
+        self.path = path
+
+    def write(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        folder = os.path.join(self.path, f"batch={batch_id}")
+        rows.write.mode("overwrite").parquet(folder)
+        return rows.sparkSession.read.parquet(folder)
+
+    def upto(self, spark: SparkSession, batch_id: int) -> DataFrame:
+        return spark.read.parquet(self.path).filter(F.col("batch") <= batch_id)
+
+    def write_new_lines(self, lines: DataFrame, batch_id: int) -> DataFrame:
+        """Add the dated order lines that no earlier batch has, each once, and return them.
+
+        A copy has its line's order date, so only earlier lines from the batch's
+        span of dates are read; how late a copy arrives does not matter.
+        """
+        lines = lines.dropDuplicates(["orderkey", "linenumber"])
+        if batch_id:
+            low, high = lines.agg(F.min("orderdate"), F.max("orderdate")).first()
+            seen = self.upto(lines.sparkSession, batch_id - 1).filter(F.col("orderdate").between(low, high))
+            lines = lines.join(seen.select("orderkey", "linenumber"), ["orderkey", "linenumber"], "left_anti").select(*lines.columns)
+        return self.write(lines, batch_id)
+
+
 class KeyedUpsertSink:
     """A table keyed by ``keys`` that each micro-batch upserts into (merge on read).
 

@@ -6,49 +6,25 @@ arrived since the last one, in bounded micro-batches, then stops. Calling
 again with the same ``dest`` resumes from the checkpoint, so a stopped job
 neither loses nor repeats lines.
 
-State stays bounded at any data size: line de-duplication keeps keys only
-for lines within the lateness bound of the newest order date (a watermark on
-the order date), customer state holds a customer's first-year days or two
-dates, and the aggregates are keyed by arrival day or calendar month.
+No line is ever too late. Lines and customers' purchase days are kept in tables on
+the shared storage, not in streaming state: each batch is compared with what those
+tables hold for its own dates and customers. The aggregates by arrival day or calendar
+month keep one row of state each.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-import math
 import os
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from regulars.functions.labels import utc_date
 from regulars.functions.money import net_revenue
+from regulars.operators.cohort import customer_profile, purchase_days
 from regulars.operators.quality import quarantine_reason
-from regulars.session import pickle_by_value
 from regulars.sources.sinks import output_dir
-from regulars.streaming.common import KeyedUpsertSink, order_line_stream, run_to_end
-
-pickle_by_value(__name__)
-
-# Lines arrive at most this long after their order date; de-duplication state is kept this long.
-MAX_LATENESS = "200 days"
-
-
-def deduplicated(lines: DataFrame, max_lateness: str = MAX_LATENESS) -> DataFrame:
-    """Each (orderkey, linenumber) once, however late a repeated copy arrives.
-
-    The watermark runs on the order date: a copy carries its line's order
-    date, and no line arrives more than ``max_lateness`` after it, so the key
-    is still in state when any copy shows up, and state for older dates is
-    dropped.
-    """
-    return (lines.filter(F.col("orderdate").isNotNull())
-            .withColumn("_event", F.col("orderdate").cast("timestamp"))
-            .withWatermark("_event", max_lateness)
-            .dropDuplicatesWithinWatermark(["orderkey", "linenumber"])
-            .drop("_event"))
+from regulars.streaming.common import BatchLog, KeyedUpsertSink, order_line_stream, run_to_end
 
 
 def _folders(spark: SparkSession, job: str, dest: str | None) -> tuple[str, str]:
@@ -56,147 +32,89 @@ def _folders(spark: SparkSession, job: str, dest: str | None) -> tuple[str, str]
     return os.path.join(out, "table"), os.path.join(out, "checkpoint")
 
 
+def _each_batch(lines: DataFrame, handle, checkpoint: str) -> None:
+    """Run ``handle(batch, batch_id)`` over what has arrived since the last call."""
+    run_to_end(lines.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
+               .trigger(availableNow=True).start())
+
+
 def stream_order_lines_ingest(spark: SparkSession, src: str, dest: str | None = None,
-                              max_files_per_trigger: int | None = None,
-                              max_lateness: str = MAX_LATENESS) -> DataFrame:
+                              max_files_per_trigger: int | None = None) -> DataFrame:
     """Ingest the order-line stream into a clean fact table, each line exactly once.
 
-    Valid lines (customer, date and a non-zero rate present) are de-duplicated
-    and appended through the file sink, whose commit log makes each batch
-    visible exactly once; invalid lines go to a quarantine table with their
-    reason. Returns the fact table.
+    Valid lines (customer, date and a non-zero rate present) that the fact
+    table lacks are added to it; invalid lines go to a quarantine table with
+    their reason. Returns the fact table.
     """
     out = output_dir(spark, "order_lines_ingest", dest)
-    lines = order_line_stream(spark, src, max_files_per_trigger).withColumn("_reason", quarantine_reason())
-    columns = [c for c in lines.columns if c != "_reason"]
-    valid = deduplicated(lines.filter(F.col("_reason").isNull()).select(*columns), max_lateness)
-    invalid = lines.filter(F.col("_reason").isNotNull()).withColumnRenamed("_reason", "reason")
-    facts = (valid.writeStream.format("parquet").outputMode("append")
-             .option("path", os.path.join(out, "facts"))
-             .option("checkpointLocation", os.path.join(out, "checkpoint", "facts"))
-             .trigger(availableNow=True).start())
-    quarantine = (invalid.writeStream.format("parquet").outputMode("append")
-                  .option("path", os.path.join(out, "quarantine"))
-                  .option("checkpointLocation", os.path.join(out, "checkpoint", "quarantine"))
-                  .trigger(availableNow=True).start())
-    run_to_end(facts, quarantine)
-    return spark.read.parquet(os.path.join(out, "facts")).select(*columns)
+    facts, quarantine = (BatchLog(os.path.join(out, name)) for name in ("facts", "quarantine"))
+    lines = order_line_stream(spark, src, max_files_per_trigger)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        tagged = batch.withColumn("reason", quarantine_reason())
+        facts.write_new_lines(tagged.filter("reason is null").drop("reason"), batch_id)
+        quarantine.write(tagged.filter("reason is not null"), batch_id)
+
+    _each_batch(lines, handle, os.path.join(out, "checkpoint"))
+    return spark.read.parquet(facts.path).select(*lines.columns)
 
 
 # ---------------------------------------------------------------------------
-# Per-customer state.
-
-PROFILE_COLUMNS = ("customerkey long, first_purchase_date date, orders_in_window long, "
-                   "revenue_in_window double, second_purchase_date date, last_purchase_date date")
-PROFILE_STATE = ("first date, second date, last date, window_dates array<date>, "
-                 "window_revenue array<double>")
-
-
-def _add(a: float | None, b: float | None) -> float | None:
-    """Sum skipping missing terms; missing only when both are."""
-    a = None if a is None or (isinstance(a, float) and math.isnan(a)) else a
-    b = None if b is None or (isinstance(b, float) and math.isnan(b)) else b
-    if a is None:
-        return b
-    return a if b is None else a + b
-
-
-def _profile_update(window_days: int):
-    def update(key, batches, state: GroupState):
-        new: dict[dt.date, float | None] = {}
-        for pdf in batches:
-            for day, rev in zip(pdf["orderdate"], pdf["revenue"]):
-                new[day] = _add(new.get(day), rev)
-        if state.exists:
-            first, second, last, dates, revenues = state.get
-            window = dict(zip(dates, revenues))
-            known = {d for d in (first, second) if d is not None}
-        else:
-            last, window, known = None, {}, set()
-        earliest = sorted(known | set(new))[:2]
-        first = earliest[0]
-        second = earliest[1] if len(earliest) > 1 else None
-        last = max([d for d in (last, *new) if d is not None])
-        end = first + dt.timedelta(days=window_days)
-        for day, rev in new.items():
-            if day <= end:
-                window[day] = _add(window.get(day), rev) if day in window else rev
-        window = {d: r for d, r in window.items() if d <= end}
-        ordered = sorted(window)
-        revenues = [window[d] for d in ordered]
-        state.update((first, second, last, ordered, [None if r is None or (isinstance(r, float) and math.isnan(r))
-                                                     else r for r in revenues]))
-        total = sum(r for r in revenues if r is not None and not (isinstance(r, float) and math.isnan(r)))
-        yield pd.DataFrame({"customerkey": [key[0]], "first_purchase_date": [first],
-                            "orders_in_window": [len(ordered)], "revenue_in_window": [float(total)],
-                            "second_purchase_date": [second], "last_purchase_date": [last]})
-    return update
+# Customers, from their purchase days.
+
+
+def _changed_profiles(lines: DataFrame, log: BatchLog, batch_id: int, window_days: int) -> DataFrame:
+    """Add the lines' purchase days to ``log`` and profile the customers that bought on them.
+
+    Lines collapse to days before anything is grouped by customer, so an
+    account with very many lines has one row for each day.
+    """
+    new = log.write(purchase_days(lines), batch_id)
+    days = log.upto(lines.sparkSession, batch_id).join(new.select("customerkey").distinct(), "customerkey", "left_semi")
+    merged = days.groupBy("customerkey", "orderdate").agg(F.sum("revenue").alias("revenue"))
+    return customer_profile(merged, window_days)
 
 
 def stream_customer_profile(spark: SparkSession, src: str, dest: str | None = None,
-                            max_files_per_trigger: int | None = None, window_days: int = 365,
-                            max_lateness: str = MAX_LATENESS) -> DataFrame:
+                            max_files_per_trigger: int | None = None, window_days: int = 365) -> DataFrame:
     """Keep a per-customer first-year profile table current from the order-line stream.
 
-    Lines are de-duplicated, then grouped by customer into a stateful step
-    that holds the customer's first two dates, last date and first-year days
-    (at most ``window_days`` + 1 of them). A late line with an earlier date
-    moves the first date and shrinks the window. Each batch's changed
-    profiles are upserted into the profile table.
+    Every line counts once, whenever it or a copy of it arrives. Each batch's
+    customers are profiled anew from all their purchase days and upserted, so a
+    late line with an earlier date moves the first date and the window.
     """
     table, checkpoint = _folders(spark, "customer_profile_stream", dest)
-    lines = deduplicated(order_line_stream(spark, src, max_files_per_trigger)
-                         .filter(F.col("customerkey").isNotNull()), max_lateness)
-    per_line = lines.select("customerkey", "orderdate", net_revenue().alias("revenue"))
-    profiles = per_line.groupBy("customerkey").applyInPandasWithState(
-        _profile_update(window_days), PROFILE_COLUMNS, PROFILE_STATE, "append", GroupStateTimeout.NoTimeout)
+    lines, days = (BatchLog(os.path.join(os.path.dirname(table), name)) for name in ("lines", "days"))
     sink = KeyedUpsertSink(table, ("customerkey",))
-    query = (profiles.writeStream.foreachBatch(sink.write_batch)
-             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
-    run_to_end(query)
-    return sink.read(spark).select("customerkey", "first_purchase_date", "orders_in_window", "revenue_in_window",
-                                   "second_purchase_date", "last_purchase_date")
-
-
-EVENT_COLUMNS = ("customerkey long, first_purchase_date date, second_purchase_date date, "
-                 "days_between int, within_365 boolean")
+    columns = ["customerkey", "first_purchase_date", "orders_in_window", "revenue_in_window", "second_purchase_date", "last_purchase_date"]
 
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        new = lines.write_new_lines(batch, batch_id)
+        sink.write_batch(_changed_profiles(new, days, batch_id, window_days).select(*columns), batch_id)
 
-def _second_order_update(key, batches, state: GroupState):
-    dates = set()
-    for pdf in batches:
-        dates.update(pdf["orderdate"])
-    before = state.get if state.exists else (None, None)
-    earliest = sorted({d for d in before if d is not None} | dates)[:2]
-    after = (earliest[0], earliest[1] if len(earliest) > 1 else None)
-    state.update(after)
-    if after != tuple(before) and after[1] is not None:
-        gap = (after[1] - after[0]).days
-        yield pd.DataFrame({"customerkey": [key[0]], "first_purchase_date": [after[0]],
-                            "second_purchase_date": [after[1]], "days_between": [gap],
-                            "within_365": [gap <= 365]})
+    arriving = order_line_stream(spark, src, max_files_per_trigger).filter("customerkey is not null and orderdate is not null")
+    _each_batch(arriving.select("orderkey", "linenumber", "orderdate", "customerkey", "quantity", "netprice", "exchangerate"), handle, checkpoint)
+    return sink.read(spark).select(*columns)
 
 
 def stream_second_order_events(spark: SparkSession, src: str, dest: str | None = None,
                                max_files_per_trigger: int | None = None) -> DataFrame:
     """One event per customer when a second distinct purchase date is seen.
 
-    The state per customer is its two earliest dates. An event is emitted when
-    they change and a second date exists, and upserted by customer, so a late
-    line that changes the first two dates corrects the event in place.
+    Events are upserted by customer, so a late line that changes the first two
+    dates corrects the event in place.
     """
     table, checkpoint = _folders(spark, "second_order_events", dest)
-    lines = (order_line_stream(spark, src, max_files_per_trigger)
-             .filter(F.col("customerkey").isNotNull() & F.col("orderdate").isNotNull())
-             .select("customerkey", "orderdate"))
-    events = lines.groupBy("customerkey").applyInPandasWithState(
-        _second_order_update, EVENT_COLUMNS, "first date, second date", "append", GroupStateTimeout.NoTimeout)
-    sink = KeyedUpsertSink(table, ("customerkey",))
-    query = (events.writeStream.foreachBatch(sink.write_batch)
-             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
-    run_to_end(query)
-    return sink.read(spark).select("customerkey", "first_purchase_date", "second_purchase_date",
-                                   "days_between", "within_365")
+    days, sink = BatchLog(os.path.join(os.path.dirname(table), "days")), KeyedUpsertSink(table, ("customerkey",))
+    gap = F.col("days_to_second_order")
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        returned = _changed_profiles(batch, days, batch_id, 365).filter("second_purchase_date is not null")
+        sink.write_batch(returned.select("customerkey", "first_purchase_date", "second_purchase_date",
+                                         gap.alias("days_between"), (gap <= 365).alias("within_365")), batch_id)
+
+    _each_batch(order_line_stream(spark, src, max_files_per_trigger).filter("customerkey is not null and orderdate is not null"), handle, checkpoint)
+    return sink.read(spark).select("customerkey", "first_purchase_date", "second_purchase_date", "days_between", "within_365")
 
 
 # ---------------------------------------------------------------------------
