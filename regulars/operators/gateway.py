@@ -11,22 +11,15 @@ Baskets are arrays of distinct subcategory names per purchase day, bounded by
 the number of subcategories. Names are compared exactly, trailing spaces and
 case included. A NULL subcategory never enters a basket; it is carried as a
 separate flag.
-
-For a catalogue of at most ``MAX_MASK_NAMES`` names, a day's basket is summed
-as a bit mask (one bit per name, ``bit_or`` over 64-bit words), which keeps the
-map-side partial aggregate in generated code instead of an object aggregate
-that falls back to sorting; the mask is turned back into the sorted name array
-after the shuffle. Larger catalogues use ``collect_set``.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 from regulars.functions.money import net_revenue
-from regulars.operators.cohort import anchor_value, customer_profile, known_lines, mature_cohort
+from regulars.operators.cohort import anchor_value, customer_profile, known_lines, mature_cohort, purchase_days
 from regulars.spec import CohortSpec
 
 BASKET_COLUMNS = ("subcategories", "has_null_subcategory")
@@ -61,61 +54,18 @@ def basket_days(lines: DataFrame, products: DataFrame, as_of=None, column: str =
     in binary order; ``has_null_subcategory`` tells whether a line had NULL.
     ``extra`` adds further aggregate columns of the day.
     """
-    columns = {"productkey", column}
-    names = basket_names(products, column)
-    if names is None:
-        enriched = known_lines(lines, as_of).join(products.select(*columns), "productkey")
-        return enriched.groupBy("customerkey", "orderdate").agg(
-            F.sum(net_revenue()).alias("revenue"),
-            F.count(F.lit(1)).alias("line_count"),
-            F.array_sort(F.collect_set(column)).alias("subcategories"),
-            F.bool_or(F.col(column).isNull()).alias("has_null_subcategory"),
-            *extra,
-        )
-    dtype = products.schema[column].dataType
-    literal = F.array(*[F.lit(v) for v in names]).cast(ArrayType(dtype))
-    coded = products.select(*columns, (F.array_position(literal, F.col(column)) - 1).cast("int").alias("_bit"))
-    words = (len(names) + 63) // 64
-    masks = [F.bit_or(F.when((F.col("_bit") >= 64 * w) & (F.col("_bit") < 64 * (w + 1)),
-                             F.expr(f"shiftleft(1L, _bit - {64 * w})"))).alias(f"_mask{w}")
-             for w in range(words)]
-    days = known_lines(lines, as_of).join(coded, "productkey").groupBy("customerkey", "orderdate").agg(
+    return with_column(known_lines(lines, as_of), products, column).groupBy("customerkey", "orderdate").agg(
         F.sum(net_revenue()).alias("revenue"),
         F.count(F.lit(1)).alias("line_count"),
-        *masks,
+        F.array_sort(F.collect_set(column)).alias("subcategories"),
         F.bool_or(F.col(column).isNull()).alias("has_null_subcategory"),
         *extra,
     )
-    # One plain expression per name (no per-element lambda), so the decode runs in generated code.
-    empty = F.array().cast(ArrayType(dtype))
-    decoded = F.flatten(F.array(*[F.when(_bit_set(i), F.array(F.lit(v).cast(dtype))).otherwise(empty)
-                                  for i, v in enumerate(names)])) if names else empty
-    fixed = ("customerkey", "orderdate", "revenue", "line_count", "has_null_subcategory")
-    rest = [c for c in days.columns if c not in fixed and not c.startswith("_mask")]
-    return days.select("customerkey", "orderdate", "revenue", "line_count", decoded.alias("subcategories"),
-                       "has_null_subcategory", *rest)
-
-
-def _bit_set(i: int):
-    """Whether bit ``i`` of the basket mask is set (NULL words count as empty)."""
-    value = 1 << (i % 64)
-    if value >= 1 << 63:
-        value -= 1 << 64  # the top bit of a signed 64-bit word
-    return F.coalesce(F.col(f"_mask{i // 64}").bitwiseAND(F.lit(value)) != 0, F.lit(False))
-
 
-MAX_MASK_NAMES = 256
 
-
-def basket_names(products: DataFrame, column: str = "subcategoryname") -> list | None:
-    """The catalogue's distinct non-NULL values of ``column`` in ascending order.
-
-    ``None`` when there are more than ``MAX_MASK_NAMES``; the fetch is limited
-    to one row above that bound, so a large catalogue never reaches the driver.
-    """
-    rows = (products.select(column).filter(F.col(column).isNotNull()).distinct()
-            .orderBy(column).limit(MAX_MASK_NAMES + 1).collect())
-    return None if len(rows) > MAX_MASK_NAMES else [r[0] for r in rows]
+def with_column(known: DataFrame, products: DataFrame, column: str) -> DataFrame:
+    """Lines with a product row, with the product's ``column``."""
+    return known.join(products.select(*{"productkey", column}), "productkey")
 
 
 def gateway_cohort(lines: DataFrame, products: DataFrame, spec: CohortSpec,
@@ -125,11 +75,27 @@ def gateway_cohort(lines: DataFrame, products: DataFrame, spec: CohortSpec,
     Adds ``subcategories_1`` and ``has_null_subcategory_1`` for the first
     purchase date and the same with ``_2`` for the second in-window date.
     With ``cohort_only`` false every customer's profile is returned.
+
+    The dates come from plain purchase days; baskets are only built from the
+    lines of those two days.
     """
     known = known_lines(lines, spec.as_of)
-    days = basket_days(lines, products, spec.as_of, column)
-    profile = customer_profile(days, spec.window_days, carry=BASKET_COLUMNS)
-    return mature_cohort(profile, anchor_value(known), spec) if cohort_only else profile
+    sold = with_column(known, products, column)
+    chosen = customer_profile(purchase_days(sold), spec.window_days)
+    if cohort_only:
+        chosen = mature_cohort(chosen, anchor_value(known), spec)
+    returned = F.col("orders_in_window") >= 2
+    dates = F.array("first_purchase_date", F.when(returned, F.col("second_purchase_date")))
+    days = chosen.select("customerkey", F.struct("*").alias("profile"), F.explode(dates).alias("orderdate"))
+    first = F.col("orderdate") == F.col("profile.first_purchase_date")
+    baskets = []
+    for n, day in ((1, first), (2, ~first)):
+        baskets += [F.array_sort(F.collect_set(F.when(day, F.col(column)))).alias(f"subcategories_{n}"),
+                    F.bool_or(day & F.col(column).isNull()).alias(f"has_null_subcategory_{n}")]
+    found = sold.join(days, ["customerkey", "orderdate"]).groupBy("customerkey").agg(F.first("profile").alias("profile"), *baskets)
+    second = [F.when(returned, F.col(c)).alias(c) for c in ("subcategories_2", "has_null_subcategory_2")]
+    return found.select("profile.*", "subcategories_1", "has_null_subcategory_1", "subcategories_2", "has_null_subcategory_2").select(
+        *chosen.columns, "subcategories_1", "has_null_subcategory_1", *second)
 
 
 def destinations(basket: str = "subcategories_2", has_null: str = "has_null_subcategory_2"):

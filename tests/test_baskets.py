@@ -1,4 +1,4 @@
-"""Day baskets: the bit-mask path equals the collected-set path and a brute-force version."""
+"""Day baskets equal a brute-force version."""
 
 from __future__ import annotations
 
@@ -11,7 +11,7 @@ from tests.tables import line, product, write_star
 
 
 def _tables(spark):
-    # 140 names S000..S139 spread over three 64-bit words, a trailing-space and a lower-case variant
+    # 140 names S000..S139, a trailing-space and a lower-case variant
     # of S000 (distinct names), and one product without a subcategory.
     names = {k: f"S{k:03d}" for k in range(140)}
     names[140], names[141], names[142] = "S000 ", "s000", None
@@ -28,13 +28,10 @@ def _tables(spark):
     return names, picks, StarTables(spark, write_star(spark, order_lines=lines, products=products))
 
 
-def test_masked_baskets_equal_collected_sets_and_brute_force(spark, monkeypatch):
+def test_baskets_equal_brute_force(spark):
     names, picks, t = _tables(spark)
-    masked = {(r.customerkey, r.orderdate): (list(r.subcategories), r.has_null_subcategory, r.line_count)
-              for r in G.basket_days(t.order_lines, t.products).collect()}
-    monkeypatch.setattr(G, "MAX_MASK_NAMES", 0)
-    collected = {(r.customerkey, r.orderdate): (list(r.subcategories), r.has_null_subcategory, r.line_count)
-                 for r in G.basket_days(t.order_lines, t.products).collect()}
+    found = {(r.customerkey, r.orderdate): (list(r.subcategories), r.has_null_subcategory, r.line_count)
+             for r in G.basket_days(t.order_lines, t.products).collect()}
     expected = defaultdict(lambda: (set(), False, 0))
     for customer, day, keys in picks:
         if customer is None or day is None:
@@ -49,16 +46,8 @@ def test_masked_baskets_equal_collected_sets_and_brute_force(spark, monkeypatch)
             else:
                 expected[(customer, dt.date.fromisoformat(day))] = (seen | {names[key]}, has_null, count + repeats)
     brute = {k: (sorted(s), h, c) for k, (s, h, c) in expected.items()}
-    assert masked == collected == brute
-    assert masked[(1, dt.date(2023, 1, 5))][0] == ["S000", "S000 ", "S063", "S064", "S127", "S128", "S139"]
-
-
-def test_large_catalogues_use_collected_sets(spark, monkeypatch):
-    _, _, t = _tables(spark)
-    monkeypatch.setattr(G, "MAX_MASK_NAMES", 100)
-    assert G.basket_names(t.products) is None
-    monkeypatch.setattr(G, "MAX_MASK_NAMES", 143)
-    assert len(G.basket_names(t.products)) == 142
+    assert found == brute
+    assert found[(1, dt.date(2023, 1, 5))][0] == ["S000", "S000 ", "S063", "S064", "S127", "S128", "S139"]
 
 
 def test_catalogue_without_names_gives_empty_baskets(spark):

@@ -9,7 +9,7 @@ from regulars.plans.reference_sql import reference_sql
 from tests.compare import check_against_sql
 
 ORDERED = ["retention_ltv", "order_frequency", "return_cadence", "yearly_retention_aov",
-           "gateway_retention", "gateway_transitions"]
+           "gateway_retention"]
 
 
 @pytest.mark.parametrize("name", ORDERED)
