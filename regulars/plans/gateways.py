@@ -19,6 +19,8 @@ from regulars.functions.money import pct, pct_units, ratio, units_to_double
 from regulars.operators import cohort as C
 from regulars.operators import gateway as G
 from regulars.plans.reports import gateway_table, gateway_transitions_report
+from regulars.session import job_dir
+from regulars.sources.sinks import write_table
 from regulars.sources.tables import StarTables
 from regulars.spec import CohortSpec, resolve_spec
 
@@ -107,9 +109,9 @@ def gateway_product_retention(spark: SparkSession, src: str, as_of=None,
             .orderBy(F.desc("retained"), "productkey"))
 
 
-def _gateway_rows(spark, src, as_of, spec) -> DataFrame:
+def _gateway_rows(cohort: DataFrame) -> DataFrame:
     """gateway_retention's rows plus the cohort size, from one pass."""
-    table = gateway_table(_cohort(spark, src, as_of, spec)).filter(F.col("retained") > 0)
+    table = gateway_table(cohort).filter(F.col("retained") > 0)
     rate = pct_units("retained", "acquired", 2)
     baseline = pct_units("cohort_retained", "cohort_customers", 2)
     return table.select(
@@ -127,7 +129,7 @@ def gateway_quadrants(spark: SparkSession, src: str, as_of=None, spec: CohortSpe
     High volume means at least ``volume_share`` of the cohort; above means a
     retention rate above the baseline.
     """
-    rows = _gateway_rows(spark, src, as_of, spec)
+    rows = _gateway_rows(_cohort(spark, src, as_of, spec))
     high = F.col("total_acquired_customer_count") >= F.lit(volume_share) * F.col("cohort_customers")
     above = F.col("vs_baseline_pct_points") > 0
     quadrant = (F.when(high & above, "Core Drivers").when(~high & above, "Hidden Gems")
@@ -140,7 +142,7 @@ def gateway_quadrants(spark: SparkSession, src: str, as_of=None, spec: CohortSpe
 def gateway_ranking(spark: SparkSession, src: str, as_of=None, spec: CohortSpec | None = None,
                     k: int = 2) -> DataFrame:
     """The ``k`` best and worst gateways by retention rate and the ``k`` largest by volume."""
-    rows = _gateway_rows(spark, src, as_of, spec)
+    rows = _gateway_rows(_cohort(spark, src, as_of, spec))
     lists = rows.select("subcategoryname", F.inline(F.array(
         F.struct(F.lit("best").alias("list"), F.col("subcategory_retention_rate_pct").alias("value"),
                  (-F.col("subcategory_retention_rate_pct")).alias("_order")),
@@ -167,9 +169,9 @@ def shortlist(gateway_rows: DataFrame, volume_share: float = 0.15, min_points: f
 def top_destinations(spark: SparkSession, src: str, as_of=None, spec: CohortSpec | None = None, k: int = 3,
                      volume_share: float = 0.15, gateways: Sequence[str] | None = None) -> DataFrame:
     """The ``k`` most common second-order destinations of each shortlisted gateway."""
-    t = StarTables(spark, src)
-    cohort = G.gateway_cohort(t.order_lines, t.products, resolve_spec(as_of, spec))
-    chosen = shortlist(_gateway_rows(spark, src, as_of, spec), volume_share, gateways=gateways)
+    # Written once: the shortlist and the transitions both come from it.
+    cohort = write_table(_cohort(spark, src, as_of, spec), job_dir(spark, "gateway_cohort"))
+    chosen = shortlist(_gateway_rows(cohort), volume_share, gateways=gateways)
     pairs = gateway_transitions_report(cohort).withColumnRenamed("order1_gateway_subcategory", "gateway")
     ranked = (pairs.join(chosen, "gateway", "left_semi")
               .withColumn("rank", F.row_number().over(
