@@ -42,11 +42,6 @@ def known_lines(lines: DataFrame, as_of: dt.date | str | None = None) -> DataFra
     return out
 
 
-def with_revenue(lines: DataFrame, name: str = "net_revenue") -> DataFrame:
-    """Adds each line's revenue in dollars."""
-    return lines.withColumn(name, net_revenue())
-
-
 def purchase_days(lines: DataFrame, orders: bool = False, products: bool = False) -> DataFrame:
     """One row per (customerkey, orderdate): revenue and line count.
 
@@ -75,11 +70,6 @@ def activation_window(days: DataFrame, window_days: int = 365) -> DataFrame:
     return days.filter(F.col("orderdate") <= F.date_add("first_purchase_date", window_days))
 
 
-def anchor_frame(lines: DataFrame) -> DataFrame:
-    """One row: the latest order date of ``lines`` and the default gate around it."""
-    return gate_frame(lines.agg(F.max("orderdate").alias("anchor_date")), CohortSpec())
-
-
 def gate_frame(anchor: DataFrame, spec: CohortSpec) -> DataFrame:
     """Adds ``gate_start`` and ``gate_end`` to a one-row anchor frame.
 

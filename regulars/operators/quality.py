@@ -42,12 +42,6 @@ def broken_rules(late_days: int = LATE_ARRIVAL_DAYS) -> Column:
     return F.array_compact(F.array(*[F.when(cond, F.lit(name)) for name, cond in rules]))
 
 
-def unusable() -> Column:
-    """Lines no report can use: no customer, no date, or no usable exchange rate."""
-    return (F.col("customerkey").isNull() | F.col("orderdate").isNull()
-            | F.col("exchangerate").isNull() | (F.col("exchangerate") == 0))
-
-
 def quarantine_reason() -> Column:
     """The first reason a line cannot be loaded, NULL for a loadable line."""
     return (F.when(F.col("customerkey").isNull(), "null_customer")

@@ -8,9 +8,6 @@ from dataclasses import dataclass, replace
 # Store key of the web shop; every other key is a physical store.
 ONLINE_STORE = 999999
 
-# The reseller account: one key holding about a tenth of all lines.
-RESELLER_KEY = 5000000001
-
 
 @dataclass(frozen=True)
 class CohortSpec:
@@ -32,12 +29,6 @@ class CohortSpec:
     def with_as_of(self, as_of: dt.date | str | None) -> "CohortSpec":
         return replace(self, as_of=as_of)
 
-    @property
-    def as_of_date(self) -> dt.date | None:
-        if self.as_of is None or isinstance(self.as_of, dt.date):
-            return self.as_of
-        return dt.date.fromisoformat(str(self.as_of))
-
 
 def resolve_spec(as_of=None, spec: CohortSpec | None = None, **overrides) -> CohortSpec:
     """``spec`` (default: the standard cohort) with ``as_of`` and any non-None overrides applied."""
