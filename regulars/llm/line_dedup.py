@@ -1,6 +1,7 @@
 """Repeated passages across documents, found by lines and aligned pair by pair.
 
-A line is a text's stretch up to a line break or the end of a sentence. Every line
+A line is a text's stretch up to a line break or the end of a clause, so that a passage
+that begins and ends amid sentences still has whole lines inside. Every line
 points to the first document, by doc_id, that has it, and two documents overlap when
 one is pointed at by enough lines of the other. Common lines point to one place from
 everywhere, so they cannot pair up the documents that share them; it takes lines that
@@ -32,9 +33,9 @@ from regulars.llm.texts import documents
 from regulars.session import job_dir
 from regulars.sources.sinks import write_table
 
-#: Fewest words of a passage that is deleted.
-WORDS = 40
-LINE = re.compile(r"[^\n]*?(?:[.!?] +|\n)|[^\n]+")
+#: Fewest words in the whole lines of a passage that is deleted.
+WORDS = 25
+LINE = re.compile(r"[^\n]*?(?:[.!?,;:] +|\n)|[^\n]+")
 
 
 def lines(text: str) -> tuple[list[int], list[int]]:

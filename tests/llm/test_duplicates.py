@@ -95,6 +95,15 @@ def test_later_document_loses_the_shared_passage(spark, tmp_path):
     assert left == dict(enumerate(texts)) | {2: "Second start.\nSecond end.", 5: ""}
 
 
+def test_passage_amid_sentences_is_found(spark, tmp_path):
+    passage = "goes on, " + ", ".join(f"part {i} of the long passage" for i in range(9)) + " and then"
+    texts = [f"One text that {passage} stops.", f"Another which {passage} leaves."]
+    docs = corpus(spark, texts)
+    clean = line_dedup.without_repeats(docs, line_dedup.repeated_lines(docs, str(tmp_path)))
+    left = {r.doc_id: r.text for r in clean.select("doc_id", "text").collect()}
+    assert left == {0: texts[0], 1: "Another which goes on, part 8 of the long passage and then leaves."}
+
+
 def test_lines_put_together_are_the_text():
     for text in ("A b. C d!\n\nE", " . ", "\n", "no end", "a.b. c.  d"):
         assert "".join(line_dedup.LINE.findall(text)) == text
