@@ -2,10 +2,11 @@
 
 A word here is a run of white space with the run of other characters after it. The
 vocabulary never merges across the start of such a word, so a text's ids are its
-words' ids in order. Spark splits all texts and counts the words; the ``WORDS`` most
-frequent are encoded once and their table, bounded by that number, is sent to all
-tasks, which join the ids back by position. Words beyond the table are encoded where
-they occur, once for as long as a task remembers them, so every text comes out whole.
+words' ids in order. Spark splits all texts and counts the words; the most frequent, at
+most ``WORDS`` of up to ``LONGEST`` characters, are encoded once and their table, which
+has a bounded size, is sent to all tasks, which join the ids back by position. Words
+beyond the table are encoded where they occur, once for as long as a task remembers
+them, so every text comes out whole.
 (Shuffling each position of each text to its word, and back, would move a multiple
 of the corpus.) Decoding joins each id to its piece of bytes.
 
@@ -17,6 +18,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +27,8 @@ from pyspark.sql import functions as F
 
 from regulars.llm.texts import documents
 from regulars.llm.vocabulary import load, pieces, tokenizer_dir
+from regulars.session import job_dir
+from regulars.sources.sinks import write_table
 
 #: A regular expression's character class: Unicode's white space.
 WHITE = r"\x09-\x0D\x20\x85\xA0\u1680\u2000-\u200A\u2028\u2029\u202F\u205F\u3000"
@@ -32,6 +36,8 @@ WORD = f"[{WHITE}]*[^{WHITE}]+|[{WHITE}]+"
 #: Words in the table, and words beyond it that a task remembers at once.
 WORDS = 200_000
 REMEMBERED = 300_000
+#: Characters of a word that is worth keeping.
+LONGEST = 100
 
 
 def word_table(docs: DataFrame, folder: str, words: int = WORDS) -> dict[str, bytes]:
@@ -44,7 +50,12 @@ def word_table(docs: DataFrame, folder: str, words: int = WORDS) -> dict[str, by
             yield pa.RecordBatch.from_arrays([batch["word"], pa.array(ids, pa.binary())], ["word", "ids"])
 
     found = docs.select(F.explode(F.regexp_extract_all("text", F.lit(WORD), F.lit(0))).alias("word"))
-    common = found.groupBy("word").count().orderBy(F.desc("count"), "word").limit(words).select("word")
+    counts = found.where(F.length("word") <= LONGEST).groupBy("word").count().where("count > 1")
+    counts = write_table(counts.withColumn("level", F.floor(16 * F.log2("count"))), job_dir(docs.sparkSession, "word_table"))
+    # Whole levels of frequency from the top, as many as fit; there are at most 1,024 levels, so nothing is sorted.
+    levels = sorted(counts.groupBy("level").count().collect(), reverse=True)
+    fitting = [level for (level, _), total in zip(levels, accumulate(n for _, n in levels)) if total <= words]
+    common = counts.where(F.col("level") >= min(fitting, default=1024)).select("word")
     table = common.mapInArrow(encode, "word string, ids binary").toArrow()
     return dict(zip(table["word"].to_pylist(), table["ids"].to_pylist()))
 
@@ -60,7 +71,9 @@ class Words(dict):
         if len(self) > len(self.table) + REMEMBERED:
             self.clear()
             self.update(self.table)
-        ids = self[word] = self.encoding.encode_to_numpy(word, allowed_special="all").tobytes()
+        ids = self.encoding.encode_to_numpy(word, allowed_special="all").tobytes()
+        if len(word) <= LONGEST:
+            self[word] = ids
         return ids
 
 
