@@ -55,6 +55,12 @@ def ratio(part: Column | str, whole: Column | str, places: int) -> Column:
     return F.when(whole != 0, F.round(part / whole, places))
 
 
+def nearly_equal(a: Column | str, b: Column | str, relative: float = 1e-9) -> Column:
+    """Whether two sums are the same but for the order of adding up; NULL equals NULL only."""
+    a, b = (F.col(c) if isinstance(c, str) else c for c in (a, b))
+    return F.coalesce(F.abs(a - b) <= relative * F.greatest(F.abs(a), F.abs(b)), a.isNull() & b.isNull())
+
+
 def round_half_up(value: Column | str, places: int) -> Column:
     """Round a double half away from zero on its shortest decimal form.
 

@@ -47,13 +47,13 @@ def purchase_days(lines: DataFrame, orders: bool = False, products: bool = False
 
     ``revenue`` sums each line's revenue, skipping NULL terms (NULL if all are
     NULL); ``line_count`` counts lines, copies included. With ``orders`` the
-    day's distinct order keys are counted, and with ``products`` its distinct
-    product keys are listed in ascending order. Both use per-day sets, which
-    are small, instead of a distinct aggregate that would double the input.
+    day's distinct order keys are counted, however many there are, and with
+    ``products`` its distinct product keys, at most the catalogue's, are listed
+    in ascending order.
     """
     aggs = [F.sum(net_revenue()).alias("revenue"), F.count(F.lit(1)).alias("line_count")]
     if orders:
-        aggs.append(F.size(F.collect_set("orderkey")).cast("long").alias("order_count"))
+        aggs.append(F.count_distinct("orderkey").alias("order_count"))
     if products:
         aggs.append(F.array_sort(F.collect_set("productkey")).alias("products"))
     return lines.groupBy("customerkey", "orderdate").agg(*aggs)
@@ -65,11 +65,6 @@ def with_cohort(days: DataFrame) -> DataFrame:
     return days.withColumn("first_purchase_date", first).withColumn("cohort_year", F.year("first_purchase_date"))
 
 
-def activation_window(days: DataFrame, window_days: int = 365) -> DataFrame:
-    """Purchase days (with ``first_purchase_date``) up to ``window_days`` after the first, that day included."""
-    return days.filter(F.col("orderdate") <= F.date_add("first_purchase_date", window_days))
-
-
 def gate_frame(anchor: DataFrame, spec: CohortSpec) -> DataFrame:
     """Adds ``gate_start`` and ``gate_end`` to a one-row anchor frame.
 
@@ -92,6 +87,12 @@ def anchor_value(lines: DataFrame) -> Column:
     return lines.agg(F.max("orderdate")).scalar()
 
 
+def latest_month_start(lines: DataFrame) -> Column:
+    """Midnight (UTC) on the first day of the latest order date's month, as a scalar subquery."""
+    first = F.unix_date(F.trunc(F.max("orderdate"), "month")).cast("long")
+    return lines.agg(F.timestamp_seconds(first * 86_400)).scalar()
+
+
 def customer_profile(days: DataFrame, window_days: int = 365, carry: tuple[str, ...] = ()) -> DataFrame:
     """One row per customer summarizing their purchase days.
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from regulars.functions.labels import frequency_bucket, retention_segment
-from regulars.functions.money import pct
+from regulars.functions.money import nearly_equal, net_revenue, pct
 from regulars.operators import cohort as C
 from regulars.operators import gateway as G
 from regulars.operators.dimensions import with_display_details
@@ -220,31 +220,32 @@ def _long_form(df: DataFrame, report: str, key: str) -> DataFrame:
             .withColumn("report_name", F.lit(report)))
 
 
-def _restatable_reports(lines: DataFrame, spec: CohortSpec) -> DataFrame:
-    cohort = C.cohort_of(lines, spec)
+def _restatable_reports(days: DataFrame, spec: CohortSpec) -> DataFrame:
+    cohort = C.mature_cohort(C.customer_profile(days, spec.window_days), C.anchor_value(days), spec)
     return (_long_form(R.retention_ltv_report(cohort), "retention_ltv", "customer_segment")
             .unionByName(_long_form(R.order_frequency_report(cohort), "order_frequency", "order_frequency_bucket"))
             .unionByName(_long_form(R.return_cadence_report(cohort), "return_cadence", "return_window_bucket")))
 
 
-def late_line_restatement(spark: SparkSession, src: str, cutoff=None, as_of=None) -> DataFrame:
+def late_line_restatement(spark: SparkSession, src: str, cutoff=None, as_of=None, dest: str | None = None) -> DataFrame:
     """Report values that change once lines loaded after ``cutoff`` arrive.
 
     Compares retention_ltv, order_frequency and return_cadence computed from
     lines loaded at or before ``cutoff`` with the same reports over all lines.
-    Without a cutoff the reports are taken as published at the end of the
-    latest order date, so every line that arrived after that day is late.
+    Without a cutoff the reports are taken as published when the latest order
+    date's month began. One pass over the lines writes both versions of every
+    purchase day; all reports come from that table.
     """
     lines = StarTables(spark, src).order_lines
-    if cutoff is None:
-        cutoff_col = lines.agg(F.max("orderdate").cast("timestamp") + F.expr("INTERVAL 1 DAY")).scalar()
-    else:
-        cutoff_col = F.lit(str(cutoff)).cast("timestamp")
+    published = F.lit(str(cutoff)).cast("timestamp") if cutoff else C.latest_month_start(lines)
+    early = F.col("loaded_at") <= published
+    days = C.known_lines(lines, as_of).groupBy("customerkey", "orderdate").agg(
+        F.sum(net_revenue()).alias("revenue"), F.sum(F.when(early, net_revenue())).alias("early_revenue"), F.bool_or(early).alias("early"))
+    days = write_table(days, output_dir(spark, "restatement", dest))
     spec = CohortSpec(as_of=as_of)
-    before = _restatable_reports(lines.filter(F.col("loaded_at") <= cutoff_col), spec) \
-        .withColumnRenamed("value", "before_value")
-    after = _restatable_reports(lines, spec).withColumnRenamed("value", "after_value")
+    published_days = days.where("early").select("customerkey", "orderdate", F.col("early_revenue").alias("revenue"))
+    before = _restatable_reports(published_days, spec).withColumnRenamed("value", "before_value")
+    after = _restatable_reports(days, spec).withColumnRenamed("value", "after_value")
     keys = ["report_name", "row_key", "measure"]
-    changed = before.join(after, keys, "full_outer").filter(
-        ~F.col("before_value").eqNullSafe(F.col("after_value")))
+    changed = before.join(after, keys, "full_outer").filter(~nearly_equal("before_value", "after_value"))
     return changed.select(*keys, "before_value", "after_value").orderBy(*keys)

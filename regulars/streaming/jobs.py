@@ -63,7 +63,7 @@ def stream_order_lines_ingest(spark: SparkSession, src: str, dest: str | None =
 # Customers, from their purchase days.
 
 
-def _changed_profiles(lines: DataFrame, log: BatchLog, batch_id: int, window_days: int) -> DataFrame:
+def changed_profiles(lines: DataFrame, log: BatchLog, batch_id: int, window_days: int) -> DataFrame:
     """Add the lines' purchase days to ``log`` and profile the customers that bought on them.
 
     Lines collapse to days before anything is grouped by customer, so an
@@ -90,7 +90,7 @@ def stream_customer_profile(spark: SparkSession, src: str, dest: str | None = No
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         new = lines.write_new_lines(batch, batch_id)
-        sink.write_batch(_changed_profiles(new, days, batch_id, window_days).select(*columns), batch_id)
+        sink.write_batch(changed_profiles(new, days, batch_id, window_days).select(*columns), batch_id)
 
     arriving = order_line_stream(spark, src, max_files_per_trigger).filter("customerkey is not null and orderdate is not null")
     _each_batch(arriving.select("orderkey", "linenumber", "orderdate", "customerkey", "quantity", "netprice", "exchangerate"), handle, checkpoint)
@@ -109,7 +109,7 @@ def stream_second_order_events(spark: SparkSession, src: str, dest: str | None =
     gap = F.col("days_to_second_order")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        returned = _changed_profiles(batch, days, batch_id, 365).filter("second_purchase_date is not null")
+        returned = changed_profiles(batch, days, batch_id, 365).filter("second_purchase_date is not null")
         sink.write_batch(returned.select("customerkey", "first_purchase_date", "second_purchase_date",
                                          gap.alias("days_between"), (gap <= 365).alias("within_365")), batch_id)
 

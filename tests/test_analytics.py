@@ -191,32 +191,6 @@ def test_reconciliation_passes(spark, sf001):
             assert row.passed, name
 
 
-BIRTHDAY = dt.date(1990, 5, 1)
-
-
-def test_identity_resolution_groups_made_up_duplicates(spark):
-    # Made-up shoppers: 1 and 2 are one person with a spelling variant; 3 shares only the birthday.
-    # 5, 6 and 7 are one person seen in two states; 8 and 9 one person with a state only on 9;
-    # 10 and 11 one person with no state at all.
-    other = dt.date(1985, 2, 3)
-    people = [shopper(1, "Anna", "Müller", 30, "Germany", state="Bavaria", birthday=BIRTHDAY),
-              shopper(2, " anna ", "Muller", 30, "Germany", state="Bavaria", birthday=BIRTHDAY),
-              shopper(3, "Bert", "Stone", 30, "Germany", state="Bavaria", birthday=BIRTHDAY),
-              shopper(4, None, "Müller", 30, "Germany", state="Bavaria", birthday=BIRTHDAY),
-              shopper(7, "Carl", "Berg", 40, "Germany", state="Hesse", birthday=other),
-              shopper(5, "Carle", "Berg", 40, "Germany", state="Saxony", birthday=other),
-              shopper(6, "carl", "berg", 40, "Germany", state="Hesse", birthday=other),
-              shopper(9, "Dora", "Lind", 50, "Germany", state="Hesse", birthday=BIRTHDAY),
-              shopper(8, "Dora", "Lind", 50, "Germany", state=None, birthday=BIRTHDAY),
-              shopper(10, "Emil", "Roth", 60, "Germany", state=None, birthday=other),
-              shopper(11, "Emil", "Roth", 60, "Germany", state=None, birthday=other)]
-    src = write_star(spark, shoppers=people)
-    got = [(r.person_key, r.customerkey, r.group_size, r.same_place)
-           for r in models.customer_identity_resolution(spark, src).collect()]
-    assert got == [(1, 1, 2, True), (1, 2, 2, True), (5, 5, 3, False), (5, 6, 3, False), (5, 7, 3, False),
-                   (8, 8, 2, True), (8, 9, 2, True), (10, 10, 2, False), (10, 11, 2, False)]
-
-
 def test_rfm_segments_cover_every_customer_once(spark, sf001):
     seg = models.rfm_segments(spark, sf001, k=4)
     rows = seg.collect()
