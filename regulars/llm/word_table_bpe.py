@@ -17,6 +17,7 @@ not looked at; repeated rows give repeated results.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from itertools import accumulate
 
@@ -49,9 +50,23 @@ def word_table(docs: DataFrame, folder: str, words: int = WORDS) -> dict[str, by
             ids = [encoding.encode_to_numpy(w, allowed_special="all").tobytes() for w in batch["word"].to_pylist()]
             yield pa.RecordBatch.from_arrays([batch["word"], pa.array(ids, pa.binary())], ["word", "ids"])
 
-    found = docs.select(F.explode(F.regexp_extract_all("text", F.lit(WORD), F.lit(0))).alias("word"))
-    counts = found.where(F.length("word") <= LONGEST).groupBy("word").count().where("count > 1")
-    counts = write_table(counts.withColumn("level", F.floor(16 * F.log2("count"))), job_dir(docs.sparkSession, "word_table"))
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen, split = Counter(), re.compile(WORD).findall
+
+        def rows() -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([pa.array(seen.keys(), pa.string()), pa.array(seen.values(), pa.int64())], ["word", "n"])
+
+        for batch in batches:
+            for text in batch["text"]:
+                seen.update(w for w in split(text.as_py() or "") if len(w) <= LONGEST)
+                if len(seen) > REMEMBERED:
+                    yield rows()
+                    seen.clear()
+        yield rows()
+
+    found = docs.select(F.col("text").cast("string")).mapInArrow(count, "word string, n long")
+    counts = found.groupBy("word").agg(F.sum("n").alias("n")).where("n > 1")
+    counts = write_table(counts.withColumn("level", F.floor(16 * F.log2("n"))), job_dir(docs.sparkSession, "word_table"))
     # Whole levels of frequency from the top, as many as fit; there are at most 1,024 levels, so nothing is sorted.
     levels = sorted(counts.groupBy("level").count().collect(), reverse=True)
     fitting = [level for (level, _), total in zip(levels, accumulate(n for _, n in levels)) if total <= words]

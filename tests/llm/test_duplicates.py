@@ -7,7 +7,8 @@ import numpy as np
 import pytest
 import xxhash
 
-from regulars.llm import bktree, components, content_sort, line_dedup, simhash_dedup
+from regulars.llm import bktree, content_sort, line_dedup, simhash_dedup
+from regulars.operators import components
 from tests.llm.rows import clashing, corpus
 
 ODD = ["a b", "a  b ", None, "", " \n", "ab", "A b", "x" * 200_000, "x" * 200_000 + " ", "tie one", "tie one", "ä b"]
