@@ -1,29 +1,28 @@
-"""Repeated passages across documents, found by lines and aligned pair by pair.
+"""Repeated passages across documents, found by runs of lines.
 
 A line is a text's stretch up to a line break or the end of a clause, so that a passage
-that begins and ends amid sentences still has whole lines inside. Every line
-points to the first document, by doc_id, that has it, and two documents overlap when
-one is pointed at by enough lines of the other. Common lines point to one place from
-everywhere, so they cannot pair up the documents that share them; it takes lines that
-are rare to reach ``WORDS`` words together. The number of pairs stays in proportion to
-the lines, and a passage in a third of all documents is compared once for each.
-
-A patience diff aligns each pair: the lines that occur once in both, in their longest
-common order, are fixed points, and equal lines next to them join in. Runs of aligned
-lines of at least ``WORDS`` words are deleted from the later document.
-
-Missing and empty texts have no lines. Rows without a doc_id stay as they are. Of rows
-that repeat a doc_id none is compared with the others. Columns other than doc_id
-and text are carried along.
+that begins and ends amid sentences still has whole lines inside. From every line on,
+and from every line back, the shortest run of lines with at least ``WORDS`` words is
+hashed and points to the first document, by doc_id, that has it. Whatever lies in a run
+that points to an earlier document is deleted.
+
+Each line of a longer passage lies in such a run inside the passage. So every passage of
+whole lines with at least ``WORDS`` words that any earlier document has goes, wherever it
+stands, in whatever order and however often, and no two documents are compared: the work
+stays in proportion to the lines. Texts are compared as they came; lines that
+become neighbours when a passage between them goes are not looked at again.
+
+Missing and empty texts have no lines, and lines without a word do not interrupt a run.
+Rows without a doc_id stay as they are. Of rows that repeat a doc_id none is compared
+with the others. Columns other than doc_id and text are carried along.
 """
 
 from __future__ import annotations
 
 import re
-from bisect import bisect_left
-from collections import Counter
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
@@ -36,6 +35,9 @@ from regulars.sources.sinks import write_table
 #: Fewest words in the whole lines of a passage that is deleted.
 WORDS = 25
 LINE = re.compile(r"[^\n]*?(?:[.!?,;:] +|\n)|[^\n]+")
+#: Base of the runs' hashes, and its inverse modulo 2 ** 64.
+BASE = 0x9E3779B97F4A7C15
+INVERSE = pow(BASE, -1, 1 << 64)
 
 
 def lines(text: str) -> tuple[list[int], list[int]]:
@@ -48,60 +50,21 @@ def lines(text: str) -> tuple[list[int], list[int]]:
     return hashes, words
 
 
-def _fixed_points(a: list[int], b: list[int]) -> list[tuple[int, int]]:
-    """Places of the lines that occur once in ``a`` and once in ``b``, in their longest common order."""
-    once = {line for line, n in Counter(a).items() if n == 1} & {line for line, n in Counter(b).items() if n == 1}
-    where = {line: i for i, line in enumerate(a) if line in once}
-    piles: list[int] = []  # smallest place in a that ends a common order of each length
-    tops: list[tuple[int, int]] = []
-    back: dict[tuple[int, int], tuple[int, int] | None] = {}
-    for j, line in enumerate(b):
-        if line in once:
-            i = where[line]
-            pile = bisect_left(piles, i)
-            back[i, j] = tops[pile - 1] if pile else None
-            piles[pile : pile + 1], tops[pile : pile + 1] = [i], [(i, j)]
-    found, at = [], tops[-1] if tops else None
-    while at:
-        found.append(at)
-        at = back[at]
-    return found[::-1]
-
-
-def align(a: list[int], b: list[int]) -> list[tuple[int, int]]:
-    """Pairs of places where ``a`` and ``b`` have the same line, ascending in both."""
-    pairs: list[tuple[int, int]] = []
-    gaps = [(0, len(a), 0, len(b))]
-    while gaps:
-        i, i_end, j, j_end = gaps.pop()
-        while i < i_end and j < j_end and a[i] == b[j]:
-            pairs.append((i, j))
-            i, j = i + 1, j + 1
-        while i < i_end and j < j_end and a[i_end - 1] == b[j_end - 1]:
-            i_end, j_end = i_end - 1, j_end - 1
-            pairs.append((i_end, j_end))
-        if i == i_end or j == j_end:
-            continue
-        points = [(i + x, j + y) for x, y in _fixed_points(a[i:i_end], b[j:j_end])]
-        pairs += points
-        for (x, y), (x_end, y_end) in zip([(i - 1, j - 1), *points], [*points, (i_end, j_end)]):
-            if points:
-                gaps.append((x + 1, x_end, y + 1, y_end))
-    return sorted(pairs)
-
-
-def common_blocks(a: list[int], b: list[int], words: list[int], least: int = WORDS) -> list[int]:
-    """Places in ``b`` of aligned runs of lines with at least ``least`` words; ``words`` are b's."""
-    places, run, last = [], [], None
-    for pair in [*align(a, b), None]:
-        if pair is None or last is None or pair != (last[0] + 1, last[1] + 1):
-            if sum(words[j] for j in run) >= least:
-                places += run
-            run = []
-        if pair:
-            run.append(pair[1])
-        last = pair
-    return places
+def runs(hashes: list[int], words: list[int], least: int = WORDS) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hash, first and last place of the shortest runs with ``least`` words from every line on and from every line back."""
+    places = np.flatnonzero(words)
+    n = len(places)
+    total = np.concatenate([[0], np.cumsum(np.array(words, np.int64)[places])])
+    after = np.searchsorted(total, total[:-1] + least)  # where the run from each line on is over
+    before = np.searchsorted(total, total[1:] - least, "right") - 1  # where the run up to each line begins
+    on = np.flatnonzero(after <= n)
+    back = np.flatnonzero(before >= 0)
+    back = back[after[before[back]] != back + 1]  # the others are there already
+    start, end = np.concatenate([on, before[back]]), np.concatenate([after[on], back + 1])
+    powers = np.cumprod(np.full(n, BASE, np.uint64))
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(np.array(hashes, np.int64)[places].view(np.uint64) * powers)])
+    found = (sums[end] - sums[start]) * np.cumprod(np.full(n, INVERSE, np.uint64))[start]
+    return found.view(np.int64), places[start].astype(np.int32), places[end - 1].astype(np.int32)
 
 
 def repeated_lines(docs: DataFrame, folder: str, least: int = WORDS) -> DataFrame:
@@ -109,34 +72,21 @@ def repeated_lines(docs: DataFrame, folder: str, least: int = WORDS) -> DataFram
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [lines(t.as_py() or "") for t in batch["text"]]
-            yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"].cast(pa.int64()), pa.array([f[0] for f in found], pa.list_(pa.int64())),
-                 pa.array([f[1] for f in found], pa.list_(pa.int32()))], ["doc_id", "hashes", "words"])
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = zip(batch["earlier"], batch["hashes"], batch["words"])
-            places = [common_blocks(*(x.values.to_numpy().tolist() for x in row), least) for row in rows]
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(places, pa.list_(pa.int32()))], ["doc_id", "places"])
+            found = [runs(*lines(t.as_py() or ""), least) for t in batch["text"]]
+            if found:
+                ids = np.repeat(batch["doc_id"].cast(pa.int64()).to_numpy(), [len(f[0]) for f in found])
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(x) for x in (ids, *map(np.concatenate, zip(*found)))], ["doc_id", "hash", "start", "stop"])
 
     kept = docs.select("doc_id", F.col("text").cast("string")).where("doc_id is not null")
-    split_up = write_table(kept.mapInArrow(split, "doc_id long, hashes array<long>, words array<int>"), f"{folder}/lines")
-    each = split_up.select("doc_id", F.explode(F.arrays_zip("hashes", "words")).alias("line")).select(
-        "doc_id", F.col("line.hashes").alias("hash"), F.col("line.words").alias("n"))
-    # Written, so that the join below reads plain shuffles and Spark can split a very common line's rows.
+    each = write_table(kept.mapInArrow(split, "doc_id long, hash long, start int, stop int"), f"{folder}/runs")
+    # Written, so that the join below reads plain shuffles and Spark can split a very common run's rows.
     first = write_table(
         each.groupBy("hash").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last"),
         f"{folder}/first")
-    pairs = (
-        each.join(first.select("hash", "first"), "hash").where("first < doc_id")
-        .groupBy("doc_id", "first").agg(F.sum("n").alias("shared")).where(F.col("shared") >= least)
-    )
-    earlier = split_up.select(F.col("doc_id").alias("first"), F.col("hashes").alias("earlier"))
-    compared = pairs.join(split_up, "doc_id").join(earlier, "first").select("doc_id", "earlier", "hashes", "words").mapInArrow(
-        compare, "doc_id long, places array<int>")
-    return compared.select("doc_id", F.explode("places").alias("place")).groupBy("doc_id").agg(
-        F.sort_array(F.collect_set("place")).alias("repeated"))
+    later = each.join(first.select("hash", "first"), "hash").where("first < doc_id")
+    return later.groupBy("doc_id").agg(
+        F.array_sort(F.array_distinct(F.flatten(F.collect_list(F.sequence("start", "stop"))))).alias("repeated"))
 
 
 def without_repeats(docs: DataFrame, repeats: DataFrame) -> DataFrame:

@@ -110,9 +110,28 @@ def test_lines_put_together_are_the_text():
         assert "".join(line_dedup.LINE.findall(text)) == text
 
 
-def test_alignment_keeps_the_order():
-    assert line_dedup.align([1, 2, 3, 4, 5], [9, 2, 3, 8, 5]) == [(1, 1), (2, 2), (4, 4)]
-    assert line_dedup.align([1, 2], [2, 1]) in ([(0, 1)], [(1, 0)])
+def without_repeats(spark, folder, texts):
+    docs = corpus(spark, texts)
+    clean = line_dedup.without_repeats(docs, line_dedup.repeated_lines(docs, str(folder)))
+    return [r.text for r in clean.orderBy("doc_id").collect()]
+
+
+def clauses(name, n=5):
+    """Made-up clauses of ten words each."""
+    return [f"{name}{i} has ten words in all and ends right here, " for i in range(n)]
+
+
+def test_passage_is_found_behind_an_edited_copy(spark, tmp_path):
+    passage = clauses("part")
+    edited = [*passage[:2], "this clause is another one, ", *passage[3:]]
+    texts = ["".join(edited), "Second. " + "".join(passage), "Third. " + "".join(passage) + "End."]
+    assert without_repeats(spark, tmp_path, texts) == [*texts[:2], "Third. End."]
+
+
+def test_passage_is_found_though_its_clauses_came_first_elsewhere(spark, tmp_path):
+    passage = clauses("part")
+    texts = [*passage, "".join(passage), "Last. " + "".join(passage)]
+    assert without_repeats(spark, tmp_path, texts) == [*texts[:-1], "Last. "]
 
 
 def test_empty_tables(spark, tmp_path):
