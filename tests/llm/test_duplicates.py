@@ -134,6 +134,12 @@ def test_passage_is_found_though_its_clauses_came_first_elsewhere(spark, tmp_pat
     assert without_repeats(spark, tmp_path, texts) == [*texts[:-1], "Last. "]
 
 
+def test_doubled_and_moved_passages_go(spark, tmp_path):
+    p, q = "".join(clauses("part")), "".join(clauses("other"))
+    texts = [f"One. {p}Between. {q}", f"Two. {p}{p}", f"Three. {q}Amid. {p}End."]
+    assert without_repeats(spark, tmp_path, texts) == [texts[0], "Two. ", "Three. Amid. End."]
+
+
 def test_empty_tables(spark, tmp_path):
     docs = corpus(spark, ["x"]).limit(0)
     assert content_sort.copies(docs, str(tmp_path / "a")).count() == 0
