@@ -1,7 +1,10 @@
 """Repeated passages across documents, found by runs of lines.
 
 A line is a text's stretch up to a line break or the end of a clause, so that a passage
-that begins and ends amid sentences still has whole lines inside. From every line on,
+that begins and ends amid sentences still has whole lines inside. Longer stretches also
+end after some words, chosen by their hashes among ``SPAN`` words in a row: equal passages
+are cut at equal places whatever stands around them, and lose fewer than 2 * ``SPAN``
+words at their ends. From every line on,
 and from every line back, the shortest run of lines with at least ``WORDS`` words is
 hashed and points to the first document, by doc_id, that has it. Whatever lies in a run
 that points to an earlier document is deleted.
@@ -12,7 +15,7 @@ stands, in whatever order and however often, and no two documents are compared:
 stays in proportion to the lines. Texts are compared as they came; lines that
 become neighbours when a passage between them goes are not looked at again.
 
-Missing and empty texts have no lines, and lines without a word do not interrupt a run.
+White space counts only where it breaks a line. Missing and empty texts have no lines.
 Rows without a doc_id stay as they are. Of rows that repeat a doc_id none is compared
 with the others. Columns other than doc_id and text are carried along.
 """
@@ -34,37 +37,54 @@ from regulars.sources.sinks import write_table
 
 #: Fewest words in the whole lines of a passage that is deleted.
 WORDS = 25
-LINE = re.compile(r"[^\n]*?(?:[.!?,;:] +|\n)|[^\n]+")
+#: Most words in a line.
+SPAN = 12
+#: A clause ends with a word that ends so.
+MARKS = frozenset(".!?,;:")
+WORD = re.compile(r"\s*\S+\s*")
 #: Base of the runs' hashes, and its inverse modulo 2 ** 64.
 BASE = 0x9E3779B97F4A7C15
 INVERSE = pow(BASE, -1, 1 << 64)
 
 
-def lines(text: str) -> tuple[list[int], list[int]]:
-    """Hash and number of words of every line; put together the lines are the text."""
-    hashes, words = [], []
-    for line in LINE.findall(text):
-        own = line.split()
-        hashes.append(xxhash.xxh64_intdigest(" ".join(own)) - (1 << 63))
-        words.append(len(own))
-    return hashes, words
-
-
-def runs(hashes: list[int], words: list[int], least: int = WORDS) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def lines(text: str) -> tuple[np.ndarray, np.ndarray]:
+    """Hash of every word, and the number of words up to the end of every line."""
+    words, breaks = [], []
+    for part in text.split("\n"):
+        words += part.split()
+        breaks.append(len(words))
+    n = len(words)
+    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, n)
+    last = np.array([word[-1] in MARKS for word in words], bool)
+    last[[i - 1 for i in breaks if i]] = True
+    if n >= SPAN:
+        # Of any SPAN words of one stretch, a line ends after the one with the smallest hash, the last such.
+        stretch = np.cumsum(last) - last
+        rank = hashes >> np.uint64(32) << np.uint64(32) | np.arange(n, 0, -1, dtype=np.uint64)
+        least = np.minimum.reduce([rank[i : n - SPAN + 1 + i] for i in range(SPAN)])[stretch[SPAN - 1 :] == stretch[: n - SPAN + 1]]
+        last[n - (least & np.uint64(0xFFFFFFFF)).astype(np.int64)] = True
+    return hashes, np.flatnonzero(last) + 1
+
+
+def cut(text: str) -> list[str]:
+    """The lines of a text; put together they are the text."""
+    words = WORD.findall(text)
+    ends = lines(text)[1].tolist()
+    return ["".join(words[i:j]) for i, j in zip([0, *ends], ends)] or [text]
+
+
+def runs(hashes: np.ndarray, ends: np.ndarray, least: int = WORDS) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Hash, first and last place of the shortest runs with ``least`` words from every line on and from every line back."""
-    places = np.flatnonzero(words)
-    n = len(places)
-    total = np.concatenate([[0], np.cumsum(np.array(words, np.int64)[places])])
+    n, total = len(ends), np.concatenate([[0], ends])
     after = np.searchsorted(total, total[:-1] + least)  # where the run from each line on is over
     before = np.searchsorted(total, total[1:] - least, "right") - 1  # where the run up to each line begins
-    on = np.flatnonzero(after <= n)
-    back = np.flatnonzero(before >= 0)
+    on, back = np.flatnonzero(after <= n), np.flatnonzero(before >= 0)
     back = back[after[before[back]] != back + 1]  # the others are there already
     start, end = np.concatenate([on, before[back]]), np.concatenate([after[on], back + 1])
-    powers = np.cumprod(np.full(n, BASE, np.uint64))
-    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(np.array(hashes, np.int64)[places].view(np.uint64) * powers)])
-    found = (sums[end] - sums[start]) * np.cumprod(np.full(n, INVERSE, np.uint64))[start]
-    return found.view(np.int64), places[start].astype(np.int32), places[end - 1].astype(np.int32)
+    sums = np.zeros(len(hashes) + 1, np.uint64)
+    np.cumsum(hashes * np.cumprod(np.full(len(hashes), BASE, np.uint64)), out=sums[1:])
+    found = (sums[total[end]] - sums[total[start]]) * np.cumprod(np.full(len(hashes), INVERSE, np.uint64))[total[start]]
+    return found.view(np.int64), start.astype(np.int32), (end - 1).astype(np.int32)
 
 
 def repeated_lines(docs: DataFrame, folder: str, least: int = WORDS) -> DataFrame:
@@ -97,7 +117,7 @@ def without_repeats(docs: DataFrame, repeats: DataFrame) -> DataFrame:
         if not places:
             return text
         gone = set(places)
-        return "".join(line for i, line in enumerate(LINE.findall(text)) if i not in gone)
+        return "".join(line for i, line in enumerate(cut(text)) if i not in gone)
 
     # The repeats grow with the corpus, so they are never sent to all tasks.
     rows = docs.select("doc_id", F.struct("*").alias("row")).join(repeats.select("doc_id", "repeated").hint("merge"), "doc_id", "left")

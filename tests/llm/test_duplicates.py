@@ -107,7 +107,14 @@ def test_passage_amid_sentences_is_found(spark, tmp_path):
 
 def test_lines_put_together_are_the_text():
     for text in ("A b. C d!\n\nE", " . ", "\n", "no end", "a.b. c.  d"):
-        assert "".join(line_dedup.LINE.findall(text)) == text
+        assert "".join(line_dedup.cut(text)) == text
+    random.seed(3)
+    for n in (0, 1, 11, 12, 13, 300):
+        text = "".join(random.choice(["a", "bc", "d.", "e,"]) + random.choice([" ", " ", " ", "  ", "\n", "\t", "\u3000", "\n\n"]) for _ in range(n))
+        for text in (text, f" {text}", text.replace(".", "").replace(",", "").replace("\n", " ")):
+            found = line_dedup.cut(text)
+            assert "".join(found) == text
+            assert all(0 < len(line.split()) <= 12 and "\n" not in line.strip() for line in found if n)
 
 
 def without_repeats(spark, folder, texts):
@@ -140,6 +147,20 @@ def test_doubled_and_moved_passages_go(spark, tmp_path):
     assert without_repeats(spark, tmp_path, texts) == [texts[0], "Two. ", "Three. Amid. End."]
 
 
+def test_passage_without_punctuation_is_found(spark, tmp_path):
+    random.seed(4)
+    words = lambda n: " ".join(f"w{random.randrange(10**6)}" for _ in range(n))
+    texts = []
+    for _ in range(40):
+        passage = words(48)
+        texts += [f"{words(20)} {passage} {words(20)}", f"{words(31)} {passage} {words(9)}"]
+    left = without_repeats(spark, tmp_path, texts)
+    assert left[::2] == texts[::2]
+    for text, rest in zip(texts[1::2], left[1::2]):
+        assert 25 <= len(text.split()) - len(rest.split()) <= 48
+        assert rest.split()[:31] == text.split()[:31] and rest.split()[-9:] == text.split()[-9:]
+
+
 def test_empty_tables(spark, tmp_path):
     docs = corpus(spark, ["x"]).limit(0)
     assert content_sort.copies(docs, str(tmp_path / "a")).count() == 0
