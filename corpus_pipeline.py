@@ -9,6 +9,7 @@ lost executor never costs more than the stage at hand.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from regulars.llm import content_sort, language_id, packing, simhash_dedup, toxicity
 from regulars.llm.texts import documents
@@ -24,8 +25,10 @@ def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def in_a_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents whose language can be told; those without a letter go."""
+    """Documents whose language can be told; without any labels to learn from, all that have a letter."""
     model = language_id.fit(docs)
+    if not model.langs:
+        return docs.where(F.col("text").cast("string").rlike(r"\p{L}"))
     return docs.where(language_id.language(spark, model)["lang_pred"] != language_id.UNKNOWN)
 
 

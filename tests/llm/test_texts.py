@@ -9,8 +9,10 @@ import pytest
 import zstandard
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from regulars.llm import chat_format, compression_quality, hilbert_shards, language_id, packing, toxicity, word_table_bpe
 from tests.llm.rows import clashing, corpus
 
@@ -125,6 +127,12 @@ def test_language_of_held_out_texts(spark):
     assert docs.limit(3).select(language_id.language(spark, nothing)["lang_pred"]).distinct().collect()[0][0] == "und"
 
 
+def test_corpus_without_language_labels_keeps_its_texts(spark):
+    docs = corpus(spark, ["Some words", "東京", "12 !", "", None]).withColumn("lang", F.lit(None).cast("string"))
+    kept = corpus_pipeline.in_a_language(spark, docs, "")
+    assert kept.columns == docs.columns and sorted(r.doc_id for r in kept.collect()) == [0, 1]
+
+
 def test_severity_rises_with_abuse(spark, tmp_path):
     rng = np.random.default_rng(4)
     plain, bad = [f"w{i}" for i in range(200)], ["grr", "bah", "ugh"]  # made-up insults
