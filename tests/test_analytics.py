@@ -74,6 +74,16 @@ def test_steady_state_matches_direct_solve(spark, sf001):
         assert got[name] == pytest.approx(exact[index[name]], abs=1e-6)
 
 
+def test_steady_state_of_a_large_sparse_catalogue(spark, tmp_path):
+    n, d = 100_000, 0.85
+    names = spark.range(n).selectExpr("string(id) src", "string(null) dst", "0D weight")
+    edges = spark.range(n - 1).selectExpr("string(id) src", "'0' dst", "2D weight")  # the last name has no edge
+    got = {r.name: r.share for r in models.stationary_shares(names.union(edges), str(tmp_path), d).collect()}
+    other = (1 - d) / (n - d)
+    assert len(got) == n and got.pop("0") == pytest.approx(1 - (n - 1) * other, abs=1e-9)
+    assert max(abs(share - other) for share in got.values()) < 1e-12
+
+
 def test_recommender_matches_markov_scores(spark, sf001):
     got = {(r.customerkey, r.rank): (r.subcategoryname, r.score)
            for r in models.next_subcategory_recommender(spark, sf001).collect()}
