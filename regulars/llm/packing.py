@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from regulars.llm.texts import documents
-from regulars.llm.vocabulary import load, pieces, tokenizer_dir
+from regulars.llm.vocabulary import encode, load, pieces, tokenizer_dir
 
 WINDOW = 1024
 #: What cuts cost, in tokens of padding.
@@ -125,7 +125,7 @@ def pack(docs: DataFrame, folder: str) -> DataFrame:
         count = 0
         for batch in batches:
             for name, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
-                ids = np.append(encoding.encode_to_numpy(text.as_py() or "", allowed_special="all"), np.uint32(0))
+                ids = np.append(encode(encoding, text.as_py() or ""), np.uint32(0))
                 names.append(name)
                 sizes.append(len(ids))
                 placed.append(0)

@@ -27,12 +27,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from regulars.llm.texts import documents
-from regulars.llm.vocabulary import load, pieces, tokenizer_dir
+from regulars.llm.vocabulary import WHITE, encode as encode_text, load, pieces, tokenizer_dir
 from regulars.session import job_dir
 from regulars.sources.sinks import write_table
 
-#: A regular expression's character class: Unicode's white space.
-WHITE = r"\x09-\x0D\x20\x85\xA0\u1680\u2000-\u200A\u2028\u2029\u202F\u205F\u3000"
 WORD = f"[{WHITE}]*[^{WHITE}]+|[{WHITE}]+"
 #: Words in the table, and words beyond it that a task remembers at once.
 WORDS = 200_000
@@ -47,7 +45,7 @@ def word_table(docs: DataFrame, folder: str, words: int = WORDS) -> dict[str, by
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoding = load(folder)
         for batch in batches:
-            ids = [encoding.encode_to_numpy(w, allowed_special="all").tobytes() for w in batch["word"].to_pylist()]
+            ids = [encode_text(encoding, w).tobytes() for w in batch["word"].to_pylist()]
             yield pa.RecordBatch.from_arrays([batch["word"], pa.array(ids, pa.binary())], ["word", "ids"])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -86,7 +84,7 @@ class Words(dict):
         if len(self) > len(self.table) + REMEMBERED:
             self.clear()
             self.update(self.table)
-        ids = self.encoding.encode_to_numpy(word, allowed_special="all").tobytes()
+        ids = encode_text(self.encoding, word).tobytes()
         if len(word) <= LONGEST:
             self[word] = ids
         return ids
