@@ -2,11 +2,14 @@
 
 Repetitive text shrinks far more than prose, and encoded or random data hardly at
 all. Each text's Zstandard ratio, over the whole and over chunks of ``CHUNK`` bytes,
-must lie within a band. Longer texts compress better, so the band depends on the
-length. Plain counts of words, symbols, repeated lines and repeated phrases come first.
+must lie within a band. Longer texts compress better, so the band's limits rise with the
+length: the upper ones lie 0.2 above the median of prose of that length in four languages,
+which a text littered with signs or a table of words exceeds, the lower ones far below it.
+Plain counts of words, symbols, repeated lines and repeated phrases come first.
 
 A missing text has no words and fails the plain rules, as every text of fewer than
-``MIN_WORDS`` words does. Columns other than doc_id and text are not looked at.
+``MIN_WORDS`` words does. Repeated rows are judged one by one. Columns other than doc_id
+and text are not looked at.
 """
 
 from __future__ import annotations
@@ -25,8 +28,19 @@ SYMBOLS = "#*$%&|<>"
 BLANKS = " \t\n\v\f\r"
 MIN_WORDS = 50
 CHUNK = 4096
-#: Lowest and highest ratio for texts of up to so many bytes.
-BANDS = ((512, 1.1, 3.0), (2048, 1.2, 3.8), (8192, 1.3, 4.5), (65536, 1.4, 5.0), (float("inf"), 1.4, 6.0))
+#: Bytes, lowest and highest ratio; between two lengths the limits follow the length's logarithm.
+BANDS = (
+    (256, 1.15, 1.85),
+    (512, 1.25, 1.92),
+    (1024, 1.40, 2.07),
+    (2048, 1.55, 2.22),
+    (4096, 1.70, 2.35),
+    (8192, 1.80, 2.45),
+    (16384, 1.90, 2.54),
+    (32768, 1.95, 2.60),
+    (65536, 2.00, 2.65),
+    (1048576, 2.00, 2.85),
+)
 #: A text fails when more than this share of its chunks lie outside the band.
 BAD_CHUNKS = 0.3
 SCHEMA = ("doc_id long, n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
@@ -48,8 +62,9 @@ def repeated_words(words: list[bytes]) -> int:
 
 
 def within_band(size: int, packed: int) -> bool:
-    low, high = next((low, high) for most, low, high in BANDS if size <= most)
-    return low <= size / packed <= high
+    sizes, low, high = zip(*BANDS)
+    at = np.log2([max(size, 1), *sizes])
+    return bool(np.interp(at[0], at[1:], low) <= size / packed <= np.interp(at[0], at[1:], high))
 
 
 def measures(text: str, compressor: zstandard.ZstdCompressor) -> tuple:
