@@ -8,12 +8,13 @@ The model is fitted on at most ``DOCS`` documents of each language and keeps the
 ``WORDS`` most frequent words and ``GRAMS`` n-grams of each, so its size is bounded.
 
 A text that is missing or has no letters gets ``und`` with score 0. If no document has
-a language, all do. Columns other than the named ones are not looked at.
+a language, all do. Repeated rows get the same language. Columns other than the named ones are not looked at.
 """
 
 from __future__ import annotations
 
 import re
+import sys
 from collections.abc import Iterator
 
 import numpy as np
@@ -30,7 +31,9 @@ LONGEST = 4
 #: Words that a task remembers at once.
 REMEMBERED = 300_000
 UNKNOWN = "und"
-LETTERS = re.compile(r"[^\W\d_]+")
+#: Word characters that are neither letters nor digits: fractions, superscripts, Roman numerals and the like.
+NUMERALS = "".join(c for c in map(chr, range(sys.maxunicode + 1)) if c.isnumeric() and not c.isdecimal() and not c.isalpha())
+LETTERS = re.compile(rf"[^\W\d_{NUMERALS}]+")
 
 
 def _most_frequent(counts: DataFrame, key: str, most: int) -> DataFrame:

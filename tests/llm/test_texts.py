@@ -1,7 +1,10 @@
 """Encoding, packing, formats, shards, rules and classifiers."""
 
 import os
+import random
+import re
 import zlib
+from collections import Counter
 from itertools import pairwise
 
 import numpy as np
@@ -13,7 +16,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from regulars.llm import chat_format, compression_quality, hilbert_shards, language_id, packing, toxicity, word_table_bpe
+from regulars.llm import chat_format, compression_quality, hilbert_shards, language_id, packing, toxicity, vocabulary, word_table_bpe
 from tests.llm.rows import clashing, corpus
 
 TEXTS = [None, "", " ", "Hello  world", "a\u00a0 b\n\n c\t", "x<|endoftext|> y", "naïve 東京 🙂\u2003z", "it's 12 o'clock!", "ab " * 30_000, "Hello  world"]
@@ -34,6 +37,17 @@ def test_encoding_matches_the_tokenizer_and_decodes(spark, words):
     assert {r.doc_id: r.text for r in rows} == {i: t or "" for i, t in enumerate(TEXTS)}
 
 
+@needs_vocabulary
+def test_long_white_space_is_encoded(spark):
+    texts = [f"a{blank * 1_200_000}{end}" for blank in " \n" for end in ("", "b", "\tc")] + [" \n" * 600_000 + "."]
+    encoding = vocabulary.load(FOLDER)
+    ids = reference_ids(texts)
+    assert [vocabulary.encode(encoding, t).tolist() for t in texts] == ids
+    assert {r.doc_id: r.ids for r in word_table_bpe.encode(corpus(spark, texts[:2]), FOLDER).collect()} == dict(enumerate(ids[:2]))
+    packed = packing.pack(corpus(spark, texts[1:3]), FOLDER).groupBy("doc_id").agg(F.sum("length").alias("n")).collect()
+    assert {r.doc_id: r.n for r in packed} == {i: len(own) + 1 for i, own in enumerate(ids[1:3])}
+
+
 @needs_vocabulary
 def test_packing_places_every_id_once(spark, monkeypatch):
     monkeypatch.setattr(packing, "STRETCH", 5_000)
@@ -113,6 +127,42 @@ def test_compression_bands():
     assert compression_quality.repeated_words(b"a a a a".split()) == 4
 
 
+def plain_measures(text):
+    """The columns before base_failed by regular expressions and plain loops, and base_failed."""
+    words = re.findall(r"[^\x20\x09-\x0D]+", text or "")
+    lines = [line for line in (text or "").split("\n") if re.search(r"[^\x20\x09-\x0D]", line)]
+    phrases = Counter(zip(words, words[1:], words[2:]))
+    again = {i + k for i, phrase in enumerate(zip(words, words[1:], words[2:])) if phrases[phrase] > 1 for k in range(3)}
+    return (len(words), sum(map(len, words)), len(re.findall(r"[#*$%&|<>]", text or "")), len(lines) - len(set(lines)), len(again),
+            len(words) < 50 or 100 * len(again) > 50 * len(words))
+
+
+def test_quality_matches_plain_counts(spark):
+    dice = random.Random(1)
+    texts = [None, "", " \n", "a b c a b c", "é\u00a0x " * 200_000, "Two words", "Two words"]
+    texts += ["".join(dice.choice(["a", "bc", "é", " ", " ", "\n", "#", "\t", "d e f "]) for _ in range(dice.randrange(400))) for _ in range(200)]
+    rows = {r.doc_id: r for r in compression_quality.quality(clashing(corpus(spark, texts))).collect()}
+    assert [tuple(rows[i][1:7]) for i in range(len(texts))] == list(map(plain_measures, texts))
+    assert not any(r.kept and r.base_failed for r in rows.values())
+    assert compression_quality.quality(corpus(spark, texts).limit(0)).count() == 0
+
+
+def test_bands_reject_littered_text(spark):
+    rng = np.random.default_rng(2)
+    stems = ["".join(rng.choice(list("etaoinshrdlu"), rng.integers(1, 5))) for _ in range(80)]
+    words = ["".join(rng.choice(stems, rng.integers(1, 4))) for _ in range(1500)]
+    littered = [w + rng.choice(["***", "$$$", "%%%", "###", "&&&"]) for w in words]
+    rows = compression_quality.quality(corpus(spark, [" ".join(words), " ".join(littered)])).orderBy("doc_id").collect()
+    assert [r.kept for r in rows] == [True, False] and not rows[1].base_failed
+
+
+def test_texts_without_letters_have_no_language(spark):
+    texts = ["½ ② 10²", "Ⅷ", "_ 12", "½x"]
+    model = language_id.Model(["xx"], {}, {})
+    found = corpus(spark, texts).select("doc_id", language_id.language(spark, model)["lang_pred"].alias("lang")).collect()
+    assert [r.lang for r in sorted(found)] == ["und", "und", "und", "xx"]
+
+
 def test_language_of_held_out_texts(spark):
     rng = np.random.default_rng(3)
     stems = {"xx": ["ka", "ro", "mi"], "yy": ["sch", "ung", "ein"]}
