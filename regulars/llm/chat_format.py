@@ -7,8 +7,8 @@ the turn gets one more backslash after its ``<``, which the parser takes off aga
 until the turn comes back identical; all other text stays as it is.
 
 Turns are written and checked one by one, in parallel. A conversation is its turns in
-order, one row each, so it may be longer than a string can be. The loss mask covers the
-assistant's texts.
+order, one row each, so it may be longer than a string can be. The loss mask says from
+where to where in a written turn the text stands that a model learns from: the assistant's.
 
 Turns follow by turn number, missing numbers last; equal numbers by their written
 form. A missing role or text counts as empty. Rows without a conv_id form a
@@ -72,18 +72,32 @@ def render(role: str, text: str) -> str:
     return written
 
 
+def learned_text(written: str, start: int, end: int) -> str:
+    """The text under the loss mask, without escapes."""
+    return CONTROL.sub(lambda found: f"<{found[1][1:]}{found[2]}", written[start:end])
+
+
+def _mask(written: str, role: str) -> tuple[int, int] | tuple[None, None]:
+    """Where the loss mask covers a written turn."""
+    if role != LEARNED:
+        return None, None
+    return len(OPEN) + len(role) + len(TEXT), len(written) - len(END) - 1
+
+
 def format_turns(conversations: DataFrame) -> DataFrame:
-    """conv_id, turn, written and learned (whether the loss mask covers the text) of every row."""
+    """conv_id, turn, written, loss_start and loss_end (code points of the written turn; null: nothing learned) of every row."""
 
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             roles, texts = ([x or "" for x in batch[c].to_pylist()] for c in ("role", "text"))
+            written = list(map(render, roles, texts))
+            masks = list(map(_mask, written, roles))
             yield pa.RecordBatch.from_arrays(
-                [batch["conv_id"].cast(pa.int64()), batch["turn"].cast(pa.int64()), pa.array(map(render, roles, texts), pa.string()),
-                 pa.array([r == LEARNED for r in roles], pa.bool_())], ["conv_id", "turn", "written", "learned"])
+                [batch["conv_id"].cast(pa.int64()), batch["turn"].cast(pa.int64()), pa.array(written, pa.string()),
+                 *(pa.array([m[i] for m in masks], pa.int32()) for i in (0, 1))], ["conv_id", "turn", "written", "loss_start", "loss_end"])
 
     return conversations.select("conv_id", "turn", F.col("role").cast("string"), F.col("text").cast("string")).mapInArrow(
-        each, "conv_id long, turn long, written string, learned boolean")
+        each, "conv_id long, turn long, written string, loss_start int, loss_end int")
 
 
 def digests(turns: DataFrame) -> DataFrame:
@@ -102,7 +116,7 @@ def digests(turns: DataFrame) -> DataFrame:
 
         for batch in batches:
             rows = []
-            for conv, written, learned in zip(*(batch[c].to_pylist() for c in ("conv_id", "written", "learned"))):
+            for conv, written, start, end in zip(*(batch[c].to_pylist() for c in ("conv_id", "written", "loss_start", "loss_end"))):
                 if seen is None or conv != now:
                     if seen:
                         rows.append(row())
@@ -111,9 +125,10 @@ def digests(turns: DataFrame) -> DataFrame:
                 seen[0].update(f"{role}\n{text}\n".encode())
                 count["n_turns"] += 1
                 count["formatted_chars"] += len(written)
-                if learned:
-                    seen[1].update(text.encode())
-                    count["loss_chars"] += len(text)
+                if start is not None:
+                    learned = learned_text(written, start, end)
+                    seen[1].update(learned.encode())
+                    count["loss_chars"] += len(learned)
             if rows:
                 yield pa.RecordBatch.from_pylist(rows, schema).select(names)
         if seen:

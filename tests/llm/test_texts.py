@@ -5,6 +5,7 @@ import random
 import re
 import zlib
 from collections import Counter
+from hashlib import sha256
 from itertools import pairwise
 
 import numpy as np
@@ -89,10 +90,29 @@ def test_turns_read_back(role, text):
 
 def test_conversations_read_back(spark):
     # Made-up turns, some with control strings.
-    turns = [(1, 0, "user", "hi"), (1, 1, "assistant", r"a \</turn> b"), (1, None, "assistant", None), (1, 2, None, "x"), (None, 0, "user", "")]
-    rows = {r.conv_id: r for r in chat_format.chat_digests(spark.createDataFrame(turns, "conv_id long, turn long, role string, text string")).collect()}
-    assert rows[1].n_turns == 4 and rows[1].loss_chars == len(r"a \</turn> b") and rows[None].n_turns == 1
+    turns = [(1, 0, "user", "hi"), (1, 1, "assistant", r"a \</turn> <\turn>b"), (1, None, "assistant", None), (1, 2, None, "x"), (None, 0, "user", "")]
+    turns += [(2, t, r, x * 100_000) for t in (3, 1) for r, x in (("user", "é"), ("assistant", "<text>"))] + [(3, 0, "assistant", "twice")] * 2
+    table = spark.createDataFrame(turns, "conv_id long, turn long, role string, text string").selectExpr("*", "1 written", "2 loss_start", "3 learned")
+    rows = {r.conv_id: r for r in chat_format.chat_digests(table.repartition(3)).collect()}
+    written = {c: [(r, t) for *_, r, t in sorted(own)] for c, own in {
+        c: [(t is None, t, chat_format.render(r or "", x or ""), r or "", x or "") for i, t, r, x in turns if i == c] for c in rows}.items()}
+    for conv, own in written.items():
+        learned = "".join(text for role, text in own if role == "assistant")
+        r = rows[conv]
+        assert (r.n_turns, r.loss_chars, r.loss_sha256) == (len(own), len(learned), sha256(learned.encode()).hexdigest())
+        assert r.turns_sha256 == sha256("".join(f"{role}\n{text}\n" for role, text in own).encode()).hexdigest()
+        assert r.formatted_chars == sum(len(chat_format.render(*turn)) for turn in own)
     assert chat_format.render("user", "plain \\ text") == "<turn>user<text>plain \\ text</turn>\n"
+    assert chat_format.chat_digests(table.limit(0)).count() == 0
+
+
+def test_loss_mask_covers_the_learned_text(spark):
+    # Made-up turns.
+    turns = [(1, 0, "user", "hi"), (1, 1, "assistant", "plain"), (1, 2, "assistant", "<text> é"), (1, 3, "assistant", None)]
+    rows = chat_format.format_turns(spark.createDataFrame(turns, "conv_id long, turn long, role string, text string")).orderBy("turn").collect()
+    assert [r.loss_start is None for r in rows] == [True, False, False, False]
+    assert rows[1].written[rows[1].loss_start : rows[1].loss_end] == "plain"
+    assert chat_format.learned_text(*rows[2][2:]) == "<text> é" and rows[3].loss_start == rows[3].loss_end
 
 
 def test_hilbert_neighbours_touch():
