@@ -361,8 +361,13 @@ def listed(found: Column) -> Column:
     return F.array_join(F.transform(found, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
 
+def count(found: Column, kind: str) -> Column:
+    """Number of spans of a kind."""
+    return F.size(F.filter(found, lambda s: s["kind"] == kind)).cast("long")
+
+
 def private_data(spark: SparkSession, src: str) -> DataFrame:
     """What the whole corpus holds: counts of each fixed form, a digest of those, and all spans."""
     base = F.filter("spans", lambda s: s["base"])
-    counts = [F.size(F.filter(base, lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{k}") for k in KINDS[:4]]
+    counts = [count(base, kind).alias(f"n_{kind}") for kind in KINDS[:4]]
     return find(documents(spark, src)).select("doc_id", *counts, F.sha2(listed(base), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
