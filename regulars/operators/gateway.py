@@ -68,34 +68,55 @@ def with_column(known: DataFrame, products: DataFrame, column: str) -> DataFrame
     return known.join(products.select(*{"productkey", column}), "productkey")
 
 
+def gateway_profiles(lines: DataFrame, products: DataFrame, spec: CohortSpec, cohort_only: bool = True) -> DataFrame:
+    """Mature-cohort profiles built from lines with a product row.
+
+    With ``cohort_only`` false every customer's profile is returned.
+    """
+    known = known_lines(lines, spec.as_of)
+    profile = customer_profile(purchase_days(known.join(products.select("productkey"), "productkey")), spec.window_days)
+    return mature_cohort(profile, anchor_value(known), spec) if cohort_only else profile
+
+
+def in_cohort_dates(lines: DataFrame, spec: CohortSpec) -> DataFrame:
+    """The lines dated from the cohort's first possible purchase to the last day of its last member's first year.
+
+    Both ends are constants by the time the lines are read, so the filter reaches the scan.
+    """
+    latest = F.max("orderdate")
+    start = lines.agg(F.add_months(latest, -spec.max_age_months)).scalar()
+    end = lines.agg(F.date_add(F.add_months(latest, -spec.min_age_months), spec.window_days)).scalar()
+    return lines.filter((F.col("orderdate") >= start) & (F.col("orderdate") <= end))
+
+
 def gateway_cohort(lines: DataFrame, products: DataFrame, spec: CohortSpec,
                    column: str = "subcategoryname", cohort_only: bool = True) -> DataFrame:
-    """Mature-cohort profiles built from lines with a product row, with baskets.
+    """``gateway_profiles`` with the baskets of each customer's first orders.
 
     Adds ``subcategories_1`` and ``has_null_subcategory_1`` for the first
     purchase date and the same with ``_2`` for the second in-window date.
-    With ``cohort_only`` false every customer's profile is returned.
 
-    The dates come from plain purchase days; baskets are only built from the
-    lines of those two days.
+    First purchases need the whole history, but only as purchase days. Baskets
+    come from the lines of the cohort's own dates, each product group of a
+    customer's day once, joined to the first two of those days.
     """
+    chosen = gateway_profiles(lines, products, spec, cohort_only)
     known = known_lines(lines, spec.as_of)
-    sold = with_column(known, products, column)
-    chosen = customer_profile(purchase_days(sold), spec.window_days)
-    if cohort_only:
-        chosen = mature_cohort(chosen, anchor_value(known), spec)
+    sold = with_column(in_cohort_dates(known, spec) if cohort_only else known, products, column)
+    bought = sold.select("customerkey", "orderdate", column).distinct()
     returned = F.col("orders_in_window") >= 2
     dates = F.array("first_purchase_date", F.when(returned, F.col("second_purchase_date")))
-    days = chosen.select("customerkey", F.struct("*").alias("profile"), F.explode(dates).alias("orderdate"))
-    first = F.col("orderdate") == F.col("profile.first_purchase_date")
+    days = chosen.withColumn("orderdate", F.explode(dates))
+    first = F.col("orderdate") == F.col("first_purchase_date")
     baskets = []
     for n, day in ((1, first), (2, ~first)):
         baskets += [F.array_sort(F.collect_set(F.when(day, F.col(column)))).alias(f"subcategories_{n}"),
                     F.bool_or(day & F.col(column).isNull()).alias(f"has_null_subcategory_{n}")]
-    found = sold.join(days, ["customerkey", "orderdate"]).groupBy("customerkey").agg(F.first("profile").alias("profile"), *baskets)
+    # One column each, so that a report reads only the lines' columns that it needs.
+    profile = [F.first(c).alias(c) for c in chosen.columns if c != "customerkey"]
+    found = bought.join(days, ["customerkey", "orderdate"]).groupBy("customerkey").agg(*profile, *baskets)
     second = [F.when(returned, F.col(c)).alias(c) for c in ("subcategories_2", "has_null_subcategory_2")]
-    return found.select("profile.*", "subcategories_1", "has_null_subcategory_1", "subcategories_2", "has_null_subcategory_2").select(
-        *chosen.columns, "subcategories_1", "has_null_subcategory_1", *second)
+    return found.select(*chosen.columns, "subcategories_1", "has_null_subcategory_1", *second)
 
 
 def destinations(basket: str = "subcategories_2", has_null: str = "has_null_subcategory_2"):

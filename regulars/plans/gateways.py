@@ -57,7 +57,8 @@ def approx_gateway_reach(spark: SparkSession, src: str, as_of=None, spec: Cohort
 
 def baseline_retention(spark: SparkSession, src: str, as_of=None, spec: CohortSpec | None = None) -> DataFrame:
     """The cohort-wide retention rate gateways are compared with, each customer counted once."""
-    cohort = _cohort(spark, src, as_of, spec)
+    t = StarTables(spark, src)
+    cohort = G.gateway_profiles(t.order_lines, t.products, resolve_spec(as_of, spec))
     totals = cohort.agg(F.count(F.lit(1)).alias("cohort_customers"),
                         F.count_if(F.col("orders_in_window") >= 2).alias("retained_customers"))
     return totals.select("cohort_customers", "retained_customers",

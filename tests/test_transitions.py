@@ -8,7 +8,11 @@ from collections import Counter, defaultdict
 import pandas as pd
 import pytest
 
+from regulars.operators.gateway import in_cohort_dates
 from regulars.plans import gateways, reports
+from regulars.sources.tables import StarTables
+from regulars.spec import CohortSpec
+from tests.tables import line, product, write_star
 
 
 def plain_count(src: str) -> tuple[Counter, Counter, Counter]:
@@ -47,3 +51,11 @@ def test_transitions_equal_a_plain_count(spark, request, folder):
     for gateway in {g for g, _ in best}:
         own = sorted((n for (g, _), n in pairs.items() if g == gateway), reverse=True)[:3]
         assert sorted((n for (g, _), n in best.items() if g == gateway), reverse=True) == own
+
+
+def test_baskets_read_only_the_cohorts_dates(spark):
+    days = ["2020-02-28", "2020-02-29", "2021-05-05", "2022-02-28", "2022-03-01", "2022-03-15"]
+    lines = [line(i, 0, day, 1, 1, 1, 5.0) for i, day in enumerate(days)]
+    t = StarTables(spark, write_star(spark, order_lines=lines, products=[product(1, 1, "a")]))
+    kept = in_cohort_dates(t.order_lines, CohortSpec(min_age_months=12, max_age_months=24, window_days=350))
+    assert sorted(str(r.orderdate) for r in kept.collect()) == days[2:4]
