@@ -2,66 +2,69 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import unicodedata
+
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from regulars.operators import cohort as C
 from regulars.operators.components import components
-from regulars.operators.dimensions import latest_version
 from regulars.plans.reports import retention_ltv_report
+from regulars.session import pickle_by_value
 from regulars.sources.sinks import output_dir, write_table
 from regulars.sources.tables import StarTables, table_path
 from regulars.spec import CohortSpec
 
-PERSONAL = ("customerkey", "givenname", "surname", "birthday", "city", "state")
-# Two accounts are one person's when they agree in all columns of either: people move, and change their surname.
-SAME_PERSON = (("givenname", "birthday", "surname"), ("givenname", "birthday", "city", "state"))
+# Two records are one person's when they agree in all columns of either: people move, and change their surname.
+SAME_PERSON = (("givenname", "birthday", "countryfull", "surname"), ("givenname", "birthday", "countryfull", "city", "state"))
+TYPED = ("givenname", "surname", "city", "state", "countryfull")
+PERSONAL = ("customerkey", "birthday", *TYPED)
+
 
+@F.pandas_udf(StringType())
+def as_typed(texts: pd.Series) -> pd.Series:
+    """A text for comparison: upper case, without accents and outer white space, in any script; NULL if nothing is left.
+
+    Spark has no canonical decomposition of its own.
+    """
+    def plain(text: str) -> str:
+        parts = unicodedata.normalize("NFD", text.upper())
+        return "".join(c for c in parts if unicodedata.category(c) != "Mn").strip()
 
-def _as_typed(column: str) -> Column:
-    """A name for comparison: outer spaces, case and accents do not count, in any script; blank is NULL."""
-    return F.collate(F.nullif(F.trim(column), F.lit("")), "UNICODE_CI_AI")
+    return texts.map(lambda text: plain(text) or None if text else None)
 
 
 def person_keys(accounts: DataFrame, folder: str) -> DataFrame:
-    """customerkey and person_key, its person's smallest customerkey, of everyone with two or more keys.
+    """customerkey and person_key, its person's smallest customerkey, of every account.
 
     ``accounts`` may hold several versions of a customerkey. Accounts that agree are each
     tied to the smallest of them, never to one another, and ties are followed through any
     number of accounts. Missing names, birthdays or places agree with nothing.
     """
-    typed = accounts.select("customerkey", "birthday", *(_as_typed(c).alias(c) for c in ("givenname", "surname", "city", "state")))
+    typed = write_table(accounts.select("customerkey", "birthday", *(as_typed(c).alias(c) for c in TYPED)), f"{folder}/typed")
     links = None
     for columns in SAME_PERSON:
         least = typed.dropna(subset=list(columns)).groupBy(*columns).agg(
             F.min("customerkey").alias("other"), F.max("customerkey").alias("last")).where("other < last")
         tied = typed.join(least, list(columns)).select(F.col("customerkey").alias("node"), "other")
         links = links.unionByName(tied) if links else tied
-    found = components(links, folder).select(F.col("node").alias("customerkey"), F.col("component").alias("person_key"))
-    return found.unionByName(found.select(F.col("person_key").alias("customerkey"), "person_key").distinct())
+    found = components(links, f"{folder}/links").withColumnRenamed("node", "customerkey")
+    return typed.select("customerkey").distinct().join(found, "customerkey", "left").select(
+        "customerkey", F.coalesce("component", "customerkey").alias("person_key"))
 
 
-def _accounts(spark: SparkSession, src: str) -> tuple[DataFrame, DataFrame]:
-    """Every version of all accounts, shoppers and others, and the latest version of each."""
-    shoppers = StarTables(spark, src).shoppers
-    others = spark.read.parquet(table_path(src, "other_accounts")).select(*PERSONAL)
-    return shoppers.select(*PERSONAL).unionByName(others), latest_version(shoppers).select(*PERSONAL).unionByName(others)
+def _accounts(spark: SparkSession, src: str) -> DataFrame:
+    """Every version of all accounts, shoppers and others."""
+    others = spark.read.parquet(table_path(src, "other_accounts"))
+    return StarTables(spark, src).shoppers.select(*PERSONAL).unionByName(others.select(*PERSONAL))
 
 
 def customer_identity_resolution(spark: SparkSession, src: str, dest: str | None = None) -> DataFrame:
-    """Accounts that belong to one person under different customer keys, among shoppers and other accounts.
-
-    Every person has the smallest of their keys as ``person_key``; ``same_place`` tells
-    whether all their known states are one and the same.
-    """
-    versions, latest = _accounts(spark, src)
+    """The person behind every account, among shoppers and other accounts: the smallest of their customer keys."""
     out = output_dir(spark, "identities", dest)
-    people = write_table(person_keys(versions, f"{out}/links"), f"{out}/person_keys")
-    rows = people.join(latest, "customerkey")
-    sizes = rows.groupBy("person_key").agg(
-        F.count(F.lit(1)).alias("group_size"), F.coalesce(F.min("state") == F.max("state"), F.lit(False)).alias("same_place"))
-    return rows.join(sizes, "person_key").select(
-        "person_key", "customerkey", "givenname", "surname", "birthday", "city", "state", "group_size", "same_place")
+    return write_table(person_keys(_accounts(spark, src), out), f"{out}/person_keys")
 
 
 def retention_by_person(days: DataFrame, people: DataFrame, as_of=None) -> DataFrame:
@@ -90,7 +93,11 @@ def person_level_retention(spark: SparkSession, src: str, as_of=None, dest: str
     """
     out = output_dir(spark, "person_retention", dest)
     days = write_table(C.purchase_days(C.known_lines(StarTables(spark, src).order_lines, as_of)), f"{out}/days")
-    known = person_keys(_accounts(spark, src)[0], f"{out}/links")
+    known = person_keys(_accounts(spark, src), f"{out}/accounts")
     person = F.coalesce("person_key", "customerkey").alias("person_key")
     people = write_table(days.select("customerkey").distinct().join(known, "customerkey", "left").select("customerkey", person), f"{out}/people")
     return retention_by_person(days, people, as_of)
+
+
+# Python workers get ``as_typed`` with the task, so they need no copy of the package.
+pickle_by_value(__name__)

@@ -83,13 +83,8 @@ class KeyedUpsertSink:
         self.keys = keys
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        # Persisted so the emptiness check and the write share one evaluation of the batch.
-        batch.persist()
-        try:
-            if not batch.isEmpty():
-                batch.write.mode("overwrite").parquet(os.path.join(self.path, f"batch={batch_id}"))
-        finally:
-            batch.unpersist()
+        """Add a batch, an empty one too, so that the table can be read whatever has arrived."""
+        batch.write.mode("overwrite").parquet(os.path.join(self.path, f"batch={batch_id}"))
 
     def read(self, spark: SparkSession) -> DataFrame:
         log = spark.read.parquet(self.path)

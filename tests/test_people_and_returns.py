@@ -3,18 +3,21 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 import unicodedata
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from regulars.operators import cohort as C
+from regulars.operators import components
 from regulars.plans import change_feed, customers, people, returns
 from regulars.sources.tables import StarTables
 from tests.tables import line, product, write_star
 
 BORN, OTHER = dt.date(1990, 5, 1), dt.date(1985, 2, 3)
-ACCOUNT = "customerkey long, givenname string, surname string, birthday date, city string, state string"
+ACCOUNT = "customerkey long, givenname string, surname string, birthday date, city string, state string, countryfull string"
 
 
 def test_accounts_of_one_person_meet(spark, tmp_path):
@@ -23,8 +26,53 @@ def test_accounts_of_one_person_meet(spark, tmp_path):
                 (3, unicodedata.normalize("NFD", "Zoé"), "Berg", BORN, None, None), (5, "Ida", "Roth", OTHER, "Bonn", "NW"),
                 (6, "Eva", "Roth", OTHER, "Bonn", "NW"), (7, "Ελένη", "Δρυ", OTHER, None, None), (8, "ΕΛΕΝΗ", "ΔΡΥ", OTHER, "Bonn", "NW"),
                 (9, None, "Roth", OTHER, "Bonn", "NW"), (10, "Ida", "Roth", None, "Bonn", "NW"), (11, " ", "Roth", OTHER, "Bonn", "NW")]
-    found = people.person_keys(spark.createDataFrame(accounts, ACCOUNT), str(tmp_path)).collect()
-    assert {tuple(r) for r in found} == {(1, 1), (2, 1), (3, 1), (4, 1), (7, 7), (8, 7)} and len(found) == 6
+    rows = [(*a, "Germany") for a in accounts] + [(12, *accounts[0][1:], "Austria"), (13, *accounts[0][1:], None)]
+    found = dict(map(tuple, people.person_keys(spark.createDataFrame(rows, ACCOUNT), str(tmp_path)).collect()))
+    assert found == {k: {2: 1, 3: 1, 4: 1, 8: 7}.get(k, k) for k in range(1, 14)}
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_persons_match_a_plain_search(spark, request, folder):
+    src = request.getfixturevalue(folder)
+    tables = [pd.read_parquet(os.path.join(src, f"{t}.parquet")) for t in ("shoppers", "other_accounts")]
+    columns = ["customerkey", "birthday", "givenname", "surname", "city", "state", "countryfull"]
+    person: dict[int, int] = {}
+
+    def root(key):
+        while person.setdefault(key, key) != key:
+            key = person[key]
+        return key
+
+    def plain(text):
+        parts = unicodedata.normalize("NFD", text.upper()) if isinstance(text, str) else ""
+        return "".join(c for c in parts if unicodedata.category(c) != "Mn").strip()
+
+    first: dict[tuple, int] = {}
+    for key, born, *texts in pd.concat([t[columns] for t in tables]).itertuples(index=False):
+        given, surname, city, state, country = map(plain, texts)
+        root(key)
+        for place in ((surname,), (city, state)):
+            if born and given and country and all(place):
+                a, b = root(key), root(first.setdefault((born, given, country, *place), key))
+                person[max(a, b)] = min(a, b)
+    rows = people.customer_identity_resolution(spark, src).collect()
+    assert len(rows) == len(person) and {tuple(r) for r in rows} == {(key, root(key)) for key in person}
+
+
+def test_one_node_with_a_third_of_all_links_is_shared_out(spark):
+    links = spark.range(3000).selectExpr("id + 10 node", "if(id < 1000, 0, id % 500 + 5000) other").selectExpr(
+        "greatest(node, other) other", "least(node, other) node").where("node <> other")
+    settings = {"spark.sql.shuffle.partitions": "64", "spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    before = {k: spark.conf.get(k) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        joined = components._with_least(links, links, 3000)
+        sizes = [r["count"] for r in joined.groupBy(F.spark_partition_id().alias("task")).count().collect()]
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert sum(sizes) == links.count() and max(sizes) < 0.06 * sum(sizes)
 
 
 def test_return_under_another_key_is_retention(spark):
