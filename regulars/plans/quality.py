@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,19 +37,27 @@ def dedupe_order_lines(spark: SparkSession, src: str, dest: str | None = None) -
 
 
 def current_shoppers(spark: SparkSession, src: str, dest: str | None = None) -> DataFrame:
-    """The current customer dimension: the latest version of every customer, written as a table."""
-    shoppers = StarTables(spark, src).shoppers
-    return write_table(D.current_shoppers(shoppers), output_dir(spark, "current_shoppers", dest))
+    """The current customer dimension, after the versions in ``src`` are merged into the table below ``dest``."""
+    return merge_shoppers(StarTables(spark, src).shoppers, output_dir(spark, "current_shoppers", dest))
 
 
-def merge_shoppers(current: DataFrame, updates: DataFrame) -> DataFrame:
-    """Upsert a batch of shopper versions into a current-customer table.
+def merge_shoppers(updates: DataFrame, path: str) -> DataFrame:
+    """Upsert a batch of shopper versions into the current-customer table below ``path`` and return the table.
 
     A row is replaced only by a later version (or, at the same time, by the
     tie-break winner), so applying batches in any order and grouping gives the
-    same table as one pass over all rows.
+    same table as one pass over all rows, and so does a batch that is merged
+    again. Each merge writes the whole table to a new ``merge=N`` folder; readers
+    take the latest, which a merge that fails leaves as it is.
     """
-    return D.current_shoppers(current.unionByName(updates))
+    spark = updates.sparkSession
+    try:
+        last = spark.read.schema("merge int").parquet(path).agg(F.max("merge")).first()[0]
+    except AnalysisException:  # no table yet
+        last = None
+    if last is not None:
+        updates = spark.read.parquet(os.path.join(path, f"merge={last}")).unionByName(updates)
+    return write_table(D.current_shoppers(updates), os.path.join(path, f"merge={0 if last is None else last + 1}"))
 
 
 def shopper_history(spark: SparkSession, src: str, dest: str | None = None) -> DataFrame:

@@ -223,6 +223,25 @@ def test_churn_scores_every_customer_with_probabilities(spark, sf001, tmp_path):
     assert 0.0 <= auc <= 1.0
 
 
+def test_churn_model_learns_a_deciding_subcategory(spark, tmp_path):
+    # The last line of all belongs to an old customer: only it makes the latest first purchases a year old.
+    start, lines = dt.date(2020, 1, 1), []
+    for i in range(1500):
+        day = start + dt.timedelta(days=i % 400)
+        lines.append(line_row(i, 0, day, i, 1 + i % 3, 1, 5.0))
+        if i % 3 == 0:
+            lines.append(line_row(i + 5000, 0, day + dt.timedelta(days=30), i, 2, 1, 5.0))
+    lines.append(line_row(9999, 0, start + dt.timedelta(days=399 + 365), 1, 2, 1, 5.0))
+    src = write_star(spark, order_lines=lines, products=[product(k, k, f"S{k}") for k in (1, 2, 3)], shoppers=[])
+    t = StarTables(spark, src)
+    features = models.first_day_features(t.order_lines, t.products, t.shoppers)
+    assert models.labelled_customers(features, C.anchor_value(t.order_lines)).count() == 1500
+    scores = models.churn_propensity_model(spark, src, dest=str(tmp_path)).collect()
+    assert spark.read.json(str(tmp_path / "metrics")).first().evaluation_auc > 0.9
+    assert sum(r.probability for r in scores) / len(scores) == pytest.approx(1 / 3, abs=0.03)
+    assert len({round(r.probability, 9) for r in scores}) == 3
+
+
 def test_clv_forecast_is_non_negative_and_judged_on_a_held_out_year(spark, sf01, tmp_path):
     rows = models.clv_forecast(spark, sf01, dest=str(tmp_path / "clv")).collect()
     assert len(rows) == len({r.customerkey for r in rows}) == first_cohort_count(spark, sf01)
@@ -232,15 +251,15 @@ def test_clv_forecast_is_non_negative_and_judged_on_a_held_out_year(spark, sf01,
     assert metrics.model_rmse < metrics.naive_rmse
 
 
-def test_merging_shopper_batches_in_any_order_gives_one_pass(spark, sf001):
+def test_merging_shopper_batches_in_any_order_gives_one_pass(spark, sf001, tmp_path):
     shoppers = StarTables(spark, sf001).shoppers
     one_pass = sorted(map(tuple, quality.current_shoppers(spark, sf001, dest=None).collect()))
     parts = shoppers.randomSplit([0.3, 0.3, 0.4], seed=3)
     for order in ((0, 1, 2), (2, 0, 1)):
-        current = parts[order[0]]
-        for i in order[1:]:
-            current = quality.merge_shoppers(current, parts[i])
+        for i in (*order, order[0]):  # the last one repeats the first
+            current = quality.merge_shoppers(parts[i], str(tmp_path / str(order)))
         assert sorted(map(tuple, current.collect())) == one_pass
+    assert sorted(map(tuple, quality.current_shoppers(spark, sf001, dest=str(tmp_path / str(order))).collect())) == one_pass
 
 
 def test_dedupe_is_idempotent_and_keeps_one_row_per_line(spark, sf001, tmp_path):

@@ -64,3 +64,17 @@ def test_profile_follows_a_late_earlier_first_date(spark):
     row = jobs.stream_customer_profile(spark, source, dest=dest).filter(F.col("customerkey") == 7).collect()[0]
     assert (row.first_purchase_date, row.orders_in_window, row.revenue_in_window) == (dt.date(2022, 11, 1), 4, 36.0)
     assert row.second_purchase_date == dt.date(2022, 12, 15)
+
+
+def test_streams_over_an_empty_table_return_no_rows(spark):
+    source = tempfile.mkdtemp(prefix="src-")
+    deliver(spark, source, 0, [])
+    for job in (jobs.stream_order_lines_ingest, jobs.stream_customer_profile, jobs.stream_second_order_events,
+                jobs.stream_arrival_lateness, jobs.approx_daily_active_buyers):
+        assert job(spark, source).collect() == []
+
+
+def test_no_event_while_nobody_has_returned(spark):
+    source = tempfile.mkdtemp(prefix="src-")
+    deliver(spark, source, 0, [line(1, 0, "2023-03-01", 7, 10, 1, 10.0)])
+    assert jobs.stream_second_order_events(spark, source).collect() == []
