@@ -9,7 +9,8 @@ import tempfile
 from pyspark.sql import functions as F
 
 from regulars.sources.schemas import struct
-from regulars.streaming import jobs
+from regulars.sources.tables import scan_order_lines
+from regulars.streaming import alerts, jobs
 from tests.tables import line
 
 
@@ -70,10 +71,37 @@ def test_streams_over_an_empty_table_return_no_rows(spark):
     source = tempfile.mkdtemp(prefix="src-")
     deliver(spark, source, 0, [])
     for job in (jobs.stream_order_lines_ingest, jobs.stream_customer_profile, jobs.stream_second_order_events,
-                jobs.stream_arrival_lateness, jobs.approx_daily_active_buyers):
+                jobs.stream_arrival_lateness, jobs.approx_daily_active_buyers, alerts.lapse_alerts):
         assert job(spark, source).collect() == []
 
 
+def test_alerts_do_not_depend_on_batches_and_stops(spark, sf001):
+    lines = sorted(scan_order_lines(spark, sf001).collect(), key=lambda r: r.loaded_at)
+    whole = {tuple(r) for r in alerts.lapse_alerts(spark, sf001).collect()}
+    source, dest = tempfile.mkdtemp(prefix="src-"), tempfile.mkdtemp(prefix="alerts-")
+    for batch in range(6):
+        own = lines[batch * len(lines) // 6 : (batch + 1) * len(lines) // 6]
+        deliver(spark, source, batch, own[::-1] + own[:40])
+        if batch in (1, 2, 5):  # stops and restarts
+            rows = [tuple(r) for r in alerts.lapse_alerts(spark, source, dest, max_files_per_trigger=1).collect()]
+            assert len(rows) == len(set(rows)) == len({r[0] for r in rows})
+    assert set(rows) == whole and len(whole) > 100
+
+
+def test_alert_needs_no_further_line_and_stays(spark):
+    source, dest = tempfile.mkdtemp(prefix="src-"), tempfile.mkdtemp(prefix="alerts-")
+
+    def arrive(batch, *rows):
+        deliver(spark, source, batch, [line(n, 0, day, customer, 1, 1, 5.0, loaded_at=dt.datetime.fromisoformat(at)) for n, (customer, day, at) in enumerate(rows)])
+        return {tuple(r)[::2] for r in alerts.lapse_alerts(spark, source, dest).collect()}
+
+    assert arrive(0, (1, "2023-01-01", "2023-01-01T10"), (2, "2023-01-01", "2023-01-01T10"), (3, "2022-01-01", "2023-01-02T10")) == set()
+    assert arrive(1, (2, "2023-05-01", "2023-09-28T23"), (4, "2023-09-28", "2023-09-28T23:59:59")) == {(3, dt.date(2023, 1, 2))}
+    due = {(3, dt.date(2023, 1, 2)), (1, dt.date(2023, 9, 28))}
+    assert arrive(2, (None, None, "2023-09-29T00")) == due
+    assert arrive(3, (1, "2023-09-30", "2023-09-30T08"), (3, "2023-09-30", "2023-09-30T08")) == due
+
+
 def test_no_event_while_nobody_has_returned(spark):
     source = tempfile.mkdtemp(prefix="src-")
     deliver(spark, source, 0, [line(1, 0, "2023-03-01", 7, 10, 1, 10.0)])
