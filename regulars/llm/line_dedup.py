@@ -1,19 +1,24 @@
-"""Repeated passages across documents, found by runs of lines.
+"""Repeated passages across documents, by aligning the documents that share some.
 
 A line is a text's stretch up to a line break or the end of a clause, so that a passage
 that begins and ends amid sentences still has whole lines inside. Longer stretches also
 end after some words, chosen by their hashes among ``SPAN`` words in a row: equal passages
 are cut at equal places whatever stands around them, and lose fewer than 2 * ``SPAN``
-words at their ends. From every line on,
-and from every line back, the shortest run of lines with at least ``WORDS`` words is
-hashed and points to the first document, by doc_id, that has it. Whatever lies in a run
-that points to an earlier document is deleted.
-
-Each line of a longer passage lies in such a run inside the passage. So every passage of
-whole lines with at least ``WORDS`` words that any earlier document has goes, wherever it
-stands, in whatever order and however often, and no two documents are compared: the work
-stays in proportion to the lines. Texts are compared as they came; lines that
-become neighbours when a passage between them goes are not looked at again.
+words at their ends.
+
+Which documents to compare: from every line on, and from every line back, the shortest
+run of lines with at least ``WORDS`` words is hashed and points to the first document, by
+doc_id, that has it. A document is paired with all that its runs point to. Common runs
+thus give one pair for each document, not one for every two.
+
+Each pair is aligned on the texts themselves by patience diff: runs that both have only
+once are put in their longest common order, and each grows to the block of equal lines
+around it. What lies outside that order, or comes several times, is aligned again until
+every shared run lies in a block. The blocks are deleted from the later document. So every
+passage of whole lines with at least ``WORDS`` words that any earlier document has goes,
+wherever it stands, in whatever order and however often. Texts are compared as they
+came; lines that become neighbours when a passage between them goes are not looked at
+again.
 
 White space counts only where it breaks a line. Missing and empty texts have no lines.
 Rows without a doc_id stay as they are. Of rows that repeat a doc_id none is compared
@@ -23,6 +28,7 @@ with the others. Columns other than doc_id and text are carried along.
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
 from collections.abc import Iterator
 
 import numpy as np
@@ -87,26 +93,106 @@ def runs(hashes: np.ndarray, ends: np.ndarray, least: int = WORDS) -> tuple[np.n
     return found.view(np.int64), start.astype(np.int32), (end - 1).astype(np.int32)
 
 
-def repeated_lines(docs: DataFrame, folder: str, least: int = WORDS) -> DataFrame:
-    """doc_id and repeated (places of the lines to delete) of documents that repeat an earlier one's passages."""
+class Lines:
+    """A text ready to be aligned."""
+
+    def __init__(self, text: str, least: int = WORDS):
+        self.words = text.split()
+        hashes, ends = lines(text)
+        self.edges = [0, *ends.tolist()]
+        self.runs, self.start, self.stop = runs(hashes, ends, least)
+        order = np.argsort(self.runs, kind="stable")
+        # Every run's hash once, with its first place in the text and how often it comes.
+        self.known, first, self.times = np.unique(self.runs[order], return_index=True, return_counts=True)
+        self.place = self.start[order][first]
+
+    def line(self, i: int) -> list[str]:
+        return self.words[self.edges[i] : self.edges[i + 1]]
+
+
+def in_common_order(places: list[int]) -> list[int]:
+    """Indices of a longest part of ``places`` that never falls."""
+    ends, tails, before = [], [], []
+    for i, place in enumerate(places):
+        at = bisect_right(ends, place)
+        before.append(tails[at - 1] if at else -1)
+        ends[at : at + 1], tails[at : at + 1] = [place], [i]
+    chain = [tails[-1]] if tails else []
+    while chain and before[chain[-1]] >= 0:
+        chain.append(before[chain[-1]])
+    return chain[::-1]
+
+
+def common_blocks(later: Lines, earlier: Lines) -> list[int]:
+    """The lines of ``later`` in blocks that ``earlier`` has too."""
+    gone = np.zeros(len(later.edges) - 1, bool)
+    at = np.minimum(np.searchsorted(earlier.known, later.runs), max(len(earlier.known) - 1, 0))
+    shared = np.flatnonzero(earlier.known[at] == later.runs) if len(earlier.known) else at[:0]
+    shared = shared[np.argsort(later.start[shared], kind="stable")]
+    once = (earlier.times[at[shared]] == 1) & (later.times[np.searchsorted(later.known, later.runs[shared])] == 1)
+    while len(shared):
+        anchors = shared[once] if once.any() else shared
+        places = earlier.place[at[anchors]].tolist()
+        chain = in_common_order(places)
+        for k in chain:
+            run, there = anchors[k], places[k]
+            start, stop = int(later.start[run]), int(later.stop[run]) + 1
+            if gone[start:stop].all():
+                continue
+            shift, most = there - start, len(earlier.edges) - 1
+            same = there + stop - start <= most and all(later.line(i) == earlier.line(i + shift) for i in range(start, stop))
+            if not same:  # equal hashes of different texts
+                continue
+            while start and start + shift and later.line(start - 1) == earlier.line(start - 1 + shift):
+                start -= 1
+            while stop < len(gone) and stop + shift < most and later.line(stop) == earlier.line(stop + shift):
+                stop += 1
+            gone[start:stop] = True
+        covered = np.concatenate([[0], np.cumsum(gone)])
+        open_ = covered[later.stop[shared] + 1] - covered[later.start[shared]] <= later.stop[shared] - later.start[shared]
+        open_ &= ~np.isin(shared, anchors[chain])
+        shared, once = shared[open_], once[open_]
+    return np.flatnonzero(gone).tolist()
+
+
+def partners(docs: DataFrame, folder: str, least: int = WORDS) -> DataFrame:
+    """doc_id and first: every document with the earlier ones that were the first to have one of its runs."""
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [runs(*lines(t.as_py() or ""), least) for t in batch["text"]]
+            found = [np.unique(runs(*lines(t.as_py() or ""), least)[0]) for t in batch["text"]]
             if found:
-                ids = np.repeat(batch["doc_id"].cast(pa.int64()).to_numpy(), [len(f[0]) for f in found])
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(x) for x in (ids, *map(np.concatenate, zip(*found)))], ["doc_id", "hash", "start", "stop"])
+                ids = np.repeat(batch["doc_id"].cast(pa.int64()).to_numpy(), list(map(len, found)))
+                yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(np.concatenate(found))], ["doc_id", "hash"])
 
-    kept = docs.select("doc_id", F.col("text").cast("string")).where("doc_id is not null")
-    each = write_table(kept.mapInArrow(split, "doc_id long, hash long, start int, stop int"), f"{folder}/runs")
+    each = write_table(docs.mapInArrow(split, "doc_id long, hash long"), f"{folder}/runs")
     # Written, so that the join below reads plain shuffles and Spark can split a very common run's rows.
     first = write_table(
         each.groupBy("hash").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last"),
         f"{folder}/first")
-    later = each.join(first.select("hash", "first"), "hash").where("first < doc_id")
-    return later.groupBy("doc_id").agg(
-        F.array_sort(F.array_distinct(F.flatten(F.collect_list(F.sequence("start", "stop"))))).alias("repeated"))
+    return each.join(first.select("hash", "first"), "hash").where("first < doc_id").select("doc_id", "first").distinct()
+
+
+def repeated_lines(docs: DataFrame, folder: str, least: int = WORDS) -> DataFrame:
+    """doc_id and repeated (places of the lines to delete) of documents that repeat an earlier one's passages."""
+
+    def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last, earlier = None, None
+        for batch in batches:
+            places = []
+            for first, text, other in zip(batch["first"].to_pylist(), batch["text"], batch["other"]):
+                if first != last:  # pairs with one earlier document come in a row
+                    last, earlier = first, Lines(other.as_py(), least)
+                places.append(common_blocks(Lines(text.as_py(), least), earlier))
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(places, pa.list_(pa.int32()))], ["doc_id", "places"])
+
+    kept = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).where("doc_id is not null")
+    pairs = write_table(partners(kept, folder, least), f"{folder}/pairs")
+    # Texts grow with the corpus, so neither side is ever sent to all tasks.
+    later = pairs.join(kept.hint("merge"), "doc_id")
+    both = later.join(kept.select(F.col("doc_id").alias("first"), F.col("text").alias("other")).hint("merge"), "first")
+    aligned = both.select("doc_id", "first", "text", "other").mapInArrow(align, "doc_id long, places array<int>").where("size(places) > 0")
+    return aligned.groupBy("doc_id").agg(F.array_sort(F.array_distinct(F.flatten(F.collect_list("places")))).alias("repeated"))
 
 
 def without_repeats(docs: DataFrame, repeats: DataFrame) -> DataFrame:

@@ -147,6 +147,38 @@ def test_doubled_and_moved_passages_go(spark, tmp_path):
     assert without_repeats(spark, tmp_path, texts) == [texts[0], "Two. ", "Three. Amid. End."]
 
 
+def test_deleted_lines_match_a_search_over_all_pairs(spark, tmp_path):
+    dice = random.Random(8)
+    stock = [" ".join(f"w{dice.randrange(40)}" for _ in range(dice.randrange(3, 12))) + "." for _ in range(30)]
+    passages = [[dice.choice(stock) for _ in range(dice.randrange(3, 12))] for _ in range(12)]
+    texts = []
+    for _ in range(60):
+        own = []
+        for _ in range(dice.randrange(1, 7)):
+            part = dice.choice(passages)
+            own += dice.choice([part, part[2:], part[:-1], part + part, [dice.choice(stock)]])
+        texts.append("\n".join(own))
+    split = [[line.split() for line in line_dedup.cut(text)] for text in texts]
+
+    def repeated(d):
+        gone = set()
+        for earlier in split[:d]:
+            for shift in range(-len(split[d]), len(earlier)):
+                block = []
+                for i, line in enumerate([*split[d], None]):
+                    if line and 0 <= i + shift < len(earlier) and line == earlier[i + shift]:
+                        block.append(i)
+                        continue
+                    if sum(len(split[d][k]) for k in block) >= line_dedup.WORDS:
+                        gone.update(block)
+                    block = []
+        return sorted(gone)
+
+    found = {r.doc_id: r.repeated for r in line_dedup.repeated_lines(clashing(corpus(spark, texts)), str(tmp_path)).collect()}
+    expected = {d: gone for d in range(len(texts)) if (gone := repeated(d))}
+    assert found == expected and 30 < len(found) < 60
+
+
 def test_passage_without_punctuation_is_found(spark, tmp_path):
     random.seed(4)
     words = lambda n: " ".join(f"w{random.randrange(10**6)}" for _ in range(n))
