@@ -47,7 +47,9 @@ def encode(encoding: tiktoken.Encoding, text: str) -> np.ndarray:
     which it needs memory in proportion to the run. Cutting long runs there first
     changes no id.
     """
-    cuts = [0, *(m.start() for m in LONG_RUN.finditer(text)), len(text)] if len(text) > 4096 else [0, len(text)]
+    if len(text) <= 4096:
+        return encoding.encode_to_numpy(text, allowed_special="all")
+    cuts = [0, *(m.start() for m in LONG_RUN.finditer(text)), len(text)]
     return np.concatenate([encoding.encode_to_numpy(text[a:b], allowed_special="all") for a, b in pairwise(cuts)])
 
 

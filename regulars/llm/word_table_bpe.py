@@ -39,8 +39,8 @@ REMEMBERED = 300_000
 LONGEST = 100
 
 
-def word_table(docs: DataFrame, folder: str, words: int = WORDS) -> dict[str, bytes]:
-    """The ids (little-endian, 4 bytes each) of the most frequent words of all texts."""
+def word_table(docs: DataFrame, folder: str, words: int = WORDS) -> pa.Table:
+    """The most frequent words of all texts with their ids (little-endian, 4 bytes each)."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoding = load(folder)
@@ -69,21 +69,25 @@ def word_table(docs: DataFrame, folder: str, words: int = WORDS) -> dict[str, by
     levels = sorted(counts.groupBy("level").count().collect(), reverse=True)
     fitting = [level for (level, _), total in zip(levels, accumulate(n for _, n in levels)) if total <= words]
     common = counts.where(F.col("level") >= min(fitting, default=1024)).select("word")
-    table = common.mapInArrow(encode, "word string, ids binary").toArrow()
-    return dict(zip(table["word"].to_pylist(), table["ids"].to_pylist()))
+    return common.mapInArrow(encode, "word string, ids binary").toArrow()
 
 
 class Words(dict):
     """The table, with room for the words that it lacks."""
 
-    def __init__(self, table: dict[str, bytes], encoding):
-        super().__init__(table)
+    def __init__(self, table: pa.Table, encoding):
+        super().__init__()
         self.table, self.encoding = table, encoding
+        self.forget()
+
+    def forget(self) -> None:
+        """Keep only the words of the table."""
+        self.clear()
+        self.update(zip(*(self.table[c].to_pylist() for c in ("word", "ids"))))
 
     def __missing__(self, word: str) -> bytes:
         if len(self) > len(self.table) + REMEMBERED:
-            self.clear()
-            self.update(self.table)
+            self.forget()
         ids = encode_text(self.encoding, word).tobytes()
         if len(word) <= LONGEST:
             self[word] = ids
