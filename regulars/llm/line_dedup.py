@@ -97,7 +97,7 @@ class Lines:
     """A text ready to be aligned."""
 
     def __init__(self, text: str, least: int = WORDS):
-        self.words = text.split()
+        self.text, self.words = text, text.split()
         hashes, ends = lines(text)
         self.edges = [0, *ends.tolist()]
         self.runs, self.start, self.stop = runs(hashes, ends, least)
@@ -133,11 +133,11 @@ def common_blocks(later: Lines, earlier: Lines) -> list[int]:
     while len(shared):
         anchors = shared[once] if once.any() else shared
         places = earlier.place[at[anchors]].tolist()
-        chain = in_common_order(places)
+        chain, reached = in_common_order(places), 0
         for k in chain:
             run, there = anchors[k], places[k]
             start, stop = int(later.start[run]), int(later.stop[run]) + 1
-            if gone[start:stop].all():
+            if stop <= reached or gone[start:stop].all():
                 continue
             shift, most = there - start, len(earlier.edges) - 1
             same = there + stop - start <= most and all(later.line(i) == earlier.line(i + shift) for i in range(start, stop))
@@ -147,7 +147,7 @@ def common_blocks(later: Lines, earlier: Lines) -> list[int]:
                 start -= 1
             while stop < len(gone) and stop + shift < most and later.line(stop) == earlier.line(stop + shift):
                 stop += 1
-            gone[start:stop] = True
+            gone[start:stop], reached = True, stop
         covered = np.concatenate([[0], np.cumsum(gone)])
         open_ = covered[later.stop[shared] + 1] - covered[later.start[shared]] <= later.stop[shared] - later.start[shared]
         open_ &= ~np.isin(shared, anchors[chain])
@@ -183,15 +183,18 @@ def repeated_lines(docs: DataFrame, folder: str, least: int = WORDS) -> DataFram
             for first, text, other in zip(batch["first"].to_pylist(), batch["text"], batch["other"]):
                 if first != last:  # pairs with one earlier document come in a row
                     last, earlier = first, Lines(other.as_py(), least)
-                places.append(common_blocks(Lines(text.as_py(), least), earlier))
+                same = text.as_py() == earlier.text  # one block, which has a run or it would not be here
+                places.append(range(len(earlier.edges) - 1) if same else common_blocks(Lines(text.as_py(), least), earlier))
             yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(places, pa.list_(pa.int32()))], ["doc_id", "places"])
 
     kept = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).where("doc_id is not null")
     pairs = write_table(partners(kept, folder, least), f"{folder}/pairs")
     # Texts grow with the corpus, so neither side is ever sent to all tasks.
-    later = pairs.join(kept.hint("merge"), "doc_id")
-    both = later.join(kept.select(F.col("doc_id").alias("first"), F.col("text").alias("other")).hint("merge"), "first")
-    aligned = both.select("doc_id", "first", "text", "other").mapInArrow(align, "doc_id long, places array<int>").where("size(places) > 0")
+    # Both joins read the texts dealt out by doc_id, which Spark does once.
+    later, earlier = (kept.alias(side).hint("merge") for side in ("later", "earlier"))
+    both = pairs.join(later, pairs["doc_id"] == F.col("later.doc_id")).join(earlier, pairs["first"] == F.col("earlier.doc_id"))
+    texts = both.select(pairs["doc_id"], "first", "later.text", F.col("earlier.text").alias("other"))
+    aligned = texts.mapInArrow(align, "doc_id long, places array<int>").where("size(places) > 0")
     return aligned.groupBy("doc_id").agg(F.array_sort(F.array_distinct(F.flatten(F.collect_list("places")))).alias("repeated"))
 
 
