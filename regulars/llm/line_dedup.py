@@ -211,7 +211,9 @@ def without_repeats(docs: DataFrame, repeats: DataFrame) -> DataFrame:
     # The repeats grow with the corpus, so they are never sent to all tasks.
     rows = docs.select("doc_id", F.struct("*").alias("row")).join(repeats.select("doc_id", "repeated").hint("merge"), "doc_id", "left")
     others = [F.col(f"row.`{c}`") for c in docs.columns if c not in ("text", "n_repeated_lines")]
-    return rows.select(*others, rest("row.text", "repeated").alias("text"), F.coalesce(F.size("repeated"), F.lit(0)).alias("n_repeated_lines"))
+    # Texts without repeats stay out of Python.
+    cleaned = F.when(F.col("repeated").isNull(), F.col("row.text")).otherwise(rest(F.when(F.col("repeated").isNotNull(), F.col("row.text")), "repeated"))
+    return rows.select(*others, cleaned.alias("text"), F.coalesce(F.size("repeated"), F.lit(0)).alias("n_repeated_lines"))
 
 
 def line_alignment_dedup(spark: SparkSession, src: str) -> DataFrame:
