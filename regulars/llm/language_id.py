@@ -14,7 +14,6 @@ a language, all do. Repeated rows get the same language. Columns other than the
 from __future__ import annotations
 
 import re
-import sys
 from collections.abc import Iterator
 
 import numpy as np
@@ -31,9 +30,8 @@ LONGEST = 4
 #: Words that a task remembers at once.
 REMEMBERED = 300_000
 UNKNOWN = "und"
-#: Word characters that are neither letters nor digits: fractions, superscripts, Roman numerals and the like.
-NUMERALS = "".join(c for c in map(chr, range(sys.maxunicode + 1)) if c.isnumeric() and not c.isdecimal() and not c.isalpha())
-LETTERS = re.compile(rf"[^\W\d_{NUMERALS}]+")
+#: Words, which may still have numerals such as fractions and superscripts in them.
+WORD = re.compile(r"[^\W\d_]+")
 
 
 def _most_frequent(counts: DataFrame, key: str, most: int) -> DataFrame:
@@ -60,7 +58,7 @@ class Model:
 
 
 class Scores(dict):
-    """Word to its scores, as a row number of ``table``."""
+    """Word to its scores, as a row number of ``table``; -1 for a word without letters."""
 
     def __init__(self, model: Model):
         self.model = model
@@ -73,6 +71,10 @@ class Scores(dict):
             self[word], self.table[i] = i, row
 
     def __missing__(self, word: str) -> int:
+        letters = word if word.isalpha() else "".join(filter(str.isalpha, word))
+        if letters != word:
+            self[word] = self[letters] if letters else -1
+            return self[word]
         at = len(self)
         if at == len(self.table):
             self.table = np.concatenate([self.table, np.zeros_like(self.table[:REMEMBERED])])
@@ -83,8 +85,10 @@ class Scores(dict):
     def of(self, text: str) -> np.ndarray | None:
         if len(self) > len(self.model.words) + REMEMBERED // 2:
             self.forget()
-        words = LETTERS.findall(text.lower())
-        return self.table[np.fromiter(map(self.__getitem__, words), np.int64, len(words))].mean(0) if words else None
+        words = WORD.findall(text.lower())
+        rows = np.fromiter(map(self.__getitem__, words), np.int64, len(words))
+        rows = rows[rows >= 0]
+        return self.table[rows].mean(0) if len(rows) else None
 
 
 def fit(labelled: DataFrame, docs: int = DOCS) -> Model:
