@@ -1,78 +1,50 @@
 """Alerts for customers who reach day 270 after their first purchase without a second.
 
-Time is the stream's own: the latest ``loaded_at`` that has arrived. Each customer who
-may still lapse has a row of state and a timer for the end of their alert day, so an
-alert needs no further line of the customer. Once someone has come back in time or has
-an alert, one small row of state remembers that.
+Time is the stream's own: the latest ``loaded_at`` that has arrived. When it passes the
+end of a customer's alert day, the alert needs no further line of the customer. What has
+arrived is kept in tables on the shared storage: the purchase days, and each customer's
+first purchase with its alert day. A batch looks only at customers whose alert day has
+ended since the batch before, and at those that it brings.
 """
 
 from __future__ import annotations
 
-import datetime as dt
 import os
-from collections.abc import Iterator
 
-import pandas as pd
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from regulars.session import pickle_by_value
+from regulars.functions.labels import utc_date
 from regulars.sources.sinks import output_dir
 from regulars.streaming.common import BatchLog, order_line_stream, run_to_end
 
 LAPSE_DAYS = 270
-DAY_MS = 86_400_000
-ALERT = "customerkey long, first_purchase_date date, alert_date date"
-EPOCH = dt.date(1970, 1, 1)
 
 
 def arrivals(lines: DataFrame) -> DataFrame:
-    """customerkey, day (of the order, from 1970 on) and the first and latest arrival of its lines, for each task's share of a batch.
+    """customerkey, orderdate, and the first and latest arrival of that day's lines.
 
-    An account with very many lines thus sends few rows to its state. Lines without a
-    customer or date stay, under NULL, because their arrival moves the time on.
+    Lines without a customer or date stay, under NULL, because their arrival moves the time on.
     """
-    def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            table = pa.Table.from_batches([batch]).group_by(["customerkey", "day"]).aggregate([("at", "min"), ("at", "max")])
-            yield from table.select(["customerkey", "day", "at_min", "at_max"]).combine_chunks().to_batches()
-
     known = F.when(F.col("orderdate").isNotNull(), F.col("customerkey")).alias("customerkey")
-    days = lines.select(known, F.unix_date("orderdate").alias("day"), F.unix_micros("loaded_at").alias("at"))
-    return days.mapInArrow(each, "customerkey long, day int, at_min long, at_max long").select(
-        "customerkey", "day", F.col("at_min").alias("first_at"), F.timestamp_micros("at_max").alias("latest_at"))
+    return (lines.select(known, F.when(F.col("customerkey").isNotNull(), F.col("orderdate")).alias("orderdate"), "loaded_at")
+            .groupBy("customerkey", "orderdate").agg(F.min("loaded_at").alias("first_at"), F.max("loaded_at").alias("latest_at")))
 
 
-def watch(key: tuple, parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """One customer's alert, if it is due, after the arrivals in ``parts``.
+def first_purchases(days: DataFrame) -> DataFrame:
+    """Each customer's first purchase to arrive, with the day at whose end an alert is due."""
+    first = F.min(F.struct("first_at", "orderdate")).alias("f")
+    return (days.filter("customerkey is not null").groupBy("customerkey").agg(first)
+            .select("customerkey", F.col("f.orderdate").alias("first_purchase_date"),
+                    F.greatest(F.date_add("f.orderdate", LAPSE_DAYS), utc_date("f.first_at")).alias("alert_date")))
 
-    State: the first purchase's day and the alert day, both from 1970 on; -1 in place of
-    the latter once there is nothing left to wait for.
-    """
-    if key[0] is None or pd.isna(key[0]):
-        return
-    seen: dict[int, int] = {}  # first arrival, in microseconds, by order day
-    for part in parts:
-        for day, at in zip(part["day"], part["first_at"]):
-            seen[day] = min(at, seen.get(day, at))
-    if state.exists:
-        first, alert = state.get
-    else:
-        first = min(seen, key=lambda day: (seen[day], day))
-        alert = max(first + LAPSE_DAYS, seen[first] // (1000 * DAY_MS))
-    if alert < 0:
-        return
-    end = (alert + 1) * DAY_MS
-    if any(day != first and at < 1000 * end for day, at in seen.items()):
-        state.update((first, -1))
-    elif state.hasTimedOut or state.getCurrentWatermarkMs() >= end - 1:
-        state.update((first, -1))
-        yield pd.DataFrame({"customerkey": [key[0]], "first_purchase_date": [EPOCH + dt.timedelta(first)], "alert_date": [EPOCH + dt.timedelta(alert)]})
-    else:
-        state.update((first, alert))
-        state.setTimeoutTimestamp(end - 2)  # over once the watermark is past it
+
+def lapsed(waiting: DataFrame, days: DataFrame) -> DataFrame:
+    """Those of ``waiting`` of whom no other purchase day had arrived by the end of their alert day."""
+    other = days.select("customerkey", "orderdate", utc_date("first_at").alias("arrived"))
+    returned = (other.join(waiting, "customerkey")
+                .filter((F.col("orderdate") != F.col("first_purchase_date")) & (F.col("arrived") <= F.col("alert_date"))))
+    return waiting.join(returned.select("customerkey").distinct(), "customerkey", "left_anti")
 
 
 def lapse_alerts(spark: SparkSession, src: str, dest: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -82,15 +54,22 @@ def lapse_alerts(spark: SparkSession, src: str, dest: str | None = None, max_fil
     where the last call stopped: alerts are neither lost nor repeated.
     """
     out = output_dir(spark, "lapse_alerts", dest)
-    alerts = BatchLog(os.path.join(out, "alerts"))
-    # Time stays a millisecond behind the latest arrival, so that lines that arrive at the same moment are not late.
-    arriving = arrivals(order_line_stream(spark, src, max_files_per_trigger)).withWatermark("latest_at", "1 millisecond")
-    raised = arriving.groupBy("customerkey").applyInPandasWithState(
-        watch, ALERT, "first int, alert int", "append", GroupStateTimeout.EventTimeTimeout)
-    run_to_end(raised.writeStream.foreachBatch(alerts.write).option("checkpointLocation", os.path.join(out, "checkpoint"))
-               .outputMode("append").trigger(availableNow=True).start())
+    days, firsts, alerts = (BatchLog(os.path.join(out, name)) for name in ("days", "firsts", "alerts"))
+
+    def handle(lines: DataFrame, batch_id: int) -> None:
+        session = lines.sparkSession
+        new = days.write(arrivals(lines), batch_id)
+        begun = first_purchases(new)
+        if batch_id:
+            known = firsts.upto(session, batch_id - 1).join(new.select("customerkey").distinct(), "customerkey", "left_semi")
+            begun = begun.join(known.select("customerkey"), "customerkey", "left_anti")
+        firsts.write(begun, batch_id)
+        arrived, earlier = days.upto(session, batch_id), F.col("batch") < batch_id
+        now, before = arrived.agg(utc_date(F.max("latest_at")), utc_date(F.max(F.when(earlier, F.col("latest_at"))))).first()
+        ended = (F.col("alert_date") < F.lit(now)) & (~earlier | (F.col("alert_date") >= F.lit(before)))
+        waiting = firsts.upto(session, batch_id).filter(ended).drop("batch")
+        alerts.write(lapsed(waiting, arrived), batch_id)
+
+    run_to_end(order_line_stream(spark, src, max_files_per_trigger).writeStream.foreachBatch(handle)
+               .option("checkpointLocation", os.path.join(out, "checkpoint")).trigger(availableNow=True).start())
     return spark.read.parquet(alerts.path).drop("batch")
-
-
-# Python workers get the functions above with the task, so they need no copy of the package.
-pickle_by_value(__name__)

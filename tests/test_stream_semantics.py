@@ -102,6 +102,14 @@ def test_alert_needs_no_further_line_and_stays(spark):
     assert arrive(3, (1, "2023-09-30", "2023-09-30T08"), (3, "2023-09-30", "2023-09-30T08")) == due
 
 
+def test_alerts_count_lines_from_files_in_any_order(spark):
+    source, dest = tempfile.mkdtemp(prefix="src-"), tempfile.mkdtemp(prefix="alerts-")
+    for batch, (customer, day) in enumerate([(1, "2023-12-01"), (2, "2023-01-01"), (3, "2023-11-01")]):
+        deliver(spark, source, batch, [line(batch, 0, day, customer, 1, 1, 5.0, loaded_at=dt.datetime.fromisoformat(f"{day}T10"))])
+        rows = [tuple(r) for r in alerts.lapse_alerts(spark, source, dest).collect()]
+    assert rows == [(2, dt.date(2023, 1, 1), dt.date(2023, 9, 28))]
+
+
 def test_no_event_while_nobody_has_returned(spark):
     source = tempfile.mkdtemp(prefix="src-")
     deliver(spark, source, 0, [line(1, 0, "2023-03-01", 7, 10, 1, 10.0)])
