@@ -117,6 +117,13 @@ def test_recommender_matches_markov_scores(spark, sf001):
         assert got[key][1] == pytest.approx(score, rel=1e-9)
 
 
+def test_customers_with_one_basket_are_scored_once(spark):
+    edges = spark.createDataFrame([("A", "B", 3.0), ("A", "C", 1.0), ("B", "C", 1.0)], "src string, dst string, weight double")
+    customers = spark.range(1000).selectExpr("id customerkey", "array('A', 'B') b")
+    (row,) = models._top_k(customers, edges, 1).collect()
+    assert row.b == ["A", "B"] and [tuple(p) for p in row.picks] == [(1, "C", 1.25)]
+
+
 def test_recommender_evaluation_matches_brute_force(spark):
     products = [product(1, 1, "A"), product(2, 2, "B"), product(3, 3, "C"), product(4, 4, None)]
     # (customer, date, product); customer None and product 4 (no subcategory) must be ignored,
