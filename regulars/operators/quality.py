@@ -1,10 +1,10 @@
 """Data-quality checks over order lines and the dimensions.
 
-Every check runs on all line occurrences, copies included. Membership in a
-dimension is tested with a left join against that dimension's distinct keys:
-the product catalogue is small and broadcast from its file size, while the
-customer keys grow with the data and go through a shuffle join whose skewed
-partitions (the reseller account) adaptive execution splits.
+Every check runs on all line occurrences, copies included. The product
+catalogue is small, so lines are joined to its keys, which are broadcast from
+their file size. Customer keys grow with the data, so only those that lines have
+and the dimension lacks are joined: they are few, and the planner broadcasts them
+from their file size, so that lines stay where they were read.
 """
 
 from __future__ import annotations
@@ -13,19 +13,35 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from regulars.functions.labels import after_days_from_start
+from regulars.session import job_dir
+from regulars.sources.sinks import write_table
 
 # A line is late when it arrives more than this many days after the start of its order date.
 LATE_ARRIVAL_DAYS = 7
 
 
+def unknown_customers(lines: DataFrame, shoppers: DataFrame) -> DataFrame:
+    """The customer keys on ``lines`` that ``shoppers`` lacks.
+
+    One aggregate over the keys of both tables: neither side is held whole in memory, however many customers there are.
+    """
+    bought = lines.select("customerkey", F.lit(False).alias("known"))
+    keys = bought.union(shoppers.select("customerkey", F.lit(True))).filter("customerkey is not null")
+    return keys.groupBy("customerkey").agg(F.bool_or("known").alias("known")).filter("not known").select("customerkey")
+
+
 def with_dimension_flags(lines: DataFrame, shoppers: DataFrame, products: DataFrame) -> DataFrame:
-    """Adds ``known_customer`` and ``known_product`` flags to each line."""
-    customer_keys = shoppers.select("customerkey").distinct().withColumn("known_customer", F.lit(True))
+    """Adds ``known_customer`` and ``known_product`` flags to each line.
+
+    The unknown customer keys are written out first, below the shared folder.
+    """
+    unknown = write_table(unknown_customers(lines, shoppers), job_dir(lines.sparkSession, "unknown_customers"))
     product_keys = products.select("productkey").distinct().withColumn("known_product", F.lit(True))
-    return (lines.join(customer_keys, "customerkey", "left")
+    return (lines.join(unknown.withColumn("_unknown", F.lit(True)), "customerkey", "left")
             .join(product_keys, "productkey", "left")
-            .withColumn("known_customer", F.coalesce("known_customer", F.lit(False)))
-            .withColumn("known_product", F.coalesce("known_product", F.lit(False))))
+            .withColumn("known_customer", F.col("customerkey").isNotNull() & F.col("_unknown").isNull())
+            .withColumn("known_product", F.coalesce("known_product", F.lit(False)))
+            .drop("_unknown"))
 
 
 def broken_rules(late_days: int = LATE_ARRIVAL_DAYS) -> Column:

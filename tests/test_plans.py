@@ -8,7 +8,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from regulars.operators.quality import dedupe_lines
+from regulars.operators.quality import dedupe_lines, with_dimension_flags
 from regulars.plans import audiences, breakdowns, customers, gateways, reports, yearly
 from regulars.sources.tables import StarTables
 
@@ -53,6 +53,21 @@ def test_line_copies_collapse_before_the_shuffle(spark):
                    (8, 1, "2024-03-01 00:00:00", None)]
 
 
+def test_many_customers_do_not_move_the_lines(spark, tmp_path):
+    spark.range(300_000).selectExpr("id customerkey").write.parquet(str(tmp_path / "shoppers"))
+    lines = spark.createDataFrame([(1, 5), (-1, 5), (None, 6)], "customerkey long, productkey long")
+    products = spark.createDataFrame([(5,)], "productkey long")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "100k")
+    try:
+        flagged = with_dimension_flags(lines, spark.read.parquet(str(tmp_path / "shoppers")), products)
+        assert "SortMergeJoin" not in physical_plan(flagged)
+        got = {(r.customerkey, r.productkey, r.known_customer, r.known_product) for r in flagged.collect()}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert got == {(1, 5, True, True), (-1, 5, False, True), (None, 6, False, False)}
+
+
 def _copy_with(spark, src, folder, transform):
     lines = transform(StarTables(spark, src).order_lines)
     os.makedirs(folder)
