@@ -56,7 +56,7 @@ def test_line_copies_collapse_before_the_shuffle(spark):
 def test_many_customers_do_not_move_the_lines(spark, tmp_path):
     spark.range(300_000).selectExpr("id customerkey").write.parquet(str(tmp_path / "shoppers"))
     lines = spark.createDataFrame([(1, 5), (-1, 5), (None, 6)], "customerkey long, productkey long")
-    products = spark.createDataFrame([(5,)], "productkey long")
+    products = spark.range(5, 6).withColumnRenamed("id", "productkey")
     before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "100k")
     try:
