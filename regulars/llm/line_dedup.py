@@ -27,12 +27,12 @@ with the others. Columns other than doc_id and text are carried along.
 
 from __future__ import annotations
 
-import re
 from bisect import bisect_right
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -46,113 +46,200 @@ WORDS = 25
 #: Most words in a line.
 SPAN = 12
 #: A clause ends with a word that ends so.
-MARKS = frozenset(".!?,;:")
-WORD = re.compile(r"\s*\S+\s*")
+MARKS = np.isin(np.arange(256), list(b".!?,;:"))
 #: Base of the runs' hashes, and its inverse modulo 2 ** 64.
 BASE = 0x9E3779B97F4A7C15
 INVERSE = pow(BASE, -1, 1 << 64)
+#: Bytes of text that are split into lines at once.
+PORTION = 4 << 20
+#: White space in UTF-8: single bytes, and characters of several bytes with the bytes that begin them.
+BLANK = np.array([i < 128 and chr(i).isspace() for i in range(256)])
+WIDE = [c.encode() for c in map(chr, range(128, 0xD800)) if c.isspace()]
+LEAD = np.isin(np.arange(256), [c[0] for c in WIDE])
 
 
-def lines(text: str) -> tuple[np.ndarray, np.ndarray]:
-    """Hash of every word, and the number of words up to the end of every line."""
-    words, breaks = [], []
-    for part in text.split("\n"):
-        words += part.split()
-        breaks.append(len(words))
-    n = len(words)
-    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, n)
-    last = np.array([word[-1] in MARKS for word in words], bool)
-    last[[i - 1 for i in breaks if i]] = True
-    if n >= SPAN:
-        # Of any SPAN words of one stretch, a line ends after the one with the smallest hash, the last such.
-        stretch = np.cumsum(last) - last
-        rank = hashes >> np.uint64(32) << np.uint64(32) | np.arange(n, 0, -1, dtype=np.uint64)
-        least = np.minimum.reduce([rank[i : n - SPAN + 1 + i] for i in range(SPAN)])[stretch[SPAN - 1 :] == stretch[: n - SPAN + 1]]
-        last[n - (least & np.uint64(0xFFFFFFFF)).astype(np.int64)] = True
-    return hashes, np.flatnonzero(last) + 1
-
-
-def cut(text: str) -> list[str]:
-    """The lines of a text; put together they are the text."""
-    words = WORD.findall(text)
-    ends = lines(text)[1].tolist()
-    return ["".join(words[i:j]) for i, j in zip([0, *ends], ends)] or [text]
-
-
-def runs(hashes: np.ndarray, ends: np.ndarray, least: int = WORDS) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hash, first and last place of the shortest runs with ``least`` words from every line on and from every line back."""
-    n, total = len(ends), np.concatenate([[0], ends])
-    after = np.searchsorted(total, total[:-1] + least)  # where the run from each line on is over
-    before = np.searchsorted(total, total[1:] - least, "right") - 1  # where the run up to each line begins
-    on, back = np.flatnonzero(after <= n), np.flatnonzero(before >= 0)
-    back = back[after[before[back]] != back + 1]  # the others are there already
-    start, end = np.concatenate([on, before[back]]), np.concatenate([after[on], back + 1])
-    sums = np.zeros(len(hashes) + 1, np.uint64)
-    np.cumsum(hashes * np.cumprod(np.full(len(hashes), BASE, np.uint64)), out=sums[1:])
-    found = (sums[total[end]] - sums[total[start]]) * np.cumprod(np.full(len(hashes), INVERSE, np.uint64))[total[start]]
-    return found.view(np.int64), start.astype(np.int32), (end - 1).astype(np.int32)
+def portions(*texts: pa.Array) -> Iterator[slice]:
+    """Rows in a row whose texts have about ``PORTION`` bytes together."""
+    sizes = sum(pc.fill_null(pc.binary_length(t), 0).to_numpy(zero_copy_only=False).astype(np.int64) for t in texts)
+    edges = [0, *(np.flatnonzero(np.diff(np.cumsum(sizes) // PORTION)) + 1).tolist(), len(sizes)]
+    return (slice(i, j) for i, j in zip(edges, edges[1:]) if i < j)
 
 
 class Lines:
-    """A text ready to be aligned."""
-
-    def __init__(self, text: str, least: int = WORDS):
-        self.text, self.words = text, text.split()
-        hashes, ends = lines(text)
-        self.edges = [0, *ends.tolist()]
-        self.runs, self.start, self.stop = runs(hashes, ends, least)
-        order = np.argsort(self.runs, kind="stable")
-        # Every run's hash once, with its first place in the text and how often it comes.
-        self.known, first, self.times = np.unique(self.runs[order], return_index=True, return_counts=True)
-        self.place = self.start[order][first]
+    """The lines of several texts, one text after the other."""
+
+    def __init__(self, texts: pa.Array):
+        texts = pc.fill_null(texts, "").cast(pa.large_string())
+        bounds = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
+        self.bytes = np.frombuffer(texts.buffers()[2] or b"", np.uint8)[bounds[0] : bounds[-1]]
+        #: Where each text begins, in bytes.
+        self.bounds = bounds - bounds[0]
+        blank = self._blanks()
+        starts, ends = self._words(blank)
+        # Equal words have equal numbers.
+        places = pa.py_buffer(np.concatenate([[0], np.cumsum(ends - starts)]))
+        solid = pa.py_buffer(self.bytes[~blank])
+        words = pa.Array.from_buffers(pa.large_binary(), len(starts), [None, places, solid]).dictionary_encode()
+        self.words, known = words.indices.to_numpy(), words.dictionary.to_numpy(zero_copy_only=False)
+        self.hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, known), np.uint64, len(known))[self.words]
+        # Lines end with clauses, rows and texts.
+        last = MARKS[self.bytes[ends - 1]]
+        rows = np.searchsorted(starts, np.flatnonzero(self.bytes == ord("\n")))
+        last[rows[rows > 0] - 1] = True
+        first = np.searchsorted(starts, self.bounds)  # each text's first word
+        last[first[1:][first[1:] > first[:-1]] - 1] = True
+        self._end_long_stretches(last)
+        #: Number of words before each line, and each text's first line.
+        self.edges = np.concatenate([[0], np.flatnonzero(last) + 1])
+        self.first = np.searchsorted(self.edges[1:], first, "right")
+        #: Each line's text, and where it begins and ends in bytes.
+        self.owner = np.repeat(np.arange(len(texts)), np.diff(self.first))
+        some = self.first[1:] > self.first[:-1]
+        self.begin = starts[self.edges[:-1]]
+        self.begin[self.first[:-1][some]] = self.bounds[:-1][some]
+        self.end = np.append(self.begin[1:], 0)[: len(self.begin)]
+        self.end[self.first[1:][some] - 1] = self.bounds[1:][some]
+
+    def _blanks(self) -> np.ndarray:
+        """Which bytes are white space."""
+        blank, lead = BLANK[self.bytes], np.flatnonzero(LEAD[self.bytes])
+        for char in WIDE if len(lead) else ():
+            found = lead
+            for i, byte in enumerate(char):
+                found = found[self.bytes[found + i] == byte]
+            for i in range(len(char)):
+                blank[found + i] = True
+        return blank
+
+    def _words(self, blank: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where every word begins, and where it is over."""
+        edge = np.ones(len(blank) + 1, bool)  # between texts and beside white space
+        edge[1:-1] = blank[1:] | blank[:-1]
+        edge[self.bounds] = True
+        return np.flatnonzero(edge[:-1] & ~blank), np.flatnonzero(edge[1:] & ~blank) + 1
+
+    def _end_long_stretches(self, last: np.ndarray) -> None:
+        """Of any SPAN words of one stretch, a line ends after the one with the smallest hash, the last such."""
+        n = len(last)
+        if n < SPAN:
+            return
+        stretch = np.cumsum(last) - last
+        least = self.hashes >> np.uint64(32) << np.uint64(32) | np.arange(n, 0, -1, dtype=np.uint64)
+        width = 1
+        while width < SPAN:
+            step = min(width, SPAN - width)
+            least = np.minimum(least[:-step], least[step:])
+            width += step
+        least = least[stretch[SPAN - 1 :] == stretch[: n - SPAN + 1]]
+        last[n - (least & np.uint64(0xFFFFFFFF)).astype(np.int64)] = True
 
-    def line(self, i: int) -> list[str]:
-        return self.words[self.edges[i] : self.edges[i + 1]]
+    def numbers(self) -> np.ndarray:
+        """A number for every line, the same for lines of the same words."""
+        places = pa.py_buffer(self.edges * self.words.itemsize)
+        lines = pa.Array.from_buffers(pa.large_binary(), len(self.begin), [None, places, pa.py_buffer(self.words)])
+        return lines.dictionary_encode().indices.to_numpy()
 
 
-def in_common_order(places: list[int]) -> list[int]:
+def cut(text: str) -> list[str]:
+    """The lines of a text; put together they are the text."""
+    found, whole = Lines(pa.array([text])), text.encode()
+    return [whole[i:j].decode() for i, j in zip(found.begin.tolist(), found.end.tolist())] or [text]
+
+
+class Runs:
+    """The shortest runs with ``least`` words from every line on and from every line back, text by text."""
+
+    def __init__(self, lines: Lines, least: int = WORDS):
+        total, owner = lines.edges, lines.owner
+        after = np.searchsorted(total, total[:-1] + least)  # where the run from each line on is over
+        before = np.searchsorted(total, total[1:] - least, "right") - 1  # where the run up to each line begins
+        on, back = np.flatnonzero(after <= lines.first[owner + 1]), np.flatnonzero(before >= lines.first[owner])
+        back = back[after[before[back]] != back + 1]  # the others are there already
+        start, stop = np.concatenate([on, before[back]]), np.concatenate([after[on], back + 1])
+        by_text = np.argsort(owner[start], kind="stable")
+        #: Every run's first line, the line behind it, its text and its hash.
+        self.start, self.stop = start[by_text], stop[by_text]
+        self.owner = owner[self.start]
+        n = len(lines.hashes)
+        sums = np.zeros(n + 1, np.uint64)
+        np.cumsum(lines.hashes * np.cumprod(np.full(n, BASE, np.uint64)), out=sums[1:])
+        shift = np.cumprod(np.full(n, INVERSE, np.uint64))[total[self.start]]
+        self.hash = ((sums[total[self.stop]] - sums[total[self.start]]) * shift).view(np.int64)
+        # Every text's hashes in order, each once.
+        order = np.lexsort((self.hash, self.owner))
+        ordered, texts = self.hash[order], self.owner[order]
+        new = np.ones(len(order), bool)
+        new[1:] = (ordered[1:] != ordered[:-1]) | (texts[1:] != texts[:-1])
+        #: Every different run of a text: its hash, its text, its first place there and how often it comes.
+        self.known, self.known_owner, self.place = ordered[new], texts[new], self.start[order][new]
+        self.known_times = np.diff(np.append(np.flatnonzero(new), len(new)))
+        #: How often every run comes in its text.
+        self.times = np.empty(len(order), np.int64)
+        self.times[order] = np.repeat(self.known_times, self.known_times)
+        each = np.arange(len(lines.first))
+        self.first, self.known_first = np.searchsorted(self.owner, each), np.searchsorted(self.known_owner, each)
+
+
+def in_common_order(places: np.ndarray) -> list[int]:
     """Indices of a longest part of ``places`` that never falls."""
+    if (places[1:] >= places[:-1]).all():
+        return list(range(len(places)))
     ends, tails, before = [], [], []
-    for i, place in enumerate(places):
+    for i, place in enumerate(places.tolist()):
         at = bisect_right(ends, place)
         before.append(tails[at - 1] if at else -1)
         ends[at : at + 1], tails[at : at + 1] = [place], [i]
-    chain = [tails[-1]] if tails else []
-    while chain and before[chain[-1]] >= 0:
+    chain = [tails[-1]]
+    while before[chain[-1]] >= 0:
         chain.append(before[chain[-1]])
     return chain[::-1]
 
 
-def common_blocks(later: Lines, earlier: Lines) -> list[int]:
-    """The lines of ``later`` in blocks that ``earlier`` has too."""
-    gone = np.zeros(len(later.edges) - 1, bool)
-    at = np.minimum(np.searchsorted(earlier.known, later.runs), max(len(earlier.known) - 1, 0))
-    shared = np.flatnonzero(earlier.known[at] == later.runs) if len(earlier.known) else at[:0]
-    shared = shared[np.argsort(later.start[shared], kind="stable")]
-    once = (earlier.times[at[shared]] == 1) & (later.times[np.searchsorted(later.known, later.runs[shared])] == 1)
-    while len(shared):
-        anchors = shared[once] if once.any() else shared
-        places = earlier.place[at[anchors]].tolist()
-        chain, reached = in_common_order(places), 0
-        for k in chain:
-            run, there = anchors[k], places[k]
-            start, stop = int(later.start[run]), int(later.stop[run]) + 1
+def equal_lines(one: np.ndarray, other: np.ndarray) -> int:
+    """How many lines are equal from the first on."""
+    most = min(len(one), len(other))
+    done, part = 0, 32
+    while done < most:
+        end = min(done + part, most)
+        differs = one[done:end] != other[done:end]
+        place = int(differs.argmax())
+        if differs[place]:
+            return done + place
+        done, part = end, 2 * part
+    return most
+
+
+def common_blocks(lines: Lines, numbers: np.ndarray, runs: Runs, later: int, earlier: int) -> np.ndarray:
+    """The lines of text ``later`` in blocks that text ``earlier`` has too; equal lines have equal ``numbers``."""
+    low, high = lines.first[later : later + 2].tolist()
+    low_there, high_there = lines.first[earlier : earlier + 2].tolist()
+    own, others = numbers[low:high], numbers[low_there:high_there]
+    gone = np.zeros(high - low, bool)
+    mine, theirs = slice(*runs.first[later : later + 2]), slice(*runs.known_first[earlier : earlier + 2])
+    known, hashes = runs.known[theirs], runs.hash[mine]
+    if not len(known):
+        return np.flatnonzero(gone)
+    at = np.minimum(np.searchsorted(known, hashes), len(known) - 1)
+    shared = np.flatnonzero(known[at] == hashes)
+    shared = shared[np.argsort(runs.start[mine][shared], kind="stable")]
+    once = (runs.known_times[theirs][at[shared]] == 1) & (runs.times[mine][shared] == 1)
+    starts, stops, places = runs.start[mine][shared] - low, runs.stop[mine][shared] - low, runs.place[theirs][at[shared]] - low_there
+    while len(starts):
+        anchors = np.flatnonzero(once) if once.any() else np.arange(len(once))
+        chain, reached = anchors[in_common_order(places[anchors])], 0
+        for start, stop, there in zip(starts[chain].tolist(), stops[chain].tolist(), places[chain].tolist()):
             if stop <= reached or gone[start:stop].all():
                 continue
-            shift, most = there - start, len(earlier.edges) - 1
-            same = there + stop - start <= most and all(later.line(i) == earlier.line(i + shift) for i in range(start, stop))
-            if not same:  # equal hashes of different texts
+            on = equal_lines(own[start:], others[there:])
+            if on < stop - start:  # equal hashes of different texts
                 continue
-            while start and start + shift and later.line(start - 1) == earlier.line(start - 1 + shift):
-                start -= 1
-            while stop < len(gone) and stop + shift < most and later.line(stop) == earlier.line(stop + shift):
-                stop += 1
-            gone[start:stop], reached = True, stop
+            back = equal_lines(own[:start][::-1], others[:there][::-1])
+            gone[start - back : start + on], reached = True, start + on
         covered = np.concatenate([[0], np.cumsum(gone)])
-        open_ = covered[later.stop[shared] + 1] - covered[later.start[shared]] <= later.stop[shared] - later.start[shared]
-        open_ &= ~np.isin(shared, anchors[chain])
-        shared, once = shared[open_], once[open_]
-    return np.flatnonzero(gone).tolist()
+        open_ = covered[stops] - covered[starts] < stops - starts
+        open_[chain] = False
+        starts, stops, places, once = starts[open_], stops[open_], places[open_], once[open_]
+    return np.flatnonzero(gone)
 
 
 def partners(docs: DataFrame, folder: str, least: int = WORDS) -> DataFrame:
@@ -160,10 +247,10 @@ def partners(docs: DataFrame, folder: str, least: int = WORDS) -> DataFrame:
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [np.unique(runs(*lines(t.as_py() or ""), least)[0]) for t in batch["text"]]
-            if found:
-                ids = np.repeat(batch["doc_id"].cast(pa.int64()).to_numpy(), list(map(len, found)))
-                yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(np.concatenate(found))], ["doc_id", "hash"])
+            for rows in portions(batch["text"]):
+                found = Runs(Lines(batch["text"][rows]), least)
+                ids = batch["doc_id"][rows].take(pa.array(found.known_owner))
+                yield pa.RecordBatch.from_arrays([ids, pa.array(found.known)], ["doc_id", "hash"])
 
     each = write_table(docs.mapInArrow(split, "doc_id long, hash long"), f"{folder}/runs")
     # Written, so that the join below reads plain shuffles and Spark can split a very common run's rows.
@@ -173,19 +260,29 @@ def partners(docs: DataFrame, folder: str, least: int = WORDS) -> DataFrame:
     return each.join(first.select("hash", "first"), "hash").where("first < doc_id").select("doc_id", "first").distinct()
 
 
+def aligned_pairs(ids: pa.Array, firsts: pa.Array, texts: pa.Array, others: pa.Array, least: int) -> pa.RecordBatch:
+    """doc_id and places: for every pair, the lines of its text in blocks that the other text has too."""
+    first = firsts.to_numpy()
+    new = np.append(True, first[1:] != first[:-1])  # pairs with one earlier document come in a row
+    earlier = np.cumsum(new) - 1
+    same = pc.fill_null(pc.equal(texts, others), False).to_numpy(zero_copy_only=False)
+    lines = Lines(pa.concat_arrays([others.filter(pa.array(new)), texts.filter(pa.array(~same))]))
+    numbers, runs, later = lines.numbers(), Runs(lines, least), earlier[-1] + np.cumsum(~same)
+    # Equal texts are one block, which has a run or they would not be here.
+    places = [np.arange(lines.first[e + 1] - lines.first[e]) if s else common_blocks(lines, numbers, runs, t, e)
+              for s, t, e in zip(same.tolist(), later.tolist(), earlier.tolist())]
+    offsets = np.cumsum([0, *map(len, places)], dtype=np.int32)
+    blocks = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(places).astype(np.int32)))
+    return pa.RecordBatch.from_arrays([ids, blocks], ["doc_id", "places"])
+
+
 def repeated_lines(docs: DataFrame, folder: str, least: int = WORDS) -> DataFrame:
     """doc_id and repeated (places of the lines to delete) of documents that repeat an earlier one's passages."""
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last, earlier = None, None
         for batch in batches:
-            places = []
-            for first, text, other in zip(batch["first"].to_pylist(), batch["text"], batch["other"]):
-                if first != last:  # pairs with one earlier document come in a row
-                    last, earlier = first, Lines(other.as_py(), least)
-                same = text.as_py() == earlier.text  # one block, which has a run or it would not be here
-                places.append(range(len(earlier.edges) - 1) if same else common_blocks(Lines(text.as_py(), least), earlier))
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(places, pa.list_(pa.int32()))], ["doc_id", "places"])
+            for rows in portions(batch["text"], batch["other"]):
+                yield aligned_pairs(*(batch[c][rows] for c in ("doc_id", "first", "text", "other")), least)
 
     kept = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).where("doc_id is not null")
     pairs = write_table(partners(kept, folder, least), f"{folder}/pairs")
@@ -198,15 +295,26 @@ def repeated_lines(docs: DataFrame, folder: str, least: int = WORDS) -> DataFram
     return aligned.groupBy("doc_id").agg(F.array_sort(F.array_distinct(F.flatten(F.collect_list("places")))).alias("repeated"))
 
 
+def without_lines(texts: pa.Array, places: pa.Array) -> pa.Array:
+    """Every text without its lines at ``places``."""
+    lines = Lines(texts)
+    owner, place = pc.list_parent_indices(places).to_numpy(), places.flatten().to_numpy()
+    gone = (lines.first[owner] + place)[place < np.diff(lines.first)[owner]]
+    change = np.zeros(len(lines.bytes) + 1, np.int8)
+    change[lines.begin[gone]] += 1
+    change[lines.end[gone]] -= 1
+    left = np.cumsum(change[:-1], dtype=np.int8) == 0
+    bounds = np.concatenate([[0], np.cumsum(left)])[lines.bounds]
+    kept = pa.Array.from_buffers(pa.large_string(), len(texts), [None, pa.py_buffer(bounds), pa.py_buffer(lines.bytes[left])])
+    return pc.if_else(texts.is_valid(), kept, None).cast(texts.type)
+
+
 def without_repeats(docs: DataFrame, repeats: DataFrame) -> DataFrame:
     """``docs`` with the lines in ``repeats`` deleted from their texts, and the number of those lines, n_repeated_lines."""
 
-    @F.udf("string", useArrow=True)
-    def rest(text: str | None, places: list[int] | None) -> str | None:
-        if not places:
-            return text
-        gone = set(places)
-        return "".join(line for i, line in enumerate(cut(text)) if i not in gone)
+    @F.arrow_udf("string")
+    def rest(texts: pa.Array, places: pa.Array) -> pa.Array:
+        return pa.concat_arrays([without_lines(texts[rows], places[rows]) for rows in portions(texts)] or [texts])
 
     # The repeats grow with the corpus, so they are never sent to all tasks.
     rows = docs.select("doc_id", F.struct("*").alias("row")).join(repeats.select("doc_id", "repeated").hint("merge"), "doc_id", "left")

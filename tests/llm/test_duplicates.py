@@ -4,6 +4,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 
@@ -117,6 +118,26 @@ def test_lines_put_together_are_the_text():
             assert all(0 < len(line.split()) <= 12 and "\n" not in line.strip() for line in found if n)
 
 
+def test_texts_split_together_have_the_lines_that_each_has_alone():
+    dice = random.Random(6)
+    blanks = [" "] * 5 + ["  ", "\n", "\t", "\u3000", "\x85", "\x1d", "\u2009"]
+    texts = ["", None, " \n", "\n a b"]
+    texts += ["".join(dice.choice(["a", "bc", "d.", "é,", "語"]) + dice.choice(blanks) for _ in range(dice.randrange(90))) for _ in range(50)]
+    lines = line_dedup.Lines(pa.array(["not looked at. ", *texts])[1:])
+    split = [[] for _ in texts]
+    for i, owner in enumerate(lines.owner.tolist()):
+        split[owner].append(bytes(lines.bytes[lines.begin[i] : lines.end[i]]).decode())
+    assert [own or [text or ""] for own, text in zip(split, texts)] == [line_dedup.cut(text or "") for text in texts]
+    assert len(lines.words) == sum(len((text or "").split()) for text in texts)
+
+
+def test_missing_text_under_a_repeated_id_stays_missing(spark, tmp_path):
+    passage = "".join(clauses("part"))
+    docs = corpus(spark, [(0, passage), (1, "Own. " + passage), (1, None)])
+    clean = line_dedup.without_repeats(docs, line_dedup.repeated_lines(docs, str(tmp_path)))
+    assert sorted((r.doc_id, str(r.text)) for r in clean.collect()) == [(0, passage), (1, "None"), (1, "Own. ")]
+
+
 def without_repeats(spark, folder, texts):
     docs = corpus(spark, texts)
     clean = line_dedup.without_repeats(docs, line_dedup.repeated_lines(docs, str(folder)))
