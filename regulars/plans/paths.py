frequent_purchase_paths: count only paths that can be frequent

Symptom: Over 0.09 GB of input the query took 1254 task seconds per GB, 1055 of them CPU time in Python.
Evidence: Four passes over the customers took 15 to 26 task seconds each. For every customer on every path they searched for each of the 32 subcategories, and one pass counted paths that could no longer be frequent.
Fix: A pass counts only paths that stay frequent without any one of their names, looks the next day up in a table built once for a group of customers, and skips customers with fewer days than the paths have names. Purchases dated before 1900 now count too.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1436 -> 560 s, shuffle 0.96 -> 0.95 GB, spill 0.00 -> 0.00 GB, read 0.63 -> 0.59 GB, longest task 29 -> 12 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 7187 -> 1829 s, shuffle 5.55 -> 5.54 GB, spill 0.00 -> 0.00 GB, read 3.68 -> 3.44 GB, longest task 166 -> 24 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 1176 -> 554 s, shuffle 0.79 -> 0.79 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.58 GB, longest task 18 -> 14 s, peak JVM execution memory of a task 269 -> 269 MB.

@@ -1,17 +1,18 @@
 """Sequences of subcategories that many customers follow from order to order.
 
-Every path is grown from a shorter one: only customers who follow a path can follow it
-one step further, and where a customer's earliest way through the path ends is all that
-the next step needs to know. Each pass over the customers walks the frequent paths found
-so far in numpy, for many customers at once, and counts every next step; only counts
-leave the tasks. Passes end when no longer path is frequent.
-
-What goes to all tasks is the list of frequent paths. Its size depends on how much
-customers have in common and on the thresholds, not on the number of customers.
+Every path is grown from shorter ones: a path can only be frequent if it stays so without
+any one of its names. Each pass over the customers counts who follows the paths of the next
+length for which that holds. Where a customer's earliest way through a path ends is all that
+the next step needs to know, so a walk looks up one day for each step, for many customers at
+once. Only counts leave the tasks. Passes end when no longer path can be frequent.
+
+What goes to all tasks is the tree of these paths. Its size depends on how much customers
+have in common and on the thresholds, not on the number of customers.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
 from fractions import Fraction
 
@@ -25,84 +26,94 @@ from regulars.session import pickle_by_value
 from regulars.sources.sinks import output_dir, write_table
 from regulars.sources.tables import StarTables
 
-#: Purchases of customers who are walked together, and next steps that are looked up at once.
+#: Purchases of customers who are walked together, at most; fewer where that many would have more next steps than LOOKUPS.
 TOGETHER, LOOKUPS = 100_000, 4_000_000
-#: More than any day number.
-DAYS = 1 << 20
 
 
 def bought_by_customer(lines: DataFrame, products: DataFrame, names: list[str]) -> DataFrame:
-    """One row per customer with ``bought``: day and place in ``names`` of each subcategory on each day, once."""
+    """One row per customer: ``bought``, the day and place in ``names`` of each subcategory on each day, once, and the number of ``days``."""
     place = F.array_position(F.lit(names).cast("array<string>"), F.col("subcategoryname")) - 1
     days = known_lines(lines).join(products.select("productkey", "subcategoryname").dropna(), "productkey").select(
         "customerkey", F.datediff("orderdate", F.lit("1900-01-01").cast("date")).alias("day"), place.cast("int").alias("name")).distinct()
-    return days.groupBy("customerkey").agg(F.collect_list(F.struct("day", "name")).alias("bought")).select("bought")
+    return days.groupBy("customerkey").agg(F.collect_list(F.struct("day", "name")).alias("bought")).select(
+        "bought", F.size(F.array_distinct("bought.day")).alias("days"))
 
 
-def _steps(keys: np.ndarray, who: np.ndarray, day: np.ndarray, names: int) -> np.ndarray:
-    """The first day after ``day`` on which each customer buys each name, or -1; ``keys`` are customer, name and day in one."""
-    item = who[:, None] * names + np.arange(names)
-    at = np.searchsorted(keys, item * DAYS + day[:, None] + 1)
-    found = keys[np.minimum(at, len(keys) - 1)]
-    return np.where((at < len(keys)) & (found // DAYS == item), found % DAYS, -1)
+def _next_days(who: np.ndarray, day: np.ndarray, name: np.ndarray, customers: int, names: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each customer's starting place, and for each name (row) and place (column) the place of the customer's next day with it, or -1.
 
-
-def _walk(keys: np.ndarray, customers: int, levels: list[np.ndarray], names: int, counts: np.ndarray) -> None:
-    """Add to ``counts`` (path by name) how many customers follow each of the longest paths by one more name."""
-    def on(who: np.ndarray, day: np.ndarray, path: np.ndarray, level: int) -> None:
-        for at in range(0, len(who), max(1, LOOKUPS // names)):
-            part = slice(at, at + max(1, LOOKUPS // names))
-            then = _steps(keys, who[part], day[part], names)
-            if level == len(levels):
-                row, name = np.nonzero(then >= 0)
-                np.add.at(counts, (path[part][row], name), 1)
-            else:
-                longer = levels[level][path[part]]
-                row, name = np.nonzero((then >= 0) & (longer >= 0))
-                on(who[part][row], then[row, name], longer[row, name], level + 1)
-
-    on(np.arange(customers), np.full(customers, -1), np.zeros(customers, np.int64), 0)
-
-
-def next_steps(bought: DataFrame, levels: list[np.ndarray], names: int) -> list[tuple[int, int, int]]:
-    """(path, name, customers) for every further step that somebody takes from the longest paths in ``levels``.
-
-    ``levels`` has, for each length, the number of the path that a path (row) becomes with a
-    further name (column), or -1 where that isn't frequent.
+    Places are numbered customer by customer: one to start from, then one for each day with a purchase.
     """
-    sent = bought.sparkSession.sparkContext.broadcast(levels)
-    last = int(levels[-1].max()) + 1 if levels else 1
+    first, days = day.min(), int(day.max()) - int(day.min()) + 2
+    places, at = np.unique(np.r_[np.arange(customers) * days, who * days + (day - first) + 1], return_inverse=True)
+    starts, at, end = at[:customers], at[customers:], len(places)
+    found = np.full((names, end + 1), end, np.int32)
+    found[name, at] = at
+    later = np.minimum.accumulate(found[:, ::-1], axis=1)[:, -2::-1]
+    ends = np.r_[starts[1:], end]
+    return starts, np.where(later < np.repeat(ends, ends - starts), later, -1)
+
+
+def _walk(later: np.ndarray, at: np.ndarray, tree: dict, counts: np.ndarray) -> None:
+    """Add to ``counts`` how many of the customers who are ``at`` these places go on along each path of ``tree``."""
+    for name, longer in tree.items():
+        then = later[name].take(at)
+        then = then[then >= 0]
+        if not isinstance(longer, dict):
+            counts[longer] += len(then)
+        elif len(then):
+            _walk(later, then, longer, counts)
+
+
+def followers(bought: DataFrame, paths: list[tuple[int, ...]], names: int) -> list[int]:
+    """How many customers follow each of ``paths``, which are of one length."""
+    tree: dict = {}
+    for number, path in enumerate(paths):
+        node = tree
+        for name in path[:-1]:
+            node = node.setdefault(name, {})
+        node[path[-1]] = number
+    sent, number_of_paths = bought.sparkSession.sparkContext.broadcast(tree), len(paths)
+    together = min(TOGETHER, max(1, LOOKUPS // names))
 
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros((last, names), np.int64)
+        counts = np.zeros(number_of_paths, np.int64)
         for batch in batches:
             lists = batch["bought"]
             ends = lists.offsets.to_numpy()
-            cuts = np.r_[0, np.flatnonzero(np.diff(ends // TOGETHER)) + 1, len(lists)]
+            cuts = np.r_[0, np.flatnonzero(np.diff(ends // together)) + 1, len(lists)]
             for a, b in zip(cuts[:-1], cuts[1:]):
                 values = lists.slice(a, b - a).flatten()
                 if len(values):
                     who = np.repeat(np.arange(b - a), np.diff(ends[a : b + 1]))
-                    keys = (who * names + values.field("name").to_numpy()) * DAYS + values.field("day").to_numpy()
-                    _walk(np.sort(keys), b - a, sent.value, names, counts)
-        path, name = np.nonzero(counts)
-        yield pa.RecordBatch.from_arrays([pa.array(x) for x in (path, name, counts[path, name])], ["path", "name", "n"])
+                    starts, later = _next_days(who, values.field("day").to_numpy(), values.field("name").to_numpy(), b - a, names)
+                    _walk(later, starts, sent.value, counts)
+        path = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_arrays([pa.array(path), pa.array(counts[path])], ["path", "n"])
+
+    # Whoever has fewer days than the paths have names can't follow any.
+    able = bought.filter(F.col("days") >= len(paths[0])).select("bought")
+    found = dict(map(tuple, able.mapInArrow(each, "path long, n long").groupBy("path").agg(F.sum("n")).collect()))
+    return [found.get(number, 0) for number in range(number_of_paths)]
+
 
-    rows = bought.mapInArrow(each, "path long, name long, n long").groupBy("path", "name").agg(F.sum("n").alias("n"))
-    return sorted(map(tuple, rows.collect()))
+def longer_paths(frequent: dict[tuple[int, ...], int]) -> list[tuple[int, ...]]:
+    """The paths with one name more that can be frequent, given all ``frequent`` paths of one length."""
+    last = defaultdict(list)
+    for path in frequent:
+        last[path[:-1]].append(path[-1])
+    longer = ((*path, name) for path in frequent for name in last[path[1:]])
+    return [path for path in longer if all(path[:i] + path[i + 1 :] in frequent for i in range(1, len(path) - 1))]
 
 
 def frequent_paths(bought: DataFrame, names: list[str], least: int) -> list[tuple[list[str], int, int]]:
-    """Every path that at least ``least`` customers follow: its names, those customers, and those of the path without its last name."""
-    found, levels, longest = [], [], [([], 0)]
-    while longest:
-        steps = [s for s in next_steps(bought, levels, len(names)) if s[2] >= least]
-        level = np.full((len(longest), len(names)), -1, np.int64)
-        for number, (path, name, _) in enumerate(steps):
-            level[path, name] = number
-        longer = [([*longest[path][0], names[name]], n, longest[path][1]) for path, name, n in steps]
-        found += longer
-        levels, longest = [*levels, level], [(path, n) for path, n, _ in longer]
+    """Every path of two and more names that at least ``least`` customers follow: its names, those customers, and those of the path without its last name."""
+    buyers = bought.select(F.explode(F.array_distinct("bought.name")).alias("name")).groupBy("name").count().collect()
+    found, frequent = [], {(name,): n for name, n in sorted(map(tuple, buyers)) if n >= least}
+    while paths := longer_paths(frequent):
+        counts = {path: n for path, n in zip(paths, followers(bought, paths, len(names))) if n >= least}
+        found += [([names[name] for name in path], n, frequent[path[:-1]]) for path, n in counts.items()]
+        frequent = counts
     return found
 
 
@@ -119,7 +130,7 @@ def frequent_purchase_paths(spark: SparkSession, src: str, min_share: float = 0.
     bought = write_table(bought_by_customer(t.order_lines, t.products, names), output_dir(spark, "purchase_paths", dest))
     share = Fraction(str(min_share)) * bought.count()
     paths = frequent_paths(bought, names, max(min_customers, -(-share.numerator // share.denominator), 1)) if names else []
-    rows = [(path, len(path), n, 100.0 * n / before) for path, n, before in paths if len(path) > 1]
+    rows = [(path, len(path), n, 100.0 * n / before) for path, n, before in paths]
     return spark.createDataFrame(rows, "path array<string>, steps int, customers long, continuation_pct double").orderBy(
         "steps", F.desc("customers"), "path")
 

@@ -51,3 +51,18 @@ def test_paths_match_a_plain_search(spark, monkeypatch, together, share, custome
 def test_no_purchases_no_paths(spark):
     assert paths.frequent_purchase_paths(spark, write_star(spark)).count() == 0
     assert paths.frequent_purchase_paths(spark, write_star(spark, products=[product(1, 1, "a")])).count() == 0
+
+
+def test_only_paths_that_can_be_frequent_are_counted():
+    frequent = {(0, 1): 9, (1, 2): 8, (0, 2): 7, (2, 2): 5}
+    assert paths.longer_paths(frequent) == [(0, 1, 2), (1, 2, 2), (0, 2, 2), (2, 2, 2)]
+    del frequent[0, 2]
+    assert paths.longer_paths(frequent) == [(1, 2, 2), (2, 2, 2)]
+
+
+def test_days_before_1900_count_like_others(spark):
+    days = [dt.date(1899, 12, 30), dt.date(1899, 12, 31), dt.date(1900, 1, 1)]
+    lines = [line(10 * c + k, 0, day, c, k + 1, 1, 5.0) for c in range(5) for k, day in enumerate(days)]
+    src = write_star(spark, order_lines=lines, products=[product(k + 1, k, n) for k, n in enumerate("abc")])
+    rows = {"".join(r.path): r.customers for r in paths.frequent_purchase_paths(spark, src).collect()}
+    assert rows == {"ab": 5, "ac": 5, "bc": 5, "abc": 5}
