cross_sell_suggestions: build profiles once, score each basket once

Symptom: Over 0.09 GB of input the query wrote 438 MB of shuffle data and read 588 MB.
Evidence: The customers' profiles were computed twice, each time moving the lines for the purchase days and again for the baskets. Then every customer was paired with all destinations of their basket: 7.0 million rows, moved twice.
Fix: Each purchase day brings its basket along, so the lines move once, and the profiles are written once for both uses. Suggestions depend on the basket alone, so each distinct basket is scored once and joined to its customers. The table of subcategory pairs is written out; the planner broadcasts it only if its file is small.
Effect: at 1 GB of input CPU 1164 -> 543 s, shuffle 4.86 -> 1.39 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.41 GB, longest task 14 -> 16 s, peak JVM execution memory of a task 772 -> 336 MB; at 6 GB of input CPU 5411 -> 1613 s, shuffle 29.42 -> 7.93 GB, spill 8.82 -> 0.00 GB, read 3.06 -> 2.47 GB, longest task 125 -> 14 s, peak JVM execution memory of a task 2852 -> 462 MB; with hot keys, at 1 GB of input CPU 1193 -> 444 s, shuffle 4.52 -> 1.18 GB, spill 0.21 -> 0.00 GB, read 0.48 -> 0.39 GB, longest task 44 -> 11 s, peak JVM execution memory of a task 1376 -> 225 MB.

@@ -42,21 +42,21 @@ def known_lines(lines: DataFrame, as_of: dt.date | str | None = None) -> DataFra
     return out
 
 
-def purchase_days(lines: DataFrame, orders: bool = False, products: bool = False) -> DataFrame:
+def purchase_days(lines: DataFrame, orders: bool = False, products: bool = False, extra: tuple[Column, ...] = ()) -> DataFrame:
     """One row per (customerkey, orderdate): revenue and line count.
 
     ``revenue`` sums each line's revenue, skipping NULL terms (NULL if all are
     NULL); ``line_count`` counts lines, copies included. With ``orders`` the
     day's distinct order keys are counted, however many there are, and with
     ``products`` its distinct product keys, at most the catalogue's, are listed
-    in ascending order.
+    in ascending order. ``extra`` adds further aggregate columns of the day.
     """
     aggs = [F.sum(net_revenue()).alias("revenue"), F.count(F.lit(1)).alias("line_count")]
     if orders:
         aggs.append(F.count_distinct("orderkey").alias("order_count"))
     if products:
         aggs.append(F.array_sort(F.collect_set("productkey")).alias("products"))
-    return lines.groupBy("customerkey", "orderdate").agg(*aggs)
+    return lines.groupBy("customerkey", "orderdate").agg(*aggs, *extra)
 
 
 def with_cohort(days: DataFrame) -> DataFrame:

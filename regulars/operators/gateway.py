@@ -15,7 +15,7 @@ separate flag.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from regulars.functions.money import net_revenue
@@ -57,24 +57,33 @@ def basket_days(lines: DataFrame, products: DataFrame, as_of=None, column: str =
     return with_column(known_lines(lines, as_of), products, column).groupBy("customerkey", "orderdate").agg(
         F.sum(net_revenue()).alias("revenue"),
         F.count(F.lit(1)).alias("line_count"),
-        F.array_sort(F.collect_set(column)).alias("subcategories"),
-        F.bool_or(F.col(column).isNull()).alias("has_null_subcategory"),
+        *day_basket(column),
         *extra,
     )
 
 
+def day_basket(column: str) -> tuple[Column, Column]:
+    """The aggregates ``BASKET_COLUMNS`` of a day's lines."""
+    return (F.array_sort(F.collect_set(column)).alias("subcategories"),
+            F.bool_or(F.col(column).isNull()).alias("has_null_subcategory"))
+
+
 def with_column(known: DataFrame, products: DataFrame, column: str) -> DataFrame:
     """Lines with a product row, with the product's ``column``."""
     return known.join(products.select(*{"productkey", column}), "productkey")
 
 
-def gateway_profiles(lines: DataFrame, products: DataFrame, spec: CohortSpec, cohort_only: bool = True) -> DataFrame:
+def gateway_profiles(lines: DataFrame, products: DataFrame, spec: CohortSpec, cohort_only: bool = True,
+                     column: str | None = None) -> DataFrame:
     """Mature-cohort profiles built from lines with a product row.
 
-    With ``cohort_only`` false every customer's profile is returned.
+    With ``cohort_only`` false every customer's profile is returned. With
+    ``column`` the profiles carry the first two days' baskets of its values.
     """
     known = known_lines(lines, spec.as_of)
-    profile = customer_profile(purchase_days(known.join(products.select("productkey"), "productkey")), spec.window_days)
+    sold = with_column(known, products, column or "productkey")
+    days = purchase_days(sold, extra=day_basket(column) if column else ())
+    profile = customer_profile(days, spec.window_days, carry=BASKET_COLUMNS if column else ())
     return mature_cohort(profile, anchor_value(known), spec) if cohort_only else profile
 
 
@@ -98,11 +107,16 @@ def gateway_cohort(lines: DataFrame, products: DataFrame, spec: CohortSpec,
 
     First purchases need the whole history, but only as purchase days. Baskets
     come from the lines of the cohort's own dates, each product group of a
-    customer's day once, joined to the first two of those days.
+    customer's day once, joined to the first two of those days. When every
+    customer is wanted, most days are among those two, so each day brings its
+    basket along and the lines are read and moved once.
     """
-    chosen = gateway_profiles(lines, products, spec, cohort_only)
-    known = known_lines(lines, spec.as_of)
-    sold = with_column(in_cohort_dates(known, spec) if cohort_only else known, products, column)
+    if not cohort_only:
+        everyone = gateway_profiles(lines, products, spec, cohort_only, column)
+        baskets = [f"{c}_{n}" for n in (1, 2) for c in BASKET_COLUMNS]
+        return everyone.select(*[c for c in everyone.columns if c not in baskets], *baskets)
+    chosen = gateway_profiles(lines, products, spec)
+    sold = with_column(in_cohort_dates(known_lines(lines, spec.as_of), spec), products, column)
     bought = sold.select("customerkey", "orderdate", column).distinct()
     returned = F.col("orders_in_window") >= 2
     dates = F.array("first_purchase_date", F.when(returned, F.col("second_purchase_date")))

@@ -245,27 +245,32 @@ def cross_sell_suggestions(spark: SparkSession, src: str, as_of=None, spec: Coho
     """Most likely next subcategories for each single-purchase customer.
 
     A destination's score is its best incidence rate among the transition rows
-    of the customer's first-order subcategories. The transition table is an
-    aggregate bounded by the catalogue's subcategories squared, so the join
-    broadcasts it from its measured size.
+    of the customer's first-order subcategories. It depends on the basket alone,
+    so baskets that customers share are scored once. The transition table is an
+    aggregate bounded by the catalogue's subcategories squared; it is written out,
+    and the planner broadcasts it when its size allows.
     """
     spec = resolve_spec(as_of, spec)
     t = StarTables(spark, src)
-    profiles = G.gateway_cohort(t.order_lines, t.products, spec, cohort_only=False)
+    out = job_dir(spark, "cross_sell")
+    # Written once: the transitions and the single-purchase customers both come from it.
+    profiles = write_table(G.gateway_cohort(t.order_lines, t.products, spec, cohort_only=False).select(
+        "customerkey", "first_purchase_date", "purchase_days", "orders_in_window", "subcategories_1", "subcategories_2",
+        "has_null_subcategory_2"), f"{out}/profiles")
     anchor = C.anchor_value(C.known_lines(t.order_lines, spec.as_of))
-    transitions = (gateway_transitions_report(C.mature_cohort(profiles, anchor, spec))
-                   .filter(F.col("order2_destination_subcategory").isNotNull())
-                   .select(F.col("order1_gateway_subcategory").alias("gateway"),
-                           F.col("order2_destination_subcategory").alias("subcategoryname"),
-                           "incidence_rate_pct"))
-    single = (profiles.filter(F.col("purchase_days") == 1)
-              .select("customerkey", F.explode("subcategories_1").alias("gateway")))
-    scores = (single.join(transitions, "gateway")
-              .groupBy("customerkey", "subcategoryname").agg(F.max("incidence_rate_pct").alias("score")))
+    transitions = write_table(gateway_transitions_report(C.mature_cohort(profiles, anchor, spec))
+                              .filter(F.col("order2_destination_subcategory").isNotNull())
+                              .select(F.col("order1_gateway_subcategory").alias("gateway"),
+                                      F.col("order2_destination_subcategory").alias("subcategoryname"),
+                                      "incidence_rate_pct"), f"{out}/transitions")
+    single = profiles.filter(F.col("purchase_days") == 1).select("customerkey", F.col("subcategories_1").alias("basket"))
+    scores = (single.select("basket").distinct().select("basket", F.explode("basket").alias("gateway"))
+              .join(transitions, "gateway")
+              .groupBy("basket", "subcategoryname").agg(F.max("incidence_rate_pct").alias("score")))
     ranked = scores.withColumn("rank", F.row_number().over(
-        Window.partitionBy("customerkey").orderBy(F.desc("score"), "subcategoryname")))
-    return (ranked.filter(F.col("rank") <= k).select("customerkey", "rank", "subcategoryname", "score")
-            .orderBy("customerkey", "rank"))
+        Window.partitionBy("basket").orderBy(F.desc("score"), "subcategoryname")))
+    return (single.join(ranked.filter(F.col("rank") <= k), "basket")
+            .select("customerkey", "rank", "subcategoryname", "score").orderBy("customerkey", "rank"))
 
 
 def basket_affinity_pairs(spark: SparkSession, src: str) -> DataFrame:

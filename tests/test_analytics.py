@@ -305,3 +305,26 @@ def test_top_destinations_for_given_gateways(spark, sf01):
     pairs = [r for r in reports.gateway_transitions(spark, sf01).collect() if r.order1_gateway_subcategory == "Speakers"]
     assert [(r.destination, r.pair_customer_count) for r in rows] == [
         (p.order2_destination_subcategory, p.pair_customer_count) for p in pairs[:2]]
+
+
+@pytest.mark.parametrize("tables", ["sf001", "odd"])
+def test_cross_sell_suggests_what_follows_the_basket(spark, request, tables):
+    src = request.getfixturevalue(tables)
+    t = StarTables(spark, src)
+    bought, days = defaultdict(set), defaultdict(set)
+    for r in C.known_lines(t.order_lines).join(t.products, "productkey").select("customerkey", "orderdate", "subcategoryname").collect():
+        days[r.customerkey].add(r.orderdate)
+        bought[r.customerkey].add(r.subcategoryname)
+    rates = defaultdict(dict)
+    for r in reports.gateway_transitions(spark, src).filter("order2_destination_subcategory is not null").collect():
+        rates[r.order1_gateway_subcategory][r.order2_destination_subcategory] = r.incidence_rate_pct
+    expected = []
+    for customer in (c for c in days if len(days[c]) == 1):
+        best = defaultdict(float)
+        for name in bought[customer]:
+            for destination, rate in rates.get(name, {}).items():
+                best[destination] = max(best[destination], rate)
+        ranked = sorted(best.items(), key=lambda x: (-x[1], x[0].encode()))[:3]
+        expected += [(customer, rank, *pick) for rank, pick in enumerate(ranked, 1)]
+    got = [tuple(r) for r in gateways.cross_sell_suggestions(spark, src).collect()]
+    assert got == sorted(expected) and got

@@ -7,6 +7,7 @@ from collections import defaultdict
 
 from regulars.operators import gateway as G
 from regulars.sources.tables import StarTables
+from regulars.spec import CohortSpec
 from tests.tables import line, product, write_star
 
 
@@ -57,3 +58,21 @@ def test_catalogue_without_names_gives_empty_baskets(spark):
         got = [(r.customerkey, list(r.subcategories), r.has_null_subcategory)
                for r in G.basket_days(t.order_lines, t.products).collect()]
         assert got == ([(1, [], True)] if products else [])
+
+
+def test_profiles_of_all_customers_hold_the_cohorts(spark):
+    _, _, t = _tables(spark)
+    # An anchor 18 months on puts every customer of the made-up lines into the cohort.
+    lines = t.order_lines.union(spark.createDataFrame([line(99, 1, "2024-08-01", 9, 1, 1, 10.0)], t.order_lines.schema))
+    cohort = G.gateway_cohort(lines, t.products, CohortSpec())
+    everyone = G.gateway_cohort(lines, t.products, CohortSpec(), cohort_only=False)
+    assert everyone.columns == cohort.columns
+    rows = sorted(map(tuple, everyone.filter("customerkey < 9").collect()))
+    assert rows == sorted(map(tuple, cohort.collect())) and len(rows) == 3
+
+
+def test_profiles_of_all_customers_move_the_lines_once(spark, sf001):
+    t = StarTables(spark, sf001)
+    everyone = G.gateway_cohort(t.order_lines, t.products, CohortSpec(), cohort_only=False)
+    # Lines to days, and days to customers.
+    assert everyone._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 2
