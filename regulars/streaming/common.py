@@ -54,18 +54,21 @@ class BatchLog:
     def upto(self, spark: SparkSession, batch_id: int) -> DataFrame:
         return spark.read.parquet(self.path).filter(F.col("batch") <= batch_id)
 
-    def write_new_lines(self, lines: DataFrame, batch_id: int) -> DataFrame:
+    def write_new_lines(self, lines: DataFrame, batch_id: int, dates: tuple | None = None) -> DataFrame:
         """Add the dated order lines that no earlier batch has, each once, and return them.
 
         A copy has its line's order date, so only earlier lines from the batch's
-        span of dates are read; how late a copy arrives does not matter.
+        span of dates are read; how late a copy arrives does not matter. ``dates``
+        are the first and last order date of ``lines``, if known; else they are
+        looked up, before copies are dropped, so that no line moves for it.
         """
-        lines = lines.dropDuplicates(["orderkey", "linenumber"])
+        keys = ["orderkey", "linenumber"]
+        new = lines.dropDuplicates(keys)
         if batch_id:
-            low, high = lines.agg(F.min("orderdate"), F.max("orderdate")).first()
+            low, high = dates or lines.agg(F.min("orderdate"), F.max("orderdate")).first()
             seen = self.upto(lines.sparkSession, batch_id - 1).filter(F.col("orderdate").between(low, high))
-            lines = lines.join(seen.select("orderkey", "linenumber"), ["orderkey", "linenumber"], "left_anti").select(*lines.columns)
-        return self.write(lines, batch_id)
+            new = new.join(seen.select(*keys), keys, "left_anti").select(*lines.columns)
+        return self.write(new, batch_id)
 
 
 class KeyedUpsertSink:

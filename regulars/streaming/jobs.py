@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from regulars.functions.labels import utc_date
@@ -52,8 +52,12 @@ def stream_order_lines_ingest(spark: SparkSession, src: str, dest: str | None =
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         tagged = batch.withColumn("reason", quarantine_reason())
-        facts.write_new_lines(tagged.filter("reason is null").drop("reason"), batch_id)
-        quarantine.write(tagged.filter("reason is not null"), batch_id)
+        noted, dates = tagged, None
+        if batch_id:  # the pass that picks out the invalid lines also notes the dates of the valid ones
+            dates, valid = Observation(), F.when(F.col("reason").isNull(), F.col("orderdate"))
+            noted = tagged.observe(dates, F.min(valid).alias("low"), F.max(valid).alias("high"))
+        quarantine.write(noted.filter("reason is not null"), batch_id)
+        facts.write_new_lines(tagged.filter("reason is null").drop("reason"), batch_id, dates and (dates.get["low"], dates.get["high"]))
 
     _each_batch(lines, handle, os.path.join(out, "checkpoint"))
     return spark.read.parquet(facts.path).select(*lines.columns)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from regulars.sources.schemas import struct
 from regulars.sources.tables import scan_order_lines
 from regulars.streaming import alerts, jobs
+from regulars.streaming.common import BatchLog
 from tests.tables import line
 
 
@@ -50,6 +51,24 @@ def test_copy_arriving_in_a_later_batch_is_not_written_again(spark):
     assert [(r.orderkey, r.reason) for r in quarantined.collect()] == [(3, "null_rate")]
 
 
+def test_one_pass_finds_invalid_lines_and_the_dates_of_the_others(spark, monkeypatch):
+    source, dest, spans = tempfile.mkdtemp(prefix="src-"), tempfile.mkdtemp(prefix="ingest-"), []
+    write = BatchLog.write_new_lines
+
+    def noted(self, lines, batch_id, dates=None):
+        spans.append(dates)
+        return write(self, lines, batch_id, dates)
+
+    monkeypatch.setattr(BatchLog, "write_new_lines", noted)
+    deliver(spark, source, 0, [line(1, 0, "2023-03-01", 7, 10, 1, 10.0), line(2, 0, "2023-03-04", 8, 10, 1, 10.0)])
+    deliver(spark, source, 1, [line(3, 0, "2020-01-01", None, 10, 1, 10.0), line(4, 0, None, 8, 10, 1, 10.0)])
+    deliver(spark, source, 2, [line(2, 0, "2023-03-04", 8, 10, 1, 10.0), line(5, 0, "2023-03-02", 8, 10, 1, 10.0), line(6, 0, "2024-01-01", 8, 10, 1, 10.0, 0.0)])
+    facts = jobs.stream_order_lines_ingest(spark, source, dest=dest, max_files_per_trigger=1)
+    assert spans == [None, (None, None), (dt.date(2023, 3, 2), dt.date(2023, 3, 4))]
+    assert sorted(r.orderkey for r in facts.collect()) == [1, 2, 5]
+    assert sorted(r.orderkey for r in spark.read.parquet(os.path.join(dest, "quarantine")).collect()) == [3, 4, 6]
+
+
 def test_profile_follows_a_late_earlier_first_date(spark):
     source, dest = tempfile.mkdtemp(prefix="src-"), tempfile.mkdtemp(prefix="profile-")
     deliver(spark, source, 0, [line(1, 0, "2023-03-01", 7, 10, 1, 10.0), line(2, 0, "2023-05-01", 7, 10, 2, 10.0)])
